@@ -23,7 +23,8 @@ def one_company_per_root(companies: DataFrame) -> DataFrame:
     Two raw roots that pad alike give two staged rows; the one first in the
     staging preference order wins.
     """
-    cols = [c for c in companies.columns if c not in ("mes_referencia", "cnpj_raiz", "_preferencia")]
+    cols = [c for c in companies.columns
+            if c not in ("mes_referencia", "cnpj_raiz", "_preferencia", "_razao_bruta")]
     return (
         companies.groupBy("mes_referencia", "cnpj_raiz")
         .agg(F.min(F.struct(F.col("_preferencia"), *cols)).alias("c"))

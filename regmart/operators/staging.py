@@ -132,6 +132,7 @@ def company_staging(raw: DataFrame) -> DataFrame:
         clean(r("ente_fed_resp")).alias("ente_federativo"),
         F.col("_mes_referencia").alias("mes_referencia"),
         F.struct(F.col("m.p").alias("p"), F.col("cnpj_raiz").alias("raiz")).alias("_preferencia"),
+        r("razao_social").alias("_razao_bruta"),
     )
 
 
