@@ -421,22 +421,41 @@ def rule_outputs(spark: SparkSession, root: str, params: RunParams | None = None
     return out
 
 
-def rules_report(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
-    """Summary of the thirty rules; refuses malformed outputs or id-like breakdowns."""
+def rules_long(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """All rule outputs in long form, checkpointed: a few rows per rule.
+
+    The checkpoint (in the shared checkpoint folder) cuts the thirty-branch
+    lineage, so validation, the privacy scan and the summary read the small
+    result instead of recomputing every rule.
+    """
+    from regmart.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     outs = rule_outputs(spark, root, params)
     long = None
     for name, df in outs.items():
         part = rules.long_form(name, df)
         long = part if long is None else long.unionByName(part)
-    bad = rules.validate(long).limit(1).count()
-    if bad:
+    return long.checkpoint(eager=True)
+
+
+def rules_report(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """Summary of the thirty rules; refuses malformed outputs or id-like breakdowns."""
+    long = rules_long(spark, root, params)
+    if rules.validate(long).limit(1).count():
         raise rules.RuleOutputError("a rule output has negative counts or more violations than rows")
-    leaks = quality.output_privacy_scan(spark, {}, outs, rules.RULE_BREAKDOWNS).limit(1).count()
-    if leaks:
+    values = long.select(F.explode(F.split("recorte", r"\|")).alias("_p")).select(
+        F.regexp_extract("_p", "^[^=]*=(.*)$", 1).alias("_v"))
+    if values.filter(quality.id_like(F.col("_v"))).limit(1).count():
         raise rules.RuleOutputError("a rule breakdown holds id-like values; report refused")
     return rules.rules_summary(long)
 
 
+def rules_top_breakdowns(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """The 20 breakdowns with most violations per rule."""
+    return rules.top_breakdowns(rules_long(spark, root, params), 20)
+
+
 # ---------------------------------------------------------------- golden profiles
 
 def registry_totals(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:

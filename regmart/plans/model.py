@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from regmart.operators import conform, marts, profile, staging, star
 from regmart.params import RunParams
+from regmart.session import ensure_checkpoint_dir
 from regmart.sources.tables import MonthInfo, Tables, month_catalog, resolve_as_of, resolve_month
 
 
@@ -29,6 +30,17 @@ class RegistryModel:
         self.root = root
         self.params = params or RunParams()
         self.tables = Tables(spark, root)
+        ensure_checkpoint_dir(spark)
+
+    @staticmethod
+    def small_table(df: DataFrame) -> DataFrame:
+        """Materialize a small derived table (a dimension or a mart grain).
+
+        The checkpoint lands in the shared checkpoint folder and cuts the
+        lineage, so the many plans that join it stay short and a lost
+        executor does not recompute its inputs.
+        """
+        return df.checkpoint(eager=True)
 
     # ------------------------------------------------------------ raw inputs
 
@@ -37,7 +49,8 @@ class RegistryModel:
 
     @cached_property
     def catalog(self) -> list[MonthInfo]:
-        return month_catalog(self.raw("registry_establishments"))
+        key = (self.spark.sparkContext.applicationId, self.tables.path("registry_establishments"))
+        return month_catalog(self.raw("registry_establishments"), key)
 
     @cached_property
     def month(self) -> str:
@@ -67,8 +80,9 @@ class RegistryModel:
 
     @cached_property
     def code_list_month(self) -> str | None:
-        r = self.raw("registry_code_lists").agg(F.max("_mes_referencia")).collect()
-        return r[0][0]
+        key = (self.spark.sparkContext.applicationId, self.tables.path("registry_code_lists"))
+        cat = month_catalog(self.raw("registry_code_lists"), key)
+        return max((c.month for c in cat), default=None)
 
     # ------------------------------------------------------------ staging
 
@@ -156,12 +170,13 @@ class RegistryModel:
 
     @cached_property
     def dim_town(self) -> DataFrame:
-        return star.dim_town(self.towns, self.raw("town_population"), self.raw("town_gdp"),
-                             self.raw("town_census"), self.params.population_year)
+        return self.small_table(star.dim_town(
+            self.towns, self.raw("town_population"), self.raw("town_gdp"), self.raw("town_census"),
+            self.params.population_year))
 
     @cached_property
     def dim_activity(self) -> DataFrame:
-        return star.dim_activity(self.activities)
+        return self.small_table(star.dim_activity(self.activities))
 
     @cached_property
     def dim_legal_form(self) -> DataFrame:
@@ -221,8 +236,8 @@ class RegistryModel:
 
     @cached_property
     def town_profile(self) -> DataFrame:
-        return profile.town_profile(self.towns, self.income, self.raw("town_gdp"),
-                                    self.shopping_destinations, self.employment)
+        return self.small_table(profile.town_profile(
+            self.towns, self.income, self.raw("town_gdp"), self.shopping_destinations, self.employment))
 
     @cached_property
     def density(self) -> DataFrame:
@@ -230,8 +245,9 @@ class RegistryModel:
 
     @cached_property
     def market_area(self) -> DataFrame:
-        return marts.market_area(self.density, self.bridge_neighbours, self.dim_town,
-                                 self.dim_activity, self.town_profile)
+        # The density grain feeds seven branches of the market-area plan.
+        return marts.market_area(self.small_table(self.density), self.small_table(self.bridge_neighbours),
+                                 self.dim_town, self.dim_activity, self.town_profile)
 
     @cached_property
     def dynamics(self) -> DataFrame:
