@@ -32,6 +32,11 @@ class RegistryModel:
         self.tables = Tables(spark, root)
         ensure_checkpoint_dir(spark)
 
+    def adopt(self, name: str, df: DataFrame) -> DataFrame:
+        """Use an already published table in place of building ``name`` again."""
+        self.__dict__[name] = df
+        return df
+
     @staticmethod
     def small_table(df: DataFrame) -> DataFrame:
         """Materialize a small derived table (a dimension or a mart grain).
