@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmart.operators import analyses, conform, metrics, profile, quality, rules
+from regmart.operators import analyses, conform, metrics, profile, quality, rules, slices
 from regmart.params import RunParams
 from regmart.plans.model import RegistryModel
 
@@ -773,3 +773,44 @@ def flat_table_rollups(spark: SparkSession, root: str, params: RunParams | None
                  F.lit(None).cast("string").alias("situacao"), "grupo", "qtd"))
     return a.unionByName(b)
 
+
+
+# ---------------------------------------------------------------- report slices
+
+def competition_slices(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    m = model(spark, root, params)
+    p = m.params
+    return slices.competition_slices(m.small_table(m.density), m.market_area, m.town_profile, m.dim_town,
+                                     p.case_activity, p.case_town, p.case_state)
+
+
+def lifecycle_and_supply_slices(spark: SparkSession, root: str, params: RunParams | None = None
+                                ) -> DataFrame:
+    m = model(spark, root, params)
+    return slices.lifecycle_and_supply_slices(m.dynamics, m.survival, m.suppliers, m.sector_employment,
+                                              m.params.case_activity, m.params.case_state)
+
+
+def case_mart_slices(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    m = model(spark, root, params)
+    p = m.params
+    return slices.case_mart_slices(m.small_table(m.density), m.dynamics, m.suppliers, m.market_area,
+                                   p.case_activity, p.case_town, p.case_state, m.month, m.as_of)
+
+
+def town_profiles(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    m = model(spark, root, params)
+    return slices.town_profiles(m.dim_town, m.town_profile, profile.economic_profile(m.town_profile),
+                                m.raw("town_population"), m.fact)
+
+
+def metric_presets(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    m = model(spark, root, params)
+    p = m.params
+    return slices.metric_presets(m.monthly_summary_all, m.dim_town, m.dim_activity, m.fact_wide, m.survival,
+                                 m.market_area, p.case_activity, p.case_town, p.case_state)
+
+
+def attraction_cleaning(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """Attraction indices per destination town, derived from the trips between towns."""
+    return slices.attraction_indices(model(spark, root, params).raw("town_flows"))
