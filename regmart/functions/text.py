@@ -143,7 +143,13 @@ def company_id_format_ok(c: ColumnOrName) -> Column:
 
 
 def company_id_digits_ok(c: ColumnOrName) -> Column:
-    """Check digits of a well-formed id; value of a character = code point - 48."""
+    """Check digits of a well-formed id; value of a character = code point - 48.
+
+    The sums are unrolled so they compile into generated code.  Evaluate it
+    in a projection or an aggregate over a materialized id column: a filter
+    on it would be pushed below the projection that builds the id and repeat
+    the id expression once per position.
+    """
     v = _col(c)
 
     def val(pos: int) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from regmart.functions.text import (
     ELEVEN_DIGIT_RUN,
     clean,
+    company_id_digits_ok,
     company_id_format_ok,
     company_id_valid,
     pad,
@@ -152,12 +153,19 @@ def check_coverage(spark: SparkSession, est: DataFrame, towns: DataFrame, activi
 # ---------------------------------------------------------------- ids and dates
 
 def check_company_ids(est: DataFrame) -> DataFrame:
-    """Invalid establishment ids with the reason: ``formato`` or ``digito``."""
-    ok = company_id_valid(F.col("cnpj_completo"))
-    return est.filter(~ok).select(
-        "cnpj_completo",
-        F.when(company_id_format_ok(F.col("cnpj_completo")), F.lit("digito"))
-        .otherwise(F.lit("formato")).alias("motivo"))
+    """Invalid establishment ids with the reason: ``formato`` or ``digito``.
+
+    The rows are emitted by exploding a zero- or one-element array instead of
+    a filter, so the check runs on the materialized id in generated code and
+    is not pushed down (and copied) into the expression that builds the id.
+    """
+    id_ = F.col("cnpj_completo")
+    reason = F.when(~company_id_format_ok(id_), F.lit("formato")).when(
+        ~F.coalesce(company_id_digits_ok(id_), F.lit(False)), F.lit("digito"))
+    flagged = est.select(id_, reason.alias("_motivo"))
+    return flagged.select(F.inline(F.when(F.col("_motivo").isNotNull(), F.array(F.struct(
+        id_.alias("cnpj_completo"), F.col("_motivo").alias("motivo")))).otherwise(
+        F.array().cast("array<struct<cnpj_completo:string,motivo:string>>"))))
 
 
 class CheckFailed(RuntimeError):
