@@ -289,6 +289,52 @@ def rule_opt_in_after_start(i: RuleInputs) -> DataFrame:
     return evaluate("rule_opt_in_after_start", pairs, ["regime"], F.col("opcao") < F.col("_inicio"))
 
 
+def status_rules(i: RuleInputs) -> DataFrame:
+    """The establishment rules broken down by status, evaluated in one aggregate.
+
+    Eight rules share the universe (the month's establishments) and the
+    breakdown (status), differing only in their filters and violations, so
+    one scan with conditional counts replaces eight.  The result has the
+    shape of the single-rule outputs, one rule per ``regra`` value.
+    """
+    roots = i.companies.select("cnpj_raiz").distinct().withColumn("_c", F.lit(True))
+    e = (i.establishments
+         .join(i.code_flag("cnaes", "cnae_principal").withColumnRenamed("_known", "_cnae_ok"),
+               "cnae_principal", "left")
+         .join(i.code_flag("municipios", "municipio_rfb_codigo").withColumnRenamed("_known", "_mun_ok"),
+               "municipio_rfb_codigo", "left")
+         .join(roots, "cnpj_raiz", "left"))
+    active = F.coalesce(F.col("situacao_codigo") == ACTIVE, F.lit(False))
+    r = F.coalesce(F.col("motivo_situacao_codigo"), F.lit("00"))
+    everyone = F.lit(True)
+    specs = {
+        "rule_primary_activity_known": (everyone, F.col("_cnae_ok").isNull()),
+        "rule_reason_matches_status": (everyone, (active & (r != "00")) | (~active & (r == "00"))),
+        "rule_inactive_has_status_date": (~active, F.col("dat_situacao").isNull()),
+        "rule_status_after_start": (F.col("dat_situacao").isNotNull() & F.col("dat_inicio_atividade").isNotNull(),
+                                    F.col("dat_situacao") < F.col("dat_inicio_atividade")),
+        "rule_special_status_dated": (everyone, F.col("situacao_especial").isNull()
+                                      != F.col("dat_situacao_especial").isNull()),
+        "rule_valid_check_digits": (everyone, ~company_id_valid(F.col("cnpj_completo"))),
+        "rule_establishment_has_company": (everyone, F.col("_c").isNull()),
+        "rule_town_known": (everyone, F.col("_mun_ok").isNull()),
+    }
+    aggs = []
+    for k, (universe, violation) in enumerate(specs.values()):
+        aggs += [F.count_if(universe).alias(f"a{k}"),
+                 F.count_if(universe & F.coalesce(violation, F.lit(False))).alias(f"v{k}")]
+    g = e.groupBy("situacao_codigo").agg(*aggs)
+    rows = g.select("situacao_codigo", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("regra"), F.col(f"a{k}").alias("avaliados"), F.col(f"v{k}").alias("violacoes"))
+        for k, name in enumerate(specs)])))
+    return rows.filter(F.col("avaliados") > 0).select("regra", "situacao_codigo", "avaliados", "violacoes")
+
+
+STATUS_RULES = ("rule_primary_activity_known", "rule_reason_matches_status", "rule_inactive_has_status_date",
+                "rule_status_after_start", "rule_special_status_dated", "rule_valid_check_digits",
+                "rule_establishment_has_company", "rule_town_known")
+
+
 def rule_census_matches_registry(sector: DataFrame) -> DataFrame:
     u = sector.filter(F.col("unidades_locais_cempre") >= 3)
     return evaluate("rule_census_matches_registry", u, ["uf"], F.col("ativos_rfb_sem_mei") == 0)

@@ -404,13 +404,24 @@ RULE_JOBS = {
 
 
 def rule_outputs(spark: SparkSession, root: str, params: RunParams | None = None) -> dict[str, DataFrame]:
-    """All thirty rule outputs over one shared model, so staging is planned once."""
+    """All thirty rule outputs over one shared model.
+
+    The staged month (establishments, companies, regime rows) and the wide
+    fact feed most rules; they are checkpointed once into the shared
+    checkpoint folder so each rule is a scan and an aggregate of a written
+    table rather than a re-derivation from the raw extracts.
+    """
     m = model(spark, root, params)
+    for name in ("establishments", "company_staging", "tax_regime", "fact_wide"):
+        m.adopt(name, m.materialize(getattr(m, name)))
     inputs = rule_inputs(m)
+    by_status = rules.status_rules(inputs)
     out = {}
     for name in RULE_JOBS:
         fn = getattr(rules, name, None)
-        if name == "rule_census_matches_registry":
+        if name in rules.STATUS_RULES:
+            out[name] = by_status.filter(F.col("regra") == name)
+        elif name == "rule_census_matches_registry":
             out[name] = rules.rule_census_matches_registry(m.sector_employment)
         elif name == "rule_mart_grain":
             out[name] = mart_grain(m)

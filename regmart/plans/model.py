@@ -37,6 +37,11 @@ class RegistryModel:
         self.__dict__[name] = df
         return df
 
+    @staticmethod
+    def materialize(df: DataFrame) -> DataFrame:
+        """Write a table many later plans read into the shared checkpoint folder."""
+        return df.checkpoint(eager=True)
+
     @staticmethod
     def small_table(df: DataFrame) -> DataFrame:
         """Materialize a small derived table (a dimension or a mart grain).
