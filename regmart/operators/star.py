@@ -40,23 +40,15 @@ def with_unknown_member(df: DataFrame, values: dict) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions
 
-def latest_year_value(df: DataFrame, value_col: str, value_type: str, year: int | None = None
-                      ) -> DataFrame:
-    """Per town, the value of the latest year over the whole table (not per town).
+def latest_year(df: DataFrame) -> int | None:
+    """The latest ``ano`` of a statistics table, over all towns (one scalar)."""
+    return df.agg(F.max(F.col("ano").cast("int"))).collect()[0][0]
 
-    The latest year is one scalar aggregate joined back as a one-row frame,
-    which Spark broadcasts; no value passes through the driver.
-    """
-    y = F.col("ano").cast("int")
-    if year is None:
-        latest = df.agg(F.max(y).alias("_ano"))
-    else:
-        latest = df.sparkSession.range(1).select(F.lit(year).alias("_ano"))
-    return (
-        df.join(F.broadcast(latest), y == F.col("_ano"))
-        .groupBy("id_municipio")
-        .agg(F.max(F.col(value_col).cast(value_type)).alias(value_col), F.max("_ano").alias("ano"))
-    )
+
+def year_values(df: DataFrame, value_col: str, value_type: str, year: int | None) -> DataFrame:
+    """Per town, its value for ``year`` (copies of a town-year collapse); strict cast."""
+    return (df.filter(F.col("ano").cast("int") == F.lit(year))
+            .groupBy("id_municipio").agg(F.max(F.col(value_col).cast(value_type)).alias(value_col)))
 
 
 TOWN_DIM_TEXT = [
@@ -73,9 +65,10 @@ TOWN_DIM_TEXT = [
 def dim_town(towns: DataFrame, population: DataFrame, gdp: DataFrame, census: DataFrame,
              population_year: int | None = None) -> DataFrame:
     """Town dimension keyed by the official id, plus the ``-1`` member."""
-    pop = latest_year_value(population.select(F.col("id_municipio"), "ano", "populacao"),
-                            "populacao", "bigint", population_year)
-    pib = latest_year_value(gdp.select("id_municipio", "ano", "pib"), "pib", "double")
+    pop_year = population_year if population_year is not None else latest_year(population)
+    gdp_year = latest_year(gdp)
+    pop = year_values(population, "populacao", "bigint", pop_year)
+    pib = year_values(gdp, "pib", "double", gdp_year)
     cen = census.select(
         F.col("id_municipio"),
         F.col("populacao").cast("bigint").alias("populacao_censo_2022"),
@@ -83,8 +76,8 @@ def dim_town(towns: DataFrame, population: DataFrame, gdp: DataFrame, census: Da
         F.col("area").cast("double").alias("area_km2"),
     )
     j = (
-        towns.join(pop.withColumnRenamed("ano", "ano_populacao"), "id_municipio", "left")
-        .join(pib.withColumnRenamed("ano", "ano_pib"), "id_municipio", "left")
+        towns.join(pop, "id_municipio", "left")
+        .join(pib, "id_municipio", "left")
         .join(cen, "id_municipio", "left")
     )
     dim = j.select(
@@ -94,9 +87,9 @@ def dim_town(towns: DataFrame, population: DataFrame, gdp: DataFrame, census: Da
         *[F.col(a).alias(b) for a, b in TOWN_DIM_TEXT],
         "latitude",
         "longitude",
-        F.col("ano_populacao").cast("int").alias("ano_populacao"),
+        F.lit(pop_year).cast("int").alias("ano_populacao"),
         "populacao",
-        F.col("ano_pib").cast("int").alias("ano_pib"),
+        F.lit(gdp_year).cast("int").alias("ano_pib"),
         "pib",
         "populacao_censo_2022",
         "domicilios_2022",
