@@ -627,7 +627,7 @@ def branch_distribution(spark: SparkSession, root: str, params: RunParams | None
 
 def weighted_rollups(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     m = model(spark, root, params)
-    towns = m.dim_town.filter(F.col("sk_municipio") != -1).select("id_municipio_ibge", F.col("sigla_uf").alias("uf"))
+    towns = m.dim_town.select("id_municipio_ibge", F.col("sigla_uf").alias("uf"))
     prof = towns.join(m.town_profile, "id_municipio_ibge", "left")
     both = F.col("renda_per_capita_media_2022").isNotNull() & F.col("moradores_renda_2022").isNotNull()
     inc = prof.groupBy("uf").agg(
