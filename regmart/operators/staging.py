@@ -334,3 +334,26 @@ def metro_region_pick(regions: DataFrame) -> DataFrame:
         .select("id_municipio", F.col("p.nome").alias("nome_regiao_metropolitana"),
                 F.col("p.tipo").alias("tipo"))
     )
+
+
+# Shopping and service themes of the trips table, in column order q1..q10.
+FLOW_THEMES = ["vestuario_calcados", "moveis_eletro", "saude", "educacao", "cultura", "esporte",
+               "aeroporto", "jornais", "transporte", "outros_servicos"]
+
+
+def clean_flows(flows: DataFrame) -> DataFrame:
+    """Trips between towns with the ten theme shares typed.
+
+    Destination ``0`` stands for all unlisted destinations: it becomes NULL
+    with ``eh_outros`` true.  Identical input rows count once.
+    """
+    base = flows.dropDuplicates()
+    dest = clean("mun_destino")
+    return base.select(
+        clean("mun_origem").alias("id_municipio_origem"),
+        F.when(dest != "0", dest).alias("id_municipio_destino"),
+        (F.coalesce(dest, F.lit("")) == "0").alias("eh_outros"),
+        *[F.col(f"q{i + 1}").try_cast("double").alias(f"pct_{name}") for i, name in enumerate(FLOW_THEMES)],
+        F.col("perc_lig").try_cast("double").alias("pct_ligacao"),
+        F.col("ia").try_cast("double").alias("indice_atracao"),
+    )

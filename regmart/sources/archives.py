@@ -1,0 +1,114 @@
+"""Unpacking landed zip archives as a distributed load.
+
+Each archive is handled by its own task: the single member is streamed out of
+the archive and written as record-aligned parts, so no archive has to fit in
+memory and the parts can be parsed in parallel by the CSV reader.  A record
+boundary is a newline outside quotes; with ``"`` quoting and doubled quotes
+inside fields, that is a newline preceded by an even number of quote bytes.
+
+An archive with more or fewer than one member, a member with an unsafe path,
+or a member whose CRC fails is refused and the load fails.
+"""
+
+from __future__ import annotations
+
+import os
+import posixpath
+import zipfile
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+# Size of the parts written per archive member.
+PART_BYTES = 128 * 1024 * 1024
+READ_BYTES = 8 * 1024 * 1024
+PART_SUFFIX = r"__part[0-9]{5}\.txt$"
+
+
+class ArchiveRefused(ValueError):
+    """An archive is malformed: wrong member count, unsafe path or bad CRC."""
+
+
+def _safe_member(name: str) -> bool:
+    n = posixpath.normpath(name.replace("\\", "/"))
+    return not (n.startswith("/") or n.startswith("..") or "/../" in f"/{n}/" or ":" in n.split("/")[0])
+
+
+def _boundary(buf: bytes, parity: int) -> int:
+    """Index just after the last record boundary in ``buf`` (0 if none).
+
+    ``parity`` is the number of quote bytes seen before ``buf``, mod 2.
+    """
+    pos = len(buf)
+    while True:
+        nl = buf.rfind(b"\n", 0, pos)
+        if nl < 0:
+            return 0
+        before = buf.count(b'"', 0, nl) + parity
+        if before % 2 == 0:
+            return nl + 1
+        pos = nl
+
+
+def unpack_one(path: str, out_dir: str, part_bytes: int = PART_BYTES) -> list[dict]:
+    """Stream the only member of ``path`` into record-aligned parts under ``out_dir``."""
+    archive = os.path.basename(path)
+    with zipfile.ZipFile(path) as zf:
+        members = [i for i in zf.infolist() if not i.is_dir()]
+        if len(members) != 1:
+            raise ArchiveRefused(f"{archive}: expected one member, found {len(members)}")
+        info = members[0]
+        if not _safe_member(info.filename):
+            raise ArchiveRefused(f"{archive}: unsafe member path {info.filename!r}")
+        os.makedirs(out_dir, exist_ok=True)
+        parts, buf, parity, index = [], b"", 0, 0
+
+        def flush(data: bytes) -> None:
+            nonlocal index
+            name = f"{archive}__part{index:05d}.txt"
+            with open(os.path.join(out_dir, name), "wb") as f:
+                f.write(data)
+            parts.append({"arquivo": archive, "membro": info.filename, "parte": name, "bytes": len(data)})
+            index += 1
+
+        try:
+            with zf.open(info) as member:
+                while True:
+                    chunk = member.read(READ_BYTES)
+                    if not chunk:
+                        break
+                    buf += chunk
+                    while len(buf) >= part_bytes:
+                        # Cut at the last boundary within one part's size; a record
+                        # longer than a part goes whole into its own part.
+                        cut = _boundary(buf[:part_bytes], parity) or _boundary(buf, parity)
+                        if not cut:
+                            break
+                        parity = (parity + buf.count(b'"', 0, cut)) % 2
+                        flush(buf[:cut])
+                        buf = buf[cut:]
+        except zipfile.BadZipFile as e:
+            raise ArchiveRefused(f"{archive}: {e}") from e
+        if buf:
+            flush(buf)
+    return parts
+
+
+def unpack_archives(spark: SparkSession, paths: list[str], out_dir: str,
+                    part_bytes: int = PART_BYTES) -> DataFrame:
+    """Unpack every archive in its own task; one row per written part.
+
+    ``out_dir`` must be a folder every executor can write (the shared
+    landing area).
+    """
+    schema = "arquivo string, membro string, parte string, bytes long"
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for p in pdf["path"]:
+                rows += unpack_one(p, out_dir, part_bytes)
+            yield pd.DataFrame(rows, columns=["arquivo", "membro", "parte", "bytes"])
+
+    listing = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(len(paths), 1))
+    return listing.mapInPandas(run, schema)

@@ -62,7 +62,9 @@ def read_registry_text(spark: SparkSession, paths: list[str] | str, entity: str)
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
           .option("nullValue", NO_NULL_TOKEN)
           .csv(paths))
-    return df.withColumn("_arquivo_origem", F.col("_metadata.file_name"))
+    # Parts unpacked from an archive carry the archive's name before their suffix.
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"__part[0-9]{5}\.txt$", "")
+    return df.withColumn("_arquivo_origem", name)
 
 
 # Extract-date token in an archive name: D<last digit of the year><MMDD>.
@@ -142,6 +144,20 @@ def snake_case(name: str) -> str:
     return s
 
 
+def normalize_sheet(df: DataFrame) -> DataFrame:
+    """Exported spreadsheet tab: headers to ASCII snake case, blank rows dropped.
+
+    Headers that collide after normalization are refused; empty text cells
+    become NULL so a row of blanks is dropped.
+    """
+    names = [snake_case(c) for c in df.columns]
+    if len(set(names)) != len(names):
+        raise LoadRefused(f"duplicate column names after normalization: {names}")
+    out = df.toDF(*names).select(*[F.nullif(F.btrim(F.col(c).cast("string"), F.lit(" ")), F.lit("")).alias(c)
+                                   for c in names])
+    return out.dropna(how="all")
+
+
 def read_lookup_csv(spark: SparkSession, path: str, ingested_at: dt.datetime | None = None) -> DataFrame:
     """A gzip UTF-8 CSV with a header: all text, normalized names, blank rows dropped.
 
@@ -259,3 +275,26 @@ def reload_decisions(current: DataFrame, previous: DataFrame | None, published:
             .select("entidade", "mes_referencia",
                     (F.col("prev_ids").isNull() | (F.col("ids") != F.col("prev_ids"))
                      | F.col("_pub").isNull()).alias("recarregar")))
+
+
+# ---------------------------------------------------------------- publishing
+
+class ContractViolation(ValueError):
+    """A table about to be published does not match its declared schema."""
+
+
+def write_mart(df: DataFrame, schema: StructType, path: str, partition: str | None = None) -> None:
+    """Publish a table after checking its columns and types against its contract.
+
+    Column order, names and types must match exactly; nullability is not
+    compared (Spark widens it freely).  Month-partitioned tables replace only
+    the partitions present in ``df``.
+    """
+    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    want = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    if got != want:
+        raise ContractViolation(f"schema {got} does not match the contract {want}")
+    w = df.write.mode("overwrite")
+    if partition:
+        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(partition)
+    w.parquet(path)
