@@ -5,12 +5,16 @@ from __future__ import annotations
 import pytest
 
 from compare import compare
-from regmart.plans import checks, jobs
+from regmart.plans import build, checks, jobs
 from regmart.plans.oracle import ORACLE_SQL
 
 
 def job(name):
-    return getattr(jobs, name, None) or getattr(checks, name)
+    for module in (jobs, checks, build):
+        fn = getattr(module, name, None)
+        if fn is not None:
+            return fn
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
