@@ -191,9 +191,10 @@ def market_dynamics(fact_wide: DataFrame, dim_activity: DataFrame, dim_town: Dat
         F.year("dat_inicio_atividade").alias("ano"), F.lit(1).alias("a"), F.lit(0).alias("e")))
     closure = F.when(~F.col("eh_ativa") & (F.col("sk_data_situacao") > 0), F.struct(
         F.year("dat_situacao").alias("ano"), F.lit(0).alias("a"), F.lit(1).alias("e")))
-    events = fact_wide.select(
-        "sk_cnae", "sk_municipio",
-        F.inline(F.filter(F.array(opening, closure), lambda x: x.isNotNull())))
+    # explode + filter (not a lambda) keeps the event emission in generated code.
+    events = (fact_wide.select("sk_cnae", "sk_municipio", F.explode(F.array(opening, closure)).alias("ev"))
+              .filter(F.col("ev").isNotNull())
+              .select("sk_cnae", "sk_municipio", "ev.ano", "ev.a", "ev.e"))
     agg = events.groupBy("ano", "sk_cnae", "sk_municipio").agg(
         F.sum("a").cast("long").alias("aberturas"), F.sum("e").cast("long").alias("encerramentos"))
     return (

@@ -108,11 +108,11 @@ def flow_metrics(fact_wide: DataFrame, dim_town: DataFrame) -> DataFrame:
         return F.when(cond, F.struct(F.trunc(date, "month").alias("mes"), F.lit(a).alias("a"),
                                      F.lit(e).alias("e"), F.lit(b).alias("b")))
 
-    events = with_state(fact_wide, dim_town).select("uf", F.inline(F.filter(F.array(
+    events = (with_state(fact_wide, dim_town).select("uf", F.explode(F.array(
         ev(start_ok, F.col("dat_inicio_atividade"), 1, 0, 0),
         ev(status_ok & ~F.col("eh_ativa"), F.col("dat_situacao"), 0, 1, 0),
         ev(status_ok & (F.col("situacao_codigo") == 8), F.col("dat_situacao"), 0, 0, 1),
-    ), lambda x: x.isNotNull())))
+    )).alias("ev")).filter(F.col("ev").isNotNull()).select("uf", "ev.mes", "ev.a", "ev.e", "ev.b"))
     g = events.groupBy("mes", "uf").agg(
         F.sum("a").cast("long").alias("aberturas"), F.sum("e").cast("long").alias("encerramentos"),
         F.sum("b").cast("long").alias("baixas"))

@@ -126,10 +126,10 @@ def metric_presets(summary: DataFrame, dim_town: DataFrame, dim_activity: DataFr
     sections = F.broadcast(dim_activity.groupBy("sk_cnae").agg(F.min("codigo_secao").alias("secao")))
     start_ok = F.col("sk_data_inicio_atividade") > 0
     closed = (F.col("sk_data_situacao") > 0) & ~F.col("eh_ativa")
-    dyn = (fact_wide.join(sections, "sk_cnae", "left").select("secao", F.inline(F.filter(F.array(
+    dyn = (fact_wide.join(sections, "sk_cnae", "left").select("secao", F.explode(F.array(
         F.when(start_ok, F.struct(F.year("dat_inicio_atividade").alias("ano"), F.lit(1).alias("a"), F.lit(0).alias("e"))),
-        F.when(closed, F.struct(F.year("dat_situacao").alias("ano"), F.lit(0).alias("a"), F.lit(1).alias("e")))),
-        lambda x: x.isNotNull())))
+        F.when(closed, F.struct(F.year("dat_situacao").alias("ano"), F.lit(0).alias("a"), F.lit(1).alias("e")))))
+        .alias("ev")).filter(F.col("ev").isNotNull()).select("secao", "ev.ano", "ev.a", "ev.e")
         .groupBy("ano", "secao").agg(F.sum("a").alias("aberturas"), F.sum("e").alias("encerramentos")))
     surv = metrics.survival_metrics(survival)
     hub = market_area.filter((F.col("cnae_principal") == F.lit(activity))
