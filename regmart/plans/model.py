@@ -172,7 +172,16 @@ class RegistryModel:
 
     @cached_property
     def fact_wide(self) -> DataFrame:
-        return star.establishment_fact_wide(self.enriched, self.as_of_col)
+        """The fact with its working columns.
+
+        Enriched straight from the staged rows: the fact keeps one row per id
+        anyway, so exact repeats collapse in that same aggregate and the
+        separate dedup shuffle of the enrichment is not needed here.
+        """
+        enriched = conform.enrich_establishments(
+            self.clean_establishments, self.company_staging, self.tax_regime,
+            self.codes("naturezas"), self.activity_codes, self.town_codes)
+        return star.establishment_fact_wide(enriched, self.as_of_col)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -227,7 +236,7 @@ class RegistryModel:
             df = self.raw(name)
             return df.filter(F.col("_mes_referencia").isin(*months)) if months else df
 
-        est = staging.clean_establishments(scan("registry_establishments")).distinct()
+        est = staging.clean_establishments(scan("registry_establishments"))
         enriched = conform.enrich_establishments(
             est, staging.company_staging(scan("registry_companies")),
             staging.clean_tax_regime(scan("registry_tax_regime")),

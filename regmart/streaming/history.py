@@ -31,7 +31,7 @@ def month_history(model: RegistryModel, est_raw: DataFrame) -> DataFrame:
     delivered rows themselves.
     """
     months = est_raw.groupBy("_mes_referencia").agg(F.max("_data_referencia").alias("_asof"))
-    est = staging.clean_establishments(est_raw).distinct()
+    est = staging.clean_establishments(est_raw)
     keys = est_raw.select("_mes_referencia").distinct()
 
     def static(name: str) -> DataFrame:
