@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regmart.functions.text import normal_form
+from regmart.functions.plan import broadcast_small
 
 UNKNOWN = -1
 
@@ -170,7 +171,7 @@ def case_town_hub_state(dim_town: DataFrame, profile: DataFrame, density: DataFr
                            & (F.col("sigla_uf") == F.lit(state)))
     hub_ids = case.select(F.col("id_municipio_polo_compras").alias("_hub_id")).filter(
         F.col("_hub_id").isNotNull())
-    hub = per_town.join(F.broadcast(hub_ids), per_town.id_municipio_ibge == F.col("_hub_id"))
+    hub = per_town.join(broadcast_small(hub_ids), per_town.id_municipio_ibge == F.col("_hub_id"))
     cols = ["renda_per_capita_media_2022", "renda_per_capita_mediana_2022", "polo_compras",
             "pct_compras_no_polo", "ativos_cnae", "unidades_locais_cempre",
             "pessoal_ocupado_cempre", "tem_sigilo", "ano_cempre"]
@@ -240,7 +241,7 @@ def demand_leakage(destinations: DataFrame, profile: DataFrame, dim_town: DataFr
     hubs = profile.filter(F.col("id_municipio_polo_compras").isNotNull()).select(
         F.col("id_municipio_ibge").alias("id_municipio"), "id_municipio_polo_compras",
         F.col("pct_compras_no_polo").alias("pct_polo"))
-    names = F.broadcast(dim_town.filter(F.col("sk_municipio") != UNKNOWN).select(
+    names = broadcast_small(dim_town.filter(F.col("sk_municipio") != UNKNOWN).select(
         F.col("id_municipio_ibge").alias("id_municipio"), F.col("nome_municipio").alias("municipio"),
         F.col("sigla_uf").alias("uf")))
     local = comp.select(F.col("_id").alias("id_municipio"), F.col("_a").alias("_al"))

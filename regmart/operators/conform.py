@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from regmart.functions.dates import years_between
 from regmart.functions.text import mask_personal_ids
+from regmart.functions.plan import broadcast_small
 
 
 def one_company_per_root(companies: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def regime_flags(regime: DataFrame) -> DataFrame:
 
 
 def _flagged(codes: DataFrame, key: str, flag: str) -> DataFrame:
-    return F.broadcast(codes.select(F.col("codigo").alias(key)).distinct()
+    return broadcast_small(codes.select(F.col("codigo").alias(key)).distinct()
                        .withColumn(flag, F.lit(True)))
 
 
@@ -58,7 +59,7 @@ def enrich_establishments(est: DataFrame, companies: DataFrame, regime: DataFram
         "mes_referencia", "cnpj_raiz", "razao_social", "natureza_juridica_codigo",
         "porte_codigo", "capital_social", F.lit(True).alias("tem_empresa"))
     reg = regime_flags(regime)
-    towns = F.broadcast(town_codes.select(F.col("codigo_rfb").alias("municipio_rfb_codigo"),
+    towns = broadcast_small(town_codes.select(F.col("codigo_rfb").alias("municipio_rfb_codigo"),
                                           "id_municipio_ibge"))
     j = (
         est.join(comp, ["mes_referencia", "cnpj_raiz"], "left")
@@ -114,11 +115,11 @@ def flat_establishments(est: DataFrame, companies: DataFrame, legal_forms: DataF
     """
     comp = companies.select("mes_referencia", "cnpj_raiz", "razao_social",
                             "natureza_juridica_codigo", "porte_codigo")
-    forms = F.broadcast(legal_forms.select(F.col("codigo").alias("natureza_juridica_codigo"),
+    forms = broadcast_small(legal_forms.select(F.col("codigo").alias("natureza_juridica_codigo"),
                                            F.col("descricao").alias("_nat_desc")))
-    acts = F.broadcast(activities.select(F.col("codigo_subclasse").alias("cnae_principal"),
+    acts = broadcast_small(activities.select(F.col("codigo_subclasse").alias("cnae_principal"),
                                          "descricao_subclasse", "descricao_grupo"))
-    tw = F.broadcast(towns.select(F.col("codigo_rfb").alias("municipio_rfb_codigo"),
+    tw = broadcast_small(towns.select(F.col("codigo_rfb").alias("municipio_rfb_codigo"),
                                   F.col("nome").alias("_mun"), "nome_microrregiao",
                                   "nome_mesorregiao", "sigla_uf"))
     j = (

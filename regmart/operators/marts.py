@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from regmart.functions.geo import haversine_km
 from regmart.functions.text import mask_personal_ids
+from regmart.functions.plan import broadcast_small
 
 UNKNOWN = -1
 UNKNOWN_LABEL = "NÃO INFORMADO"
@@ -31,13 +32,13 @@ def one_per_key(dim: DataFrame, key: str) -> DataFrame:
 
 
 def activity_labels(dim_activity: DataFrame) -> DataFrame:
-    return F.broadcast(one_per_key(dim_activity, "sk_cnae").select(
+    return broadcast_small(one_per_key(dim_activity, "sk_cnae").select(
         "sk_cnae", F.col("codigo_subclasse").alias("cnae_principal"),
         F.col("descricao_subclasse").alias("desc_cnae_principal")))
 
 
 def town_labels(dim_town: DataFrame) -> DataFrame:
-    return F.broadcast(dim_town.select(
+    return broadcast_small(dim_town.select(
         "sk_municipio", F.col("nome_municipio").alias("municipio"), F.col("sigla_uf").alias("uf"),
         "populacao"))
 
@@ -84,13 +85,13 @@ def market_area(density: DataFrame, neighbours: DataFrame, dim_town: DataFrame,
     by crossing all activities with all towns.  Edges and towns are bounded
     by the number of towns and are broadcast; the density rows stream.
     """
-    towns = F.broadcast(dim_town.select(
+    towns = broadcast_small(dim_town.select(
         "sk_municipio", F.col("nome_municipio").alias("municipio"), F.col("sigla_uf").alias("uf"),
         "nome_regiao_metropolitana", "domicilios_2022", "area_km2"))
-    edges = F.broadcast(neighbours.select(F.col("sk_municipio").alias("t"),
+    edges = broadcast_small(neighbours.select(F.col("sk_municipio").alias("t"),
                                           F.col("sk_municipio_vizinho").alias("n")))
     p = density.select("sk_cnae", "sk_municipio", "ativos", "inativos")
-    metro_of = F.broadcast(dim_town.select("sk_municipio", F.col("nome_regiao_metropolitana").alias("metro"))
+    metro_of = broadcast_small(dim_town.select("sk_municipio", F.col("nome_regiao_metropolitana").alias("metro"))
                            .filter(F.col("metro") != NO_METRO_LABEL))
 
     # Neighbour sums for every (activity, town) next to a town with rows.
@@ -140,11 +141,11 @@ def market_area(density: DataFrame, neighbours: DataFrame, dim_town: DataFrame,
         pairs.join(p.withColumn("_local", F.lit(True)), ["sk_cnae", "sk_municipio"], "left")
         .join(nb, ["sk_cnae", "sk_municipio"], "left")
         .join(towns, "sk_municipio", "left")
-        .join(F.broadcast(degree), "sk_municipio", "left")
-        .join(F.broadcast(area), "sk_municipio", "left")
+        .join(broadcast_small(degree), "sk_municipio", "left")
+        .join(broadcast_small(area), "sk_municipio", "left")
         .join(metro_k, (F.col("sk_cnae") == F.col("_m_cnae"))
               & (F.col("nome_regiao_metropolitana") == F.col("metro")), "left")
-        .join(F.broadcast(hubs), "sk_municipio", "left")
+        .join(broadcast_small(hubs), "sk_municipio", "left")
         .join(hub_counts, (F.col("sk_cnae") == F.col("_h_cnae"))
               & (F.col("id_municipio_polo_compras").cast("int") == F.col("_hub")), "left")
         .join(activity_labels(dim_activity), "sk_cnae", "left")
@@ -221,7 +222,7 @@ def cohort_survival(fact_wide: DataFrame, dim_activity: DataFrame, dim_town: Dat
     N-th anniversary of its start (29 February falls to 28 February).
     """
     d = F.lit(as_of).cast("date")
-    states = F.broadcast(dim_town.select("sk_municipio", F.col("sigla_uf").alias("uf")))
+    states = broadcast_small(dim_town.select("sk_municipio", F.col("sigla_uf").alias("uf")))
     rows = (fact_wide.filter(F.col("sk_data_inicio_atividade") > 0)
             .join(states, "sk_municipio", "left")
             .withColumn("ano_coorte", F.year("dat_inicio_atividade").cast("long")))
@@ -280,7 +281,7 @@ def nearby_suppliers(fact_wide: DataFrame, bridge: DataFrame, dim_town: DataFram
         .filter(F.col("distancia_km") <= F.lit(radius_km))
     )
     code_list = list(codes)
-    active = fact_wide.filter(F.col("eh_ativa")).join(F.broadcast(near), "sk_municipio")
+    active = fact_wide.filter(F.col("eh_ativa")).join(broadcast_small(near), "sk_municipio")
     secondary = (bridge.filter(F.col("codigo_cnae_secundario").isin(*code_list))
                  .groupBy("cnpj_completo").agg(F.min("codigo_cnae_secundario").alias("_sec")))
     primary = F.col("cnae_principal").isin(*code_list)
@@ -289,7 +290,7 @@ def nearby_suppliers(fact_wide: DataFrame, bridge: DataFrame, dim_town: DataFram
             .withColumn("via", F.when(primary, F.lit("principal"))
                         .when(F.col("_sec").isNotNull(), F.lit("secundario")))
             .filter(F.col("cnae_fornecido").isNotNull()))
-    known = F.broadcast(activity_codes.select(F.col("codigo").alias("cnae_fornecido")).distinct()
+    known = broadcast_small(activity_codes.select(F.col("codigo").alias("cnae_fornecido")).distinct()
                         .withColumn("_known", F.lit(True)))
     return cand.join(known, "cnae_fornecido", "left").select(
         "cnpj_completo",
@@ -320,7 +321,7 @@ def sector_employment(employment: DataFrame, fact_wide: DataFrame, dim_town: Dat
         F.col("pessoal_ocupado").alias("pessoal_ocupado_cempre"),
         F.col("pessoal_assalariado").alias("pessoal_assalariado_cempre"),
         "salarios_mil_reais", F.col("tem_sigilo").alias("_sig"), F.lit(True).alias("_has_census"))
-    ids = F.broadcast(dim_town.filter(F.col("sk_municipio") != UNKNOWN).select(
+    ids = broadcast_small(dim_town.filter(F.col("sk_municipio") != UNKNOWN).select(
         "sk_municipio", "id_municipio_ibge", F.col("nome_municipio").alias("municipio"),
         F.col("sigla_uf").alias("uf")))
     registry = (
@@ -340,7 +341,7 @@ def sector_employment(employment: DataFrame, fact_wide: DataFrame, dim_town: Dat
         F.coalesce("ativos_rfb", F.lit(0)).cast("long").alias("ativos_rfb"),
         F.coalesce("ativos_rfb_sem_mei", F.lit(0)).cast("long").alias("ativos_rfb_sem_mei"),
     ).filter((F.coalesce("unidades_locais_cempre", F.lit(0)) > 0) | (F.col("ativos_rfb") > 0))
-    descr = F.broadcast(activities.groupBy(F.col("codigo_classe").alias("classe_cnae"))
+    descr = broadcast_small(activities.groupBy(F.col("codigo_classe").alias("classe_cnae"))
                         .agg(F.min("descricao_classe").alias("descricao_classe")))
     out = j.join(ids, "id_municipio_ibge").join(descr, "classe_cnae", "left")
     return out.select(

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regmart.functions.plan import broadcast_small
+
 UNKNOWN = -1
 GRAINS = ("month", "quarter", "year")
 
@@ -32,7 +34,7 @@ def period_start(month: Column, grain: str) -> Column:
 
 def with_state(df: DataFrame, dim_town: DataFrame) -> DataFrame:
     """Attach ``uf`` from the town dimension (NI for the unknown member)."""
-    states = F.broadcast(dim_town.select("sk_municipio", F.col("sigla_uf").alias("uf")))
+    states = broadcast_small(dim_town.select("sk_municipio", F.col("sigla_uf").alias("uf")))
     return df.join(states, "sk_municipio", "left")
 
 
@@ -48,7 +50,7 @@ def snapshot_metrics(summary: DataFrame, dim_town: DataFrame, grain: str = "quar
     rows = summary if where is None else summary.filter(where)
     rows = rows.withColumn("periodo", period_start(F.col("mes_referencia"), grain))
     last = rows.groupBy("periodo").agg(F.max("mes_referencia").alias("_last"))
-    cur = rows.join(F.broadcast(last), "periodo").filter(F.col("mes_referencia") == F.col("_last"))
+    cur = rows.join(broadcast_small(last), "periodo").filter(F.col("mes_referencia") == F.col("_last"))
     return with_state(cur, dim_town).groupBy("periodo", "uf").agg(
         F.sum("qtd_estabelecimentos").cast("long").alias("qtd_estabelecimentos"),
         F.sum("qtd_ativos").cast("long").alias("qtd_ativos"),
@@ -155,7 +157,7 @@ def per_capita_rollup(fact: DataFrame, dim_town: DataFrame, activity: str | None
     if activity is not None:
         rows = rows.filter(F.col("sk_cnae") == F.lit(int(activity)))
     per_town = rows.groupBy("sk_municipio").agg(F.count_if("eh_ativa").alias("ativos"))
-    towns = F.broadcast(dim_town.select("sk_municipio", F.col("sigla_uf").alias("uf"), "populacao",
+    towns = broadcast_small(dim_town.select("sk_municipio", F.col("sigla_uf").alias("uf"), "populacao",
                                         F.col("domicilios_2022").alias("domicilios")))
     g = per_town.join(towns, "sk_municipio").groupBy("uf").agg(
         F.sum("ativos").cast("long").alias("ativos"), F.sum("populacao").cast("long").alias("populacao"),

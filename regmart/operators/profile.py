@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regmart.functions.text import clean
+from regmart.functions.plan import broadcast_small
 
 # Value-added sectors: output name and source column.
 VA_SECTORS = [("agropecuaria", "va_agropecuaria"), ("industria", "va_industria"),
@@ -59,7 +60,7 @@ def town_profile(towns: DataFrame, income: DataFrame, gdp: DataFrame,
     )
     totals = employment.filter(F.col("classe_cnae") == "TOTAL")
     latest = totals.agg(F.max("ano").alias("_y"))
-    emp = totals.join(F.broadcast(latest), F.col("ano") == F.col("_y")).select(
+    emp = totals.join(broadcast_small(latest), F.col("ano") == F.col("_y")).select(
         "id_municipio", F.col("ano").alias("ano_cempre"),
         F.col("unidades").alias("unidades_locais_cempre"),
         F.col("pessoal_ocupado").alias("pessoal_ocupado_cempre"))

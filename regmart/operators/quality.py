@@ -25,6 +25,7 @@ from regmart.functions.text import (
     to_int,
     to_money,
 )
+from regmart.functions.plan import broadcast_small
 
 UNKNOWN = -1
 
@@ -111,7 +112,7 @@ def check_references(est_raw: DataFrame, comp_raw: DataFrame, regime_raw: DataFr
                             pad("cnpj_raiz", 8).alias("chave")).distinct()
 
     def code_parent(entity: str) -> DataFrame:
-        return F.broadcast(codes.filter(F.col("entidade") == entity)
+        return broadcast_small(codes.filter(F.col("entidade") == entity)
                            .select(F.col("codigo").alias("chave")).distinct())
 
     return (
@@ -131,9 +132,9 @@ def check_coverage(spark: SparkSession, est: DataFrame, towns: DataFrame, activi
     Known exceptions are excused; an exception that now matches a town or is
     no longer used is reported as obsolete.
     """
-    town_codes = F.broadcast(towns.select(F.col("codigo_rfb").alias("codigo")).distinct())
-    act_codes = F.broadcast(activities.select(F.col("codigo_subclasse").alias("codigo")).distinct())
-    exc = F.broadcast(spark.createDataFrame([(e,) for e in exceptions], "codigo string"))
+    town_codes = broadcast_small(towns.select(F.col("codigo_rfb").alias("codigo")).distinct())
+    act_codes = broadcast_small(activities.select(F.col("codigo_subclasse").alias("codigo")).distinct())
+    exc = broadcast_small(spark.createDataFrame([(e,) for e in exceptions], "codigo string"))
     used_town = est.groupBy(F.col("municipio_rfb_codigo").alias("codigo")).agg(
         F.count(F.lit(1)).alias("linhas")).filter(F.col("codigo").isNotNull())
     used_act = est.groupBy(F.col("cnae_principal").alias("codigo")).agg(
@@ -542,7 +543,7 @@ def check_series_integrity(spark: SparkSession, summary: DataFrame, dim_town: Da
                            dim_activity: DataFrame, month: str) -> DataFrame:
     """Orphan keys in the monthly history: errors for the month, warnings before it."""
     def orphans(col: str, keys: DataFrame) -> DataFrame:
-        return (summary.join(F.broadcast(keys.select(F.col(keys.columns[0]).alias(col)).distinct()),
+        return (summary.join(broadcast_small(keys.select(F.col(keys.columns[0]).alias(col)).distinct()),
                              col, "left_anti")
                 .groupBy("mes_referencia", F.col(col).cast("string").alias("chave"))
                 .agg(F.count(F.lit(1)).alias("linhas"))

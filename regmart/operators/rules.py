@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regmart.functions.text import company_id_valid
+from regmart.functions.plan import broadcast_small
 
 ACTIVE = 2
 CLOSED = 8
@@ -68,7 +69,7 @@ class RuleInputs:
     as_of: dt.date | None
 
     def code_flag(self, entity: str, key: str) -> DataFrame:
-        return F.broadcast(self.codes.filter(F.col("entidade") == entity)
+        return broadcast_small(self.codes.filter(F.col("entidade") == entity)
                            .select(F.col("codigo").alias(key)).distinct()
                            .withColumn("_known", F.lit(True)))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regmart.operators import analyses, metrics
+from regmart.functions.plan import broadcast_small
 
 UNKNOWN = -1
 
@@ -118,12 +119,12 @@ def metric_presets(summary: DataFrame, dim_town: DataFrame, dim_activity: DataFr
     case_town = dim_town.filter((F.upper("nome_municipio") == F.upper(F.lit(town)))
                                 & (F.col("sigla_uf") == F.lit(state))).select("sk_municipio")
     case_rows = (summary.filter(F.col("sk_cnae") == F.lit(int(activity)))
-                 .join(F.broadcast(case_town), "sk_municipio", "left_semi"))
+                 .join(broadcast_small(case_town), "sk_municipio", "left_semi"))
     latest = case_rows.agg(F.max("mes_referencia").alias("_m"))
-    by_size = (case_rows.join(F.broadcast(latest), F.col("mes_referencia") == F.col("_m"))
+    by_size = (case_rows.join(broadcast_small(latest), F.col("mes_referencia") == F.col("_m"))
                .groupBy("sk_porte").agg(F.sum("qtd_estabelecimentos").alias("qtd_estabelecimentos"),
                                         F.sum("qtd_ativos").alias("qtd_ativos")))
-    sections = F.broadcast(dim_activity.groupBy("sk_cnae").agg(F.min("codigo_secao").alias("secao")))
+    sections = broadcast_small(dim_activity.groupBy("sk_cnae").agg(F.min("codigo_secao").alias("secao")))
     start_ok = F.col("sk_data_inicio_atividade") > 0
     closed = (F.col("sk_data_situacao") > 0) & ~F.col("eh_ativa")
     dyn = (fact_wide.join(sections, "sk_cnae", "left").select("secao", F.explode(F.array(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regmart.functions.dates import CALENDAR_START, date_key, month_key, years_between
+from regmart.functions.plan import broadcast_small
 
 UNKNOWN = -1
 UNKNOWN_LABEL = "NÃO INFORMADO"
@@ -260,7 +261,7 @@ def bridge_secondary_activity(fact_wide: DataFrame, activity_codes: DataFrame) -
     The fact already holds one row per id, so exploding the distinct list
     gives unique pairs without another shuffle.
     """
-    known = F.broadcast(activity_codes.select(F.col("codigo").alias("codigo_cnae_secundario"))
+    known = broadcast_small(activity_codes.select(F.col("codigo").alias("codigo_cnae_secundario"))
                         .distinct().withColumn("_known", F.lit(True)))
     pairs = fact_wide.select(
         "cnpj_completo",
@@ -278,11 +279,11 @@ def bridge_neighbours(pairs: DataFrame, towns: DataFrame) -> DataFrame:
     """Symmetric adjacency of known towns for the latest year; no self pairs."""
     y = F.col("ano").cast("int")
     latest = pairs.agg(F.max(y).alias("_ano"))
-    cur = pairs.join(F.broadcast(latest), y == F.col("_ano")).select(
+    cur = pairs.join(broadcast_small(latest), y == F.col("_ano")).select(
         F.col("id_municipio_1").alias("a"), F.col("id_municipio_2").alias("b")
     ).filter(F.col("a") != F.col("b"))
     both = cur.unionByName(cur.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    ids = F.broadcast(towns.select("id_municipio").distinct())
+    ids = broadcast_small(towns.select("id_municipio").distinct())
     return (
         both.join(ids.withColumnRenamed("id_municipio", "a"), "a")
         .join(ids.withColumnRenamed("id_municipio", "b"), "b")
@@ -293,8 +294,8 @@ def bridge_neighbours(pairs: DataFrame, towns: DataFrame) -> DataFrame:
 
 def bridge_shopping_flows(destinations: DataFrame, towns: DataFrame) -> DataFrame:
     """Ranked destinations of known origins; unknown or "others" destinations are -1."""
-    ids = F.broadcast(towns.select("id_municipio").distinct())
-    known_dest = F.broadcast(towns.select(F.col("id_municipio").alias("id_municipio_destino"))
+    ids = broadcast_small(towns.select("id_municipio").distinct())
+    known_dest = broadcast_small(towns.select(F.col("id_municipio").alias("id_municipio_destino"))
                              .distinct().withColumn("_known", F.lit(True)))
     return (
         destinations.join(ids.withColumnRenamed("id_municipio", "id_municipio_origem"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from regmart.operators import analyses, conform, metrics, profile, quality, rules, slices
 from regmart.params import RunParams
 from regmart.plans.model import RegistryModel
+from regmart.functions.plan import broadcast_small
 
 
 def model(spark: SparkSession, root: str, params: RunParams | None = None) -> RegistryModel:
@@ -512,8 +513,8 @@ def counts_by_dimension(spark: SparkSession, root: str, params: RunParams | None
     are counted together, so the fact is read and shuffled once.
     """
     m = model(spark, root, params)
-    secao = F.broadcast(star_one(m.dim_activity, "sk_cnae", "codigo_secao"))
-    regiao = F.broadcast(m.dim_town.select("sk_municipio", "nome_regiao"))
+    secao = broadcast_small(star_one(m.dim_activity, "sk_cnae", "codigo_secao"))
+    regiao = broadcast_small(m.dim_town.select("sk_municipio", "nome_regiao"))
     f = m.fact.join(secao, "sk_cnae", "left").join(regiao, "sk_municipio", "left")
 
     def v(col, unknown) -> F.Column:
@@ -637,7 +638,7 @@ def weighted_rollups(spark: SparkSession, root: str, params: RunParams | None =
     inc = inc.select("uf", F.when(F.col("_d") > 0, F.col("_n") / F.col("_d")).alias("renda_media_ponderada"))
     year = m.census_year
     emp = (m.employment.filter((F.col("classe_cnae") != "TOTAL") & (F.col("ano") == F.lit(year)))
-           .join(F.broadcast(towns.withColumnRenamed("id_municipio_ibge", "id_municipio")), "id_municipio")
+           .join(broadcast_small(towns.withColumnRenamed("id_municipio_ibge", "id_municipio")), "id_municipio")
            .groupBy("uf").agg(
                F.sum(F.when(~F.col("tem_sigilo"), F.col("salarios_mil_reais"))).cast("decimal(18,3)")
                .alias("salarios_mil_reais"),
@@ -656,7 +657,7 @@ def edge_lookups(spark: SparkSession, root: str, params: RunParams | None = None
                               & (F.col("sigla_uf") == m.params.case_state)).agg(F.min("sk_municipio")).collect()
         town_id = str(r[0][0]) if r and r[0][0] is not None else "-1"
     x = int(town_id)
-    names = F.broadcast(m.dim_town.select(F.col("sk_municipio").alias("_d"), F.col("nome_municipio").alias("nome")))
+    names = broadcast_small(m.dim_town.select(F.col("sk_municipio").alias("_d"), F.col("nome_municipio").alias("nome")))
     act = m.fact.filter(F.col("eh_ativa")).groupBy(F.col("sk_municipio").alias("_d")).agg(
         F.count(F.lit(1)).alias("_a"))
     nb = (m.bridge_neighbours.filter(F.col("sk_municipio") == x)
@@ -735,7 +736,7 @@ def snapshot_inventory(spark: SparkSession, root: str, params: RunParams | None
         F.count_distinct(pad("cnpj_raiz", 8)).alias("raizes_distintas"),
         F.max("_ingerido_em").alias("ingerido_em"))
     latest = est.agg(F.max("_mes_referencia").alias("_m"))
-    return g.join(F.broadcast(latest), how="left", on=F.col("mes_referencia") == F.col("_m")).select(
+    return g.join(broadcast_small(latest), how="left", on=F.col("mes_referencia") == F.col("_m")).select(
         "mes_referencia", "data_extrato", "linhas", "raizes_distintas", "ingerido_em",
         F.col("_m").isNotNull().alias("corrente"))
 

@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regmart.functions.plan import hint_if_small
 from regmart.operators import conform, marts, profile, staging, star
 from regmart.params import RunParams
 from regmart.session import ensure_checkpoint_dir
@@ -48,9 +49,10 @@ class RegistryModel:
 
         The checkpoint lands in the shared checkpoint folder and cuts the
         lineage, so the many plans that join it stay short and a lost
-        executor does not recompute its inputs.
+        executor does not recompute its inputs.  The written table is hinted
+        for broadcast only if its row count is within the bound.
         """
-        return df.checkpoint(eager=True)
+        return hint_if_small(df.checkpoint(eager=True))
 
     # ------------------------------------------------------------ raw inputs
 

@@ -22,6 +22,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from regmart.functions.plan import broadcast_small
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Fixed column order of each registry extract.
@@ -92,7 +94,7 @@ def stamp_lineage(df: DataFrame, month: str, ingested_at: dt.datetime,
     out = df.withColumn("_mes_referencia", F.lit(month)).withColumn(
         "_data_referencia", extract_date_from_name(F.col("_arquivo_origem"), month))
     if extract_dates is not None:
-        ed = F.broadcast(extract_dates.select(F.col("_arquivo_origem"), F.col("_data_referencia").alias("_d")))
+        ed = broadcast_small(extract_dates.select(F.col("_arquivo_origem"), F.col("_data_referencia").alias("_d")))
         out = out.join(ed, "_arquivo_origem", "left").withColumn(
             "_data_referencia", F.coalesce("_d", "_data_referencia")).drop("_d")
     return out.withColumn("_ingerido_em", F.lit(ingested_at).cast("timestamp_ntz"))

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regmart.operators import conform, staging, star
 from regmart.plans.model import RegistryModel
+from regmart.functions.plan import broadcast_small
 
 
 def month_history(model: RegistryModel, est_raw: DataFrame) -> DataFrame:
@@ -35,13 +36,13 @@ def month_history(model: RegistryModel, est_raw: DataFrame) -> DataFrame:
     keys = est_raw.select("_mes_referencia").distinct()
 
     def static(name: str) -> DataFrame:
-        return model.raw(name).join(F.broadcast(keys), "_mes_referencia", "left_semi")
+        return model.raw(name).join(broadcast_small(keys), "_mes_referencia", "left_semi")
 
     enriched = conform.enrich_establishments(
         est, staging.company_staging(static("registry_companies")),
         staging.clean_tax_regime(static("registry_tax_regime")),
         model.codes("naturezas"), model.activity_codes, model.town_codes)
-    enriched = enriched.join(F.broadcast(months.withColumnRenamed("_mes_referencia", "mes_referencia")),
+    enriched = enriched.join(broadcast_small(months.withColumnRenamed("_mes_referencia", "mes_referencia")),
                              "mes_referencia")
     fact = star.establishment_fact_wide(enriched, F.col("_asof"))
     return star.monthly_summary(fact)
