@@ -168,3 +168,28 @@ def per_capita_rollup(fact: DataFrame, dim_town: DataFrame, activity: str | None
         F.when(F.col("domicilios") != 0, 1000 * F.col("ativos") / F.col("domicilios"))
         .alias("ativos_por_mil_domicilios"),
     )
+
+
+def month_comparison(summary: DataFrame, month: str) -> DataFrame:
+    """Active establishments per (town, activity) in ``month`` against the calendar previous month.
+
+    Pairs present in either month appear; a side with no rows counts 0, and
+    ``anterior_presente`` tells whether the previous month was held at all.
+    """
+    prev_month = F.date_format(F.add_months(F.to_date(F.lit(month + "-01")), -1), "yyyy-MM")
+    held = summary.filter(F.col("mes_referencia") == prev_month).limit(1).count() > 0
+    per = summary.groupBy("mes_referencia", "sk_municipio", "sk_cnae").agg(
+        F.sum("qtd_ativos").alias("ativos"))
+    cur = per.filter(F.col("mes_referencia") == F.lit(month)).select(
+        "sk_municipio", "sk_cnae", F.col("ativos").alias("ativos_mes"))
+    prev = per.filter(F.col("mes_referencia") == prev_month).select(
+        "sk_municipio", "sk_cnae", F.col("ativos").alias("ativos_mes_anterior"))
+    j = cur.join(prev, ["sk_municipio", "sk_cnae"], "full_outer")
+    return j.select(
+        F.lit(month).alias("mes_referencia"), "sk_municipio", "sk_cnae",
+        F.coalesce("ativos_mes", F.lit(0)).cast("long").alias("ativos_mes"),
+        F.coalesce("ativos_mes_anterior", F.lit(0)).cast("long").alias("ativos_mes_anterior"),
+        (F.coalesce("ativos_mes", F.lit(0)) - F.coalesce("ativos_mes_anterior", F.lit(0))).cast("long")
+        .alias("variacao"),
+        F.lit(held).alias("anterior_presente"),
+    )

@@ -220,3 +220,16 @@ def quality_totals(history: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "alerta").alias("alerta"),
         F.count_if(F.col("status") == "falhou").alias("falhou"),
         F.sum("linhas_com_falha").alias("linhas_com_falha"))
+
+
+def quality_summary(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """Run the suite once into a history table and report that run's totals.
+
+    The history is appended under the shared checkpoint folder, partitioned
+    by run, and the totals are read back from it, as a scheduled run would.
+    """
+    from regmart.session import ensure_checkpoint_dir
+
+    history = ensure_checkpoint_dir(spark).rstrip("/") + f"/quality-history-{uuid.uuid4().hex[:8]}"
+    quality_run(spark, root, params, history_dir=history)
+    return quality_totals(spark.read.parquet(history))

@@ -826,3 +826,9 @@ def metric_presets(spark: SparkSession, root: str, params: RunParams | None = No
 def attraction_cleaning(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     """Attraction indices per destination town, derived from the trips between towns."""
     return slices.attraction_indices(model(spark, root, params).raw("town_flows"))
+
+
+def month_comparison(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """Active establishments per town and activity: the snapshot month against the month before."""
+    m = model(spark, root, params)
+    return metrics.month_comparison(m.monthly_summary_all, m.month)
