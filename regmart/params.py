@@ -28,6 +28,9 @@ class RunParams:
         the rest are wholesalers.
     radius_km: how far the supplier search reaches.
     stale_days: age in days after which landed data or an extract is stale.
+    history_path: the published monthly history (one partition per month);
+        when given, metrics over all months read it instead of rebuilding
+        every month from the raw extracts.
     """
 
     month: str | None = None
@@ -39,6 +42,7 @@ class RunParams:
     supplier_activities: tuple[str, ...] = ("3096509", "8045983", "6134871")
     radius_km: float = 100.0
     stale_days: int = 65
+    history_path: str | None = None
 
     def __post_init__(self) -> None:
         if self.month is not None and not MONTH_PATTERN.match(self.month):

@@ -247,6 +247,11 @@ class RegistryModel:
 
     @cached_property
     def monthly_summary_all(self) -> DataFrame:
+        """The monthly history of every month: the published table when given,
+        else rebuilt from the raw extracts in one plan."""
+        if self.params.history_path:
+            cols = star.monthly_summary(self.fact_wide).columns
+            return self.spark.read.parquet(self.params.history_path).select(*cols)
         return star.monthly_summary(self.fact_wide_months())
 
     @cached_property

@@ -160,3 +160,13 @@ def test_monthly_summary_reconciles(spark, root):
     per_month = {r["mes_referencia"]: r["n"] for r in s.groupBy("mes_referencia").sum("qtd_estabelecimentos")
                  .withColumnRenamed("sum(qtd_estabelecimentos)", "n").collect()}
     assert per_month == {"2026-09": 9, "2026-08": 3}
+
+
+def test_metrics_read_a_published_history(spark, root):
+    from regmart.params import RunParams
+
+    history = tempfile.mkdtemp(prefix="regmart-history-") + "/h"
+    jobs.monthly_summary(spark, root).write.partitionBy("mes_referencia").parquet(history)
+    rebuilt = {tuple(r) for r in jobs.snapshot_metrics(spark, root).collect()}
+    published = {tuple(r) for r in jobs.snapshot_metrics(spark, root, RunParams(history_path=history)).collect()}
+    assert rebuilt == published
