@@ -180,9 +180,10 @@ def quality_run(spark: SparkSession, root: str, params: RunParams | None = None,
                 run_id: str | None = None, history_dir: str | None = None) -> DataFrame:
     """Run the suite for the month: one row per check with its status and failing rows.
 
-    All checks are counted in one union of one-row aggregates, so the suite
-    is a single Spark job.  With ``history_dir`` the rows are appended to a
-    history table partitioned by ``run_id``.
+    Each check runs as its own Spark job and only its count of failing rows
+    comes back (one number per check), so no plan holds the whole suite and
+    the returned table does not rerun the checks.  With ``history_dir`` the
+    rows are appended to a history table partitioned by ``run_id``.
     """
     m = _m(spark, root, params)
     rid = run_id or uuid.uuid4().hex[:12]
@@ -197,14 +198,13 @@ def quality_run(spark: SparkSession, root: str, params: RunParams | None = None,
         "mart_invariants": mart_invariants, "dimension_invariants": dimension_invariants,
         "output_privacy_scan": output_privacy_scan,
     }
-    rows = None
+    results = []
     for name, run in runners.items():
-        bad = _failing_rows(name, run(spark, root, params))
-        r = bad.agg(F.count(F.lit(1)).alias("linhas_com_falha")).select(
-            F.lit(rid).alias("run_id"), F.lit(m.month).alias("mes_referencia"),
-            F.lit(name).alias("verificacao"), F.lit(SUITE[name]).alias("severidade"),
-            "linhas_com_falha")
-        rows = r if rows is None else rows.unionByName(r)
+        failing = _failing_rows(name, run(spark, root, params)).count()
+        results.append((rid, m.month, name, SUITE[name], failing))
+    rows = spark.createDataFrame(
+        results, "run_id string, mes_referencia string, verificacao string, severidade string, "
+                 "linhas_com_falha long")
     status = (F.when(F.col("linhas_com_falha") == 0, "passou")
               .when(F.col("severidade") == "erro", "falhou").otherwise("alerta"))
     out = rows.withColumn("status", status)

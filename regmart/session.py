@@ -24,11 +24,18 @@ SESSION_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "regmart",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the job settings; for local runs and tests."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "4g") -> SparkSession:
+    """A session with the job settings; for local runs and tests.
+
+    In local mode the driver JVM also runs the tasks, so it gets more than
+    Spark's 1 GB default; on a cluster the submit command sets it instead.
+    """
     b = SparkSession.builder.master(master).appName(app)
     conf = dict(SESSION_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)
