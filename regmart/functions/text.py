@@ -100,14 +100,9 @@ def mask_personal_ids(c: ColumnOrName) -> Column:
     return F.regexp_replace(_col(c), ELEVEN_DIGIT_RUN, PERSONAL_ID_MASK)
 
 
-# Lower-case accented Latin letters, grouped by the plain letter they fold to.
-ACCENTED = "áàâãäåāăą" "çćč" "ď" "éèêëēėęě" "íìîïīįı" "ñńň" "óòôõöøōő" "ŕř" "śšş" "ť" "úùûüūůűų" "ýÿ" "žźż"
-PLAIN = "aaaaaaaaa" "ccc" "d" "eeeeeeee" "iiiiiii" "nnn" "oooooooo" "rr" "sss" "t" "uuuuuuuu" "yy" "zzz"
-
-
-def normal_form(c: ColumnOrName) -> Column:
-    """Lower case, accents removed, plain spaces trimmed: a search key."""
-    return F.btrim(F.translate(F.lower(_col(c)), ACCENTED, PLAIN), F.lit(" "))
+def search_key(c: ColumnOrName) -> Column:
+    """The text without outer spaces, under a collation that ignores case and accents of any letter."""
+    return F.collate(F.btrim(_col(c), F.lit(" ")), "UNICODE_CI_AI")
 
 
 def _digit(c: Column, pos: int) -> Column:

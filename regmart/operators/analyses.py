@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regmart.functions.text import normal_form
+from regmart.functions.text import search_key
 from regmart.functions.plan import broadcast_small
 
 UNKNOWN = -1
@@ -307,11 +307,11 @@ def flow_hierarchy_levels(destinations: DataFrame, dim_town: DataFrame) -> DataF
 
 def search_towns(dim_town: DataFrame, fact: DataFrame, query: str) -> DataFrame:
     """Accent- and case-insensitive town search with establishment counts."""
-    q = normal_form(F.lit(query))
+    q = search_key(F.lit(query))
     counts = fact.groupBy("sk_municipio").agg(F.count(F.lit(1)).alias("_n"),
                                               F.count_if("eh_ativa").alias("_a"))
     hits = dim_town.filter((F.col("sk_municipio") != UNKNOWN)
-                           & F.coalesce(normal_form(F.col("nome_municipio")).contains(q), F.lit(False)))
+                           & F.coalesce(search_key(F.col("nome_municipio")).contains(q), F.lit(False)))
     return hits.join(counts, "sk_municipio", "left").select(
         "sk_municipio", "nome_municipio", "sigla_uf",
         F.coalesce("_n", F.lit(0)).cast("long").alias("estabelecimentos"),

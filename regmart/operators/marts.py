@@ -92,7 +92,7 @@ def market_area(density: DataFrame, neighbours: DataFrame, dim_town: DataFrame,
                                           F.col("sk_municipio_vizinho").alias("n")))
     p = density.select("sk_cnae", "sk_municipio", "ativos", "inativos")
     metro_of = broadcast_small(dim_town.select("sk_municipio", F.col("nome_regiao_metropolitana").alias("metro"))
-                           .filter(F.col("metro") != NO_METRO_LABEL))
+                           .filter(~F.col("metro").isin(NO_METRO_LABEL, UNKNOWN_LABEL)))
 
     # Neighbour sums for every (activity, town) next to a town with rows.
     nb = (p.join(edges, p.sk_municipio == edges.n)
@@ -152,7 +152,7 @@ def market_area(density: DataFrame, neighbours: DataFrame, dim_town: DataFrame,
     )
     ativos = F.coalesce("ativos", F.lit(0))
     ativos_nb = F.coalesce("ativos_vizinhos", F.lit(0))
-    in_metro = F.col("nome_regiao_metropolitana") != NO_METRO_LABEL
+    in_metro = ~F.col("nome_regiao_metropolitana").isin(NO_METRO_LABEL, UNKNOWN_LABEL)
 
     def rate(num: Column, den: Column, scale: float) -> Column:
         return F.when(den != 0, F.round(num * F.lit(scale) / den, 6))

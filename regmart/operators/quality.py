@@ -335,9 +335,10 @@ def diff_tables(published: DataFrame, rebuilt: DataFrame, cols: list[str], key:
 
     def back(diff: DataFrame, side: DataFrame, label: str) -> DataFrame:
         rows = side.dropDuplicates([key, "_h"])
-        return diff.join(rows, [key, "_h"], "inner").select(F.lit(label).alias("lado"), *cols)
+        found = diff.select(F.col(key).alias("_diff_key"), F.col("_h").alias("_diff_h"))
+        same = F.col("_diff_key").eqNullSafe(F.col(key)) & (F.col("_diff_h") == F.col("_h"))
+        return found.join(rows, same).select(F.lit(label).alias("lado"), *cols)
 
-    # NULL keys cannot join; compare them on the hash alone.
     return back(only_a, a, "so_publicada").unionByName(back(only_b, b, "so_reconstruida"))
 
 

@@ -199,15 +199,24 @@ def dim_calendar(spark: SparkSession, last_day: dt.date, start: dt.date = CALEND
 
 # ---------------------------------------------------------------- fact
 
+# Columns of an enriched establishment that the fact is derived from.
+FACT_INPUTS = [
+    "cnpj_raiz", "id_municipio_ibge", "tem_cnae_bd", "cnae_principal", "tem_natureza", "natureza_juridica_codigo",
+    "porte_codigo", "situacao_codigo", "dat_inicio_atividade", "dat_situacao", "opcao_simples", "opcao_mei",
+    "capital_social", "matriz_filial_codigo", "cnaes_secundarios_lista", "nome_fantasia", "razao_social",
+]
+
+
 def establishment_fact_wide(enriched: DataFrame, as_of: Column) -> DataFrame:
     """One row per (month, establishment id) with keys, flags and working columns.
 
-    Differing rows for one id collapse to one deterministic row (the least
-    under the row's natural ordering).  Extra working columns (month, root,
+    Differing rows for one id collapse to one deterministic row (the least in
+    the columns the fact needs; no others are read or shuffled).  Extra working columns (month, root,
     activity code, dates, secondary list) feed the marts; the published fact
     selects its contract columns from this frame.
     """
-    keep = [c for c in enriched.columns if c not in ("mes_referencia", "cnpj_completo")]
+    keep = [*FACT_INPUTS, "_as_of"]
+    enriched = enriched.withColumn("_as_of", as_of)
     one = (
         enriched.groupBy("mes_referencia", "cnpj_completo")
         .agg(F.min(F.struct(*keep)).alias("r"))
@@ -226,7 +235,7 @@ def establishment_fact_wide(enriched: DataFrame, as_of: Column) -> DataFrame:
         F.when(status.isin(*STATUS_CODES), status).otherwise(F.lit(UNKNOWN)).alias("sk_situacao_cadastral"),
         date_key(F.col("dat_inicio_atividade")).alias("sk_data_inicio_atividade"),
         date_key(F.col("dat_situacao")).alias("sk_data_situacao"),
-        F.when(active, years_between(F.col("dat_inicio_atividade"), as_of)).alias("idade_anos"),
+        F.when(active, years_between(F.col("dat_inicio_atividade"), F.col("_as_of"))).alias("idade_anos"),
         "opcao_simples",
         "opcao_mei",
         "capital_social",

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from regmart.operators import quality
 from regmart.params import RunParams
 from regmart.plans.model import RegistryModel
-from regmart.session import ensure_checkpoint_dir
+from regmart.session import ensure_checkpoint_dir, work_dir
 
 
 class PublishRefused(RuntimeError):
@@ -45,8 +45,14 @@ def monthly_build(spark: SparkSession, root: str, out_dir: str,
     month = F.lit(m.month)
     written: dict[str, DataFrame] = {}
 
+    partitions: dict[str, str] = {}
+    staging_dir = work_dir(spark, f"staging-{m.month}-{uuid.uuid4().hex[:8]}")
+
     def publish(name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
-        written[name] = _write(df, f"{out_dir}/{name}", partition)
+        if partition:
+            partitions[name] = partition
+        df.write.parquet(f"{staging_dir}/{name}")
+        written[name] = spark.read.parquet(f"{staging_dir}/{name}")
         return written[name]
 
     publish("town_dimension", m.dim_town)
@@ -64,7 +70,7 @@ def monthly_build(spark: SparkSession, root: str, out_dir: str,
     flat = m.adopt("flat", publish("flat_establishments", m.flat))
     publish("establishment_aggregates", m.aggregates)
     publish("secondary_activity_bridge", m.bridge_secondary)
-    publish("monthly_summary", m.monthly_summary, "mes_referencia")
+    summary = publish("monthly_summary", m.monthly_summary, "mes_referencia")
     m.adopt("density", publish("competition_density", m.density))
     publish("market_area", m.market_area)
     publish("market_dynamics", m.dynamics)
@@ -72,8 +78,14 @@ def monthly_build(spark: SparkSession, root: str, out_dir: str,
     publish("nearby_suppliers", m.suppliers)
     publish("sector_employment", m.sector_employment)
     checks = quality.reconcile_totals(m.aggregates, flat, m.fact, m.clean_establishments, m.enriched,
-                                      m.monthly_summary, m.employment)
-    publish("reconcile_totals", checks)
+                                      summary, m.employment)
+    checks = publish("reconcile_totals", checks)
+    # Census classes need not add up to their totals; that comparison is reported, not enforced.
+    failed = [r[0] for r in checks.where("verificacao != 'cempre_classes'").select("verificacao").distinct().collect()]
+    if failed:
+        raise PublishRefused(f"month {m.month} failed {', '.join(sorted(failed))}; published tables kept")
+    for name, df in written.items():
+        _write(df, f"{out_dir}/{name}", partitions.get(name))
     rows = None
     for name, df in written.items():
         r = df.agg(F.count(F.lit(1)).alias("linhas")).select(F.lit(name).alias("tabela"), "linhas")

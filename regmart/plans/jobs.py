@@ -581,7 +581,7 @@ def activity_reach(spark: SparkSession, root: str, params: RunParams | None = No
     sec = m.bridge_secondary.join(act.select("cnpj_completo"), "cnpj_completo", "left_semi").select(
         "cnpj_completo", F.col("codigo_cnae_secundario").alias("cnae"), F.lit(False).alias("p"),
         F.lit(True).alias("s"))
-    per = prim.unionByName(sec).groupBy("cnae", "cnpj_completo").agg(
+    per = prim.unionByName(sec).where("cnae is not null").groupBy("cnae", "cnpj_completo").agg(
         F.bool_or("p").alias("p"), F.bool_or("s").alias("s"))
     return per.groupBy("cnae").agg(F.count_if("p").alias("como_principal"),
                                    F.count_if("s").alias("como_secundaria"),

@@ -61,8 +61,7 @@ class RegistryModel:
 
     @cached_property
     def catalog(self) -> list[MonthInfo]:
-        key = (self.spark.sparkContext.applicationId, self.tables.path("registry_establishments"))
-        return month_catalog(self.raw("registry_establishments"), key)
+        return month_catalog(self.raw("registry_establishments"))
 
     @cached_property
     def month(self) -> str:
@@ -92,8 +91,7 @@ class RegistryModel:
 
     @cached_property
     def code_list_month(self) -> str | None:
-        key = (self.spark.sparkContext.applicationId, self.tables.path("registry_code_lists"))
-        cat = month_catalog(self.raw("registry_code_lists"), key)
+        cat = month_catalog(self.raw("registry_code_lists"))
         return max((c.month for c in cat), default=None)
 
     # ------------------------------------------------------------ staging

@@ -24,7 +24,7 @@ SESSION_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "regmart",
-                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
                   driver_memory: str = "4g") -> SparkSession:
     """A session with the job settings; for local runs and tests.
 
@@ -33,8 +33,10 @@ def build_session(master: str = "local[*]", app: str = "regmart",
     """
     b = SparkSession.builder.master(master).appName(app)
     conf = dict(SESSION_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if master.startswith("local"):
+        conf.setdefault("spark.sql.shuffle.partitions", "8")
         conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for k, v in conf.items():
@@ -49,11 +51,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting always wins.
-    Only when it is unset (a local run or a test) is a fresh local folder
-    taken.
+    Only a local run may leave it unset and then takes a fresh local folder;
+    on a cluster other machines could not read that, so the run is refused.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         d = tempfile.mkdtemp(prefix="regmart-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
     if spark.sparkContext.getCheckpointDir() is None:

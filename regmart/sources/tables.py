@@ -49,12 +49,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-# Readers already opened in this process, per (application, path).  A reader
-# is a lazy plan; reusing it saves reading the Parquet footers again for every
-# job of a session over the same landed tables.
-_READERS: dict[tuple[str, str], DataFrame] = {}
-
-
 class Tables:
     """Lazy readers for the tables under ``root``."""
 
@@ -67,13 +61,9 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         p = self.path(name)
-        key = (self.spark.sparkContext.applicationId, p)
-        if key not in _READERS:
-            if name in OPTIONAL_TABLE_COLUMNS and not _exists(self.spark, p):
-                _READERS[key] = self.spark.createDataFrame([], optional_schema(name))
-            else:
-                _READERS[key] = self.spark.read.parquet(p)
-        return _READERS[key]
+        if name in OPTIONAL_TABLE_COLUMNS and not _exists(self.spark, p):
+            return self.spark.createDataFrame([], optional_schema(name))
+        return self.spark.read.parquet(p)
 
 
 @dataclass(frozen=True)
@@ -83,27 +73,19 @@ class MonthInfo:
     rows: int
 
 
-_CATALOGS: dict[tuple[str, str], list] = {}
-
-
-def month_catalog(est: DataFrame, cache_key: tuple[str, str] | None = None) -> list[MonthInfo]:
+def month_catalog(est: DataFrame) -> list[MonthInfo]:
     """Months held, with their latest extract date and row count.
 
     One aggregate whose result has one row per month (a few dozen at most), so
-    collecting it to resolve parameters is bounded.  With ``cache_key`` the
-    result is reused by later jobs of the same application.
+    collecting it to resolve parameters is bounded.  It is asked anew for every
+    run, so a month that landed since the last one is seen.
     """
-    if cache_key is not None and cache_key in _CATALOGS:
-        return _CATALOGS[cache_key]
     rows = (
         est.groupBy("_mes_referencia")
         .agg(F.max("_data_referencia").alias("d"), F.count(F.lit(1)).alias("n"))
         .collect()
     )
-    out = sorted((MonthInfo(r[0], r[1], r[2]) for r in rows), key=lambda m: m.month)
-    if cache_key is not None:
-        _CATALOGS[cache_key] = out
-    return out
+    return sorted((MonthInfo(r[0], r[1], r[2]) for r in rows), key=lambda m: m.month)
 
 
 def resolve_month(catalog: list[MonthInfo], month: str | None) -> str:

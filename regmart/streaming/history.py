@@ -1,17 +1,20 @@
 """Monthly history maintained from a stream of landed snapshots.
 
-Establishment extracts land as one delivery (a file or folder) per monthly
-snapshot.  A Structured Streaming file source picks deliveries up in arrival
-order, one per micro-batch, and ``foreachBatch`` rebuilds the history rows of
-the months in that batch and overwrites only their partitions.  So:
+Establishment extracts land as files, several per monthly snapshot.  A
+Structured Streaming file source notices new files; ``foreachBatch`` then
+rebuilds the history of the months they belong to from all files landed for
+those months and overwrites only their partitions.  So:
 
+- a month is right as soon as its last file has landed, however its files are
+  spread over batches;
 - a late month (landed after newer ones) simply gets its own partition;
-- a month delivered again replaces its earlier rows instead of adding to them;
+- an archive delivered again replaces its earlier rows instead of adding to
+  them: of each archive only the latest landing counts;
 - a restart resumes from the checkpoint, and re-running a batch rewrites the
-  same partition, so the final table is the same.
+  same partitions, so the final table is the same.
 
 Companies, regime rows and the reference tables are static inputs read in
-batch; their month is the month of the delivery being processed.
+batch; their month is the month being rebuilt.
 """
 
 from __future__ import annotations
@@ -25,18 +28,17 @@ from regmart.plans.model import RegistryModel
 from regmart.functions.plan import broadcast_small
 
 
-def month_history(model: RegistryModel, est_raw: DataFrame) -> DataFrame:
-    """History rows for the months present in ``est_raw`` (raw establishment rows).
+def month_history(model: RegistryModel, est_raw: DataFrame, names: list[str]) -> DataFrame:
+    """History rows for the named months, all of whose raw establishment rows are in ``est_raw``.
 
     Each month's as-of date is its own latest extract date, taken from the
     delivered rows themselves.
     """
     months = est_raw.groupBy("_mes_referencia").agg(F.max("_data_referencia").alias("_asof"))
     est = staging.clean_establishments(est_raw)
-    keys = est_raw.select("_mes_referencia").distinct()
 
     def static(name: str) -> DataFrame:
-        return model.raw(name).join(broadcast_small(keys), "_mes_referencia", "left_semi")
+        return model.raw(name).where(F.col("_mes_referencia").isin(names))
 
     enriched = conform.enrich_establishments(
         est, staging.company_staging(static("registry_companies")),
@@ -48,6 +50,13 @@ def month_history(model: RegistryModel, est_raw: DataFrame) -> DataFrame:
     return star.monthly_summary(fact)
 
 
+def latest_landing(est_raw: DataFrame) -> DataFrame:
+    """Of every archive of a month, the rows that landed last."""
+    archive = ["_mes_referencia", "_arquivo_origem"]
+    last = est_raw.groupBy(*archive).agg(F.max("_ingerido_em").alias("_ingerido_em"))
+    return est_raw.join(last, [*archive, "_ingerido_em"], "left_semi")
+
+
 def _write_months(history: DataFrame, out_dir: str) -> None:
     """Overwrite only the month partitions present in ``history``."""
     (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -56,17 +65,14 @@ def _write_months(history: DataFrame, out_dir: str) -> None:
 
 def start_history_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                          reference_root: str, schema, available_now: bool = True) -> StreamingQuery:
-    """Stream monthly deliveries from ``landing_dir`` into the history table at ``out_dir``.
-
-    ``maxFilesPerTrigger = 1`` makes each delivery its own micro-batch, in
-    arrival order, so a batch always holds one complete snapshot.
-    """
-    model = RegistryModel(spark, reference_root)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .parquet(landing_dir))
+    """Stream the files landing in ``landing_dir`` into the history table at ``out_dir``."""
+    stream = spark.readStream.schema(schema).parquet(landing_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _write_months(month_history(model, batch), out_dir)
+        months = [r[0] for r in batch.select("_mes_referencia").distinct().collect()]
+        if months:
+            landed = spark.read.schema(schema).parquet(landing_dir).where(F.col("_mes_referencia").isin(months))
+            _write_months(month_history(RegistryModel(spark, reference_root), latest_landing(landed), months), out_dir)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

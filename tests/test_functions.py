@@ -88,8 +88,11 @@ def test_personal_id_check_digits(spark):
     assert one(spark, text.personal_id_valid(F.col("v")), "52998224726") is False
 
 
-def test_normal_form_folds_case_and_accents(spark):
-    assert one(spark, text.normal_form(F.col("v")), " São JOÃO Ç ") == "sao joao c"
+def test_search_key_ignores_case_and_accents(spark):
+    # The last name has its tilde as a combining mark of its own.
+    for name in (" São JOÃO Ç ", "sao joao c", "SÃO Joa\u0303o C"):
+        assert one(spark, text.search_key(F.col("v")) == text.search_key(F.lit("são joão ç")), name) is True
+    assert one(spark, text.search_key(F.col("v")).contains(text.search_key(F.lit("E"))), "Jacarẽ") is True
 
 
 def test_date_keys(spark):

@@ -1,5 +1,6 @@
 """Known answers on the made-up registry of ``world.py``: every rule and check
-catches the violation planted for it, and the marts handle the edge rows."""
+catches the fault planted for it, the marts handle the edge rows, and monthly
+runs follow the months as they land."""
 
 from __future__ import annotations
 
@@ -8,165 +9,155 @@ import tempfile
 
 import pytest
 
-from regmart.plans import checks, jobs
-from world import write_world
+from regmart.params import RunParams
+from regmart.plans import build, checks, jobs
+from world import BAKERY, BREAD_WHOLESALE, MILL, PERSONAL_ID, deliver
+
+CASE = RunParams(case_activity=BAKERY, case_town="Pedra Lisa", case_state="SC",
+                 supplier_activities=(MILL, BREAD_WHOLESALE), radius_km=60.0)
 
 
 @pytest.fixture(scope="module")
 def root(spark):
-    return write_world(spark, tempfile.mkdtemp(prefix="regmart-world-"))
-
-
-def counts(df, key):
-    return {r[key]: (r["avaliados"], r["violacoes"]) for r in df.collect()}
+    return deliver(spark, tempfile.mkdtemp(prefix="regmart-world-"), ["2026-08", "2026-09"])
 
 
-def total(df):
-    rows = df.collect()
-    return sum(r["avaliados"] for r in rows), sum(r["violacoes"] for r in rows)
+def by(df, *keys):
+    """Rows by key; ids are cut to root and branch."""
+    short = lambda r, k: r[k][:12] if k == "cnpj_completo" else r[k]
+    return {short(r, keys[0]) if len(keys) == 1 else tuple(short(r, k) for k in keys): r for r in df.collect()}
 
 
-def test_snapshot_and_repeats(spark, root):
-    r = jobs.snapshot_as_of(spark, root).collect()[0]
+def test_latest_month_and_repeated_rows(spark, root):
+    r = jobs.snapshot_as_of(spark, root).first()
     assert (r["mes_referencia"], r["data_referencia"], r["linhas"]) == ("2026-09", dt.date(2026, 9, 12), 10)
     assert jobs.clean_establishments(spark, root).count() == 10
     assert jobs.enrich_establishments(spark, root).count() == 9
     assert jobs.establishment_fact(spark, root).count() == 9
 
 
-def test_company_preference_and_money(spark, root):
-    rows = {r["cnpj_raiz"]: r for r in jobs.company_staging(spark, root).collect()}
-    assert rows["22222222"]["razao_social"] == "BETA LTDA"
-    assert rows["33333333"]["capital_social"] is None
-    assert rows["44444444"]["porte_codigo"] is None
-    assert str(rows["55555555"]["capital_social"]) == "10.50"
+def test_companies(spark, root):
+    rows = by(jobs.company_staging(spark, root), "cnpj_raiz")
+    assert rows["70500600"]["razao_social"] == "MOINHO VELHO LTDA"
+    assert rows["70500600"]["capital_social"] is None  # thousands separator
+    assert rows["71100300"]["porte_codigo"] is None
+    assert str(rows["70700800"]["capital_social"]) == "40.50"
 
 
-def test_flat_drops_unmatched_and_masks(spark, root):
-    flat = {r["cnpj_completo"]: r for r in jobs.flat_establishments(spark, root).collect()}
-    assert not any(k.startswith("444444440001") for k in flat)
-    c = [v for k, v in flat.items() if k.startswith("333333330001")][0]
-    assert c["nome"] == "FABRICA ***.***.***-**"
-    assert c["idade_atual"] == round((dt.date(2026, 9, 12) - dt.date(2000, 2, 29)).days / 365.25, 1)
+def test_flat_table(spark, root):
+    flat = by(jobs.flat_establishments(spark, root), "cnpj_completo")
+    assert "709001000001" not in flat
+    mill = flat["705006000001"]
+    assert mill["nome"] == "MOINHO ***.***.***-**"
+    assert mill["idade_atual"] == round((dt.date(2026, 9, 12) - dt.date(1999, 12, 31)).days / 365.25, 1)
 
 
-def test_fact_unknown_members(spark, root):
-    f = {r["cnpj_completo"][:12]: r for r in jobs.establishment_fact(spark, root).collect()}
-    e = f["444444440001"]
-    assert (e["sk_municipio"], e["sk_cnae"], e["sk_data_situacao"]) == (-1, -1, -1)
-    assert f["111111110001"]["opcao_mei"] is True
-    assert f["555555550001"]["opcao_simples"] is False
+def test_fact(spark, root):
+    fact = by(jobs.establishment_fact(spark, root), "cnpj_completo")
+    lost = fact["709001000001"]
+    assert (lost["sk_municipio"], lost["sk_cnae"], lost["sk_data_situacao"]) == (-1, -1, -1)
+    assert fact["703004000001"]["opcao_mei"] is True and fact["705006000001"]["opcao_simples"] is False
 
 
 @pytest.mark.parametrize("rule,key,expected", [
-    ("rule_primary_activity_known", "situacao_codigo", {4: (1, 1)}),
-    ("rule_secondary_not_primary", "situacao_codigo", {2: (3, 0)}),
+    ("rule_primary_activity_known", "situacao_codigo", {3: (1, 1)}),
+    ("rule_secondary_not_primary", "situacao_codigo", {2: (3, 1)}),
     ("rule_secondary_no_repeat", "situacao_codigo", {2: (2, 1)}),
     ("rule_reason_matches_status", "situacao_codigo", {8: (2, 1)}),
-    ("rule_inactive_has_status_date", "situacao_codigo", {4: (1, 1), 8: (2, 0)}),
+    ("rule_inactive_has_status_date", "situacao_codigo", {3: (1, 1), 8: (2, 0)}),
     ("rule_closed_head_office_branches", "situacao_codigo", {2: (1, 1)}),
     ("rule_special_status_dated", "situacao_codigo", {2: (6, 1)}),
     ("rule_valid_check_digits", "situacao_codigo", {2: (6, 1)}),
-    ("rule_town_known", "situacao_codigo", {4: (1, 1)}),
+    ("rule_town_known", "situacao_codigo", {3: (1, 1)}),
     ("rule_branch_not_after_head_office_end", "situacao_matriz", {8: (1, 1)}),
     ("rule_capital_non_negative", "porte_codigo", {3: (1, 1)}),
 ])
 def test_rule_catches_planted_violation(spark, root, rule, key, expected):
-    got = counts(getattr(jobs, rule)(spark, root), key)
-    for k, v in expected.items():
-        assert got.get(k) == v, (rule, got)
+    found = {k: (r["avaliados"], r["violacoes"]) for k, r in by(getattr(jobs, rule)(spark, root), key).items()}
+    assert expected.items() <= found.items()
 
 
-def test_rules_without_breakdown(spark, root):
-    assert total(jobs.rule_mei_in_simples(spark, root)) == (2, 1)
-    assert total(jobs.rule_mei_opt_in_after_2009(spark, root)) == (2, 1)
-    assert total(jobs.rule_simples_opt_in_after_2007(spark, root)) == (2, 1)
-    assert total(jobs.rule_tax_regime_grain(spark, root)) == (3, 0)
-    assert total(jobs.rule_mei_micro_size(spark, root)) == (2, 1)
-    assert total(jobs.rule_mei_not_partnership(spark, root)) == (2, 1)
-    assert total(jobs.rule_simples_exclusion_after_opt_in(spark, root)) == (1, 1)
-
-
-def test_rules_report_sums_every_rule(spark, root):
-    rep = {r["regra"]: r for r in jobs.rules_report(spark, root).collect()}
-    assert len(rep) == 30
-    assert rep["rule_town_known"]["pct_violacoes"] == round(100 / 9, 2)
+@pytest.mark.parametrize("rule,expected", [
+    ("rule_mei_in_simples", (2, 1)), ("rule_mei_opt_in_after_2009", (2, 1)), ("rule_simples_opt_in_after_2007", (2, 1)),
+    ("rule_tax_regime_grain", (3, 0)), ("rule_mei_micro_size", (2, 1)), ("rule_mei_not_partnership", (2, 1)),
+    ("rule_simples_exclusion_after_opt_in", (1, 1)),
+])
+def test_rule_totals(spark, root, rule, expected):
+    rows = getattr(jobs, rule)(spark, root).collect()
+    assert (sum(r["avaliados"] for r in rows), sum(r["violacoes"] for r in rows)) == expected
 
 
-def test_company_ids_and_personal_ids(spark, root):
-    bad = jobs_rows(checks.check_company_ids(spark, root))
-    assert [(r["cnpj_completo"], r["motivo"]) for r in bad] == [("66666666000199", "digito")]
-    leaks = jobs_rows(checks.check_personal_id_leaks(spark, root))
-    assert {r["tabela"] for r in leaks} == {"registry_companies"}
-    assert all("52998224725" not in str(r) for r in leaks)
+def test_rules_report(spark, root):
+    report = by(jobs.rules_report(spark, root), "regra")
+    assert len(report) == 30 and report["rule_town_known"]["pct_violacoes"] == round(100 / 9, 2)
 
 
-def jobs_rows(df):
-    return df.collect()
+def test_ids(spark, root):
+    bad = checks.check_company_ids(spark, root).collect()
+    assert [(r["cnpj_completo"], r["motivo"]) for r in bad] == [("71100300000199", "digito")]
+    leaks = checks.check_personal_id_leaks(spark, root).collect()
+    assert {r["tabela"] for r in leaks} == {"registry_companies"} and PERSONAL_ID not in str(leaks)
 
 
 def test_density_and_survival(spark, root):
-    d = {(r["cnae_principal"], r["municipio"]): r for r in jobs.competition_density(spark, root).collect()}
-    fundao = d[("4741500", "Fundão")]
-    assert (fundao["ativos"], fundao["inativos"]) == (2, 1)
-    assert fundao["ativos_por_10k_hab"] == round(2 * 10000 / 18000, 2)
-    s = {(r["ano_coorte"], r["cnae_principal"]): r for r in jobs.cohort_survival(spark, root).collect()}
-    leap = s[(2000, "2071100")]
-    assert (leap["elegiveis_5a"], leap["sobreviventes_5a"]) == (1, 1)
-    recent = s[(2022, "4741500")]
-    assert recent["elegiveis_5a"] == 0 and recent["taxa_5a"] is None
+    density = by(jobs.competition_density(spark, root), "cnae_principal", "municipio")
+    here = density[BAKERY, "Pedra Lisa"]
+    assert (here["ativos"], here["inativos"], here["ativos_por_10k_hab"]) == (3, 0, 1.25)
+    assert density[BAKERY, "Morro Alto"]["inativos"] == 1
+    cohorts = by(jobs.cohort_survival(spark, root), "ano_coorte", "cnae_principal")
+    assert (cohorts[1999, MILL]["elegiveis_5a"], cohorts[1999, MILL]["sobreviventes_5a"]) == (1, 1)
+    assert cohorts[2023, BAKERY]["elegiveis_5a"] == 0 and cohorts[2023, BAKERY]["taxa_5a"] is None
 
 
-def test_market_area_adds_gaps(spark, root):
-    rows = {(r["cnae_principal"], r["municipio"]): r for r in jobs.market_area(spark, root).collect()}
-    gap = rows[("4741500", "Aracruz")]
-    assert gap["tem_estabelecimento_local"] is False and gap["ativos_vizinhos"] == 2
-    assert rows[("4741500", "Vitória")]["ativos_regiao_metropolitana"] == 2
+def test_market_area(spark, root):
+    rows = by(jobs.market_area(spark, root), "cnae_principal", "municipio")
+    gap = rows[MILL, "Pedra Lisa"]
+    assert gap["tem_estabelecimento_local"] is False and gap["ativos_vizinhos"] == 1
+    assert rows[BAKERY, "Vale Claro"]["ativos_regiao_metropolitana"] == 4
+    assert all(r["ativos_regiao_metropolitana"] is None for r in rows.values() if r["sk_municipio"] == -1)
 
 
-def test_suppliers_within_radius(spark, root):
-    rows = {r["cnpj_completo"][:12]: r for r in jobs.nearby_suppliers(spark, root,
-                                                                       _case(root)).collect()}
-    assert rows["333333330001"]["via"] == "principal"
-    assert "555555550002" not in rows
+def test_case(spark, root):
+    suppliers = by(jobs.nearby_suppliers(spark, root, CASE), "cnpj_completo")
+    assert suppliers["705006000001"]["via"] == "principal" and "707008000001" not in suppliers
+    rivals = by(jobs.case_competitors(spark, root, CASE), "situacao", "porte")
+    assert rivals["ATIVA", "MICRO"]["qtd_empresas"] == 2 and rivals["ATIVA", "DEMAIS"]["qtd_empresas"] == 1
 
 
-def _case(root):
-    from regmart.params import RunParams
-
-    return RunParams(case_activity="4741500", case_town="Fundão", case_state="ES",
-                     supplier_activities=("2071100", "4679601"), radius_km=100.0)
-
-
-def test_case_competitors(spark, root):
-    rows = {(r["situacao"], r["porte"]): r for r in jobs.case_competitors(spark, root, _case(root)).collect()}
-    assert rows[("ATIVA", "MICRO")]["qtd_empresas"] == 1
-    assert rows[("INATIVA", "PEQUENA")]["qtd_empresas"] == 1
-
-
-def test_quality_checks_find_planted_faults(spark, root):
+def test_quality_checks(spark, root):
     assert checks.flat_table_parity(spark, root).count() == 0
-    refs = {(r["tabela"], r["chave"]) for r in checks.check_references(spark, root).collect()}
-    assert ("empresas_naturezas", "0000") in refs
-    cov = {(r["tipo"], r["codigo"]) for r in checks.check_coverage(spark, root).collect()}
-    assert ("municipio", "9999") in cov and ("cnae", "3511500") in cov
+    assert ("empresas_naturezas", "9998") in by(checks.check_references(spark, root), "tabela", "chave")
+    assert {("municipio", "7777"), ("cnae", "9999901")} <= by(checks.check_coverage(spark, root), "tipo", "codigo").keys()
     assert checks.reconcile_totals(spark, root).count() == 0
-    inv = {r["verificacao"] for r in checks.dimension_invariants(spark, root).collect()}
-    assert "vizinhanca_assimetrica" not in inv
+    assert "vizinhanca_assimetrica" not in by(checks.dimension_invariants(spark, root), "verificacao")
 
 
-def test_monthly_summary_reconciles(spark, root):
-    s = jobs.monthly_summary(spark, root)
-    per_month = {r["mes_referencia"]: r["n"] for r in s.groupBy("mes_referencia").sum("qtd_estabelecimentos")
-                 .withColumnRenamed("sum(qtd_estabelecimentos)", "n").collect()}
-    assert per_month == {"2026-09": 9, "2026-08": 3}
+def history(df):
+    return {r[0]: r[1] for r in df.groupBy("mes_referencia").sum("qtd_estabelecimentos").collect()}
 
 
 def test_metrics_read_a_published_history(spark, root):
-    from regmart.params import RunParams
-
-    history = tempfile.mkdtemp(prefix="regmart-history-") + "/h"
-    jobs.monthly_summary(spark, root).write.partitionBy("mes_referencia").parquet(history)
-    rebuilt = {tuple(r) for r in jobs.snapshot_metrics(spark, root).collect()}
-    published = {tuple(r) for r in jobs.snapshot_metrics(spark, root, RunParams(history_path=history)).collect()}
-    assert rebuilt == published
+    summary = jobs.monthly_summary(spark, root)
+    assert history(summary) == {"2026-08": 4, "2026-09": 9}
+    folder = tempfile.mkdtemp(prefix="regmart-history-") + "/h"
+    summary.write.partitionBy("mes_referencia").parquet(folder)
+    rows = lambda params: {tuple(r) for r in jobs.snapshot_metrics(spark, root, params).collect()}
+    assert rows(None) == rows(RunParams(history_path=folder))
+
+
+def test_monthly_builds_share_a_folder(spark, monkeypatch):
+    root, out = tempfile.mkdtemp(prefix="regmart-months-"), tempfile.mkdtemp(prefix="regmart-marts-")
+    density = lambda: spark.read.parquet(f"{out}/competition_density").selectExpr("sum(ativos + inativos)").first()[0]
+    for months, total in ((["2026-08"], 4), (["2026-08", "2026-09"], 9)):
+        deliver(spark, root, months)
+        assert jobs.snapshot_as_of(spark, root).first()["mes_referencia"] == months[-1]
+        build.monthly_build(spark, root, out)
+        assert density() == total
+    assert history(spark.read.parquet(f"{out}/monthly_summary")) == {"2026-08": 4, "2026-09": 9}
+
+    deliver(spark, root, ["2026-09", "2026-10"])
+    wrong = spark.createDataFrame([("fato_vs_staging", "linhas", 5.0, 4.0)], "verificacao string, chave string, a double, b double")
+    monkeypatch.setattr(build.quality, "reconcile_totals", lambda *tables: wrong)
+    with pytest.raises(build.PublishRefused):
+        build.monthly_build(spark, root, out)
+    assert density() == 9
