@@ -140,7 +140,7 @@ def _measure(root: Element) -> None:
         if node.tag not in INLINE and text.strip():
             points = 1 + text.count(",") + min(len(text) / 100, 3)
             ancestor, level = node.parent, 1
-            while ancestor is not None:
+            while ancestor is not None and level < 1 << 30:  # beyond that, nothing of the points is left
                 ancestor.points += points / level
                 ancestor, level = ancestor.parent, level + 1 if level < 3 else level * 2
 
