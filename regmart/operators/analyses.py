@@ -286,25 +286,6 @@ def urban_hierarchy_penetration(levels: DataFrame, fact: DataFrame, dim_town: Da
         F.col("populacao") > 0, F.round(F.col("ativos") * 10000 / F.col("populacao"), 2)))
 
 
-def flow_hierarchy_levels(destinations: DataFrame, dim_town: DataFrame) -> DataFrame:
-    """Urban level of each town from the shopping flows it attracts.
-
-    A town's level is set by how many origins rank it first for any theme:
-    ``polo regional`` (10 or more), ``polo sub-regional`` (3 to 9),
-    ``centro local`` (1 or 2) and ``sem polarizacao`` (none).  This stands in
-    for the published urban-hierarchy table, which is not among the inputs.
-    """
-    firsts = destinations.filter(F.col("posto") == 1).groupBy(
-        F.col("id_municipio_destino").alias("id_municipio_ibge")).agg(
-        F.countDistinct("id_municipio_origem").alias("_origens"))
-    towns = dim_town.filter(F.col("sk_municipio") != UNKNOWN).select("sk_municipio", "id_municipio_ibge")
-    n = F.coalesce(F.col("_origens"), F.lit(0))
-    return towns.join(firsts, "id_municipio_ibge", "left").select(
-        "sk_municipio",
-        F.when(n >= 10, "polo regional").when(n >= 3, "polo sub-regional")
-        .when(n >= 1, "centro local").otherwise("sem polarizacao").alias("nivel"))
-
-
 def search_towns(dim_town: DataFrame, fact: DataFrame, query: str) -> DataFrame:
     """Accent- and case-insensitive town search with establishment counts."""
     q = search_key(F.lit(query))
@@ -317,3 +298,13 @@ def search_towns(dim_town: DataFrame, fact: DataFrame, query: str) -> DataFrame:
         F.coalesce("_n", F.lit(0)).cast("long").alias("estabelecimentos"),
         F.coalesce("_a", F.lit(0)).cast("long").alias("ativos"))
 
+
+
+def search_activities(dim_activity: DataFrame, fact: DataFrame, query: str) -> DataFrame:
+    """Activities whose description contains the query, whatever its case and accents, with how many use each."""
+    counts = fact.groupBy("sk_cnae").agg(F.count(F.lit(1)).alias("_n"), F.count_if("eh_ativa").alias("_a"))
+    hits = dim_activity.where(search_key(F.col("descricao_subclasse")).contains(search_key(F.lit(query))))
+    used = F.coalesce("_n", F.lit(0))
+    return hits.join(counts, "sk_cnae", "left").select(
+        "codigo_subclasse", "descricao_subclasse", "codigo_classe", "codigo_grupo", "codigo_secao",
+        used.alias("estabelecimentos"), F.coalesce("_a", F.lit(0)).alias("ativos"), (used == 0).alias("sem_uso"))

@@ -143,37 +143,3 @@ def metric_presets(summary: DataFrame, dim_town: DataFrame, dim_activity: DataFr
         ("sobrevivencia_coorte_porte", surv),
         ("polo_contra_concorrencia", hub),
     ])
-
-
-def attraction_indices(flows: DataFrame) -> DataFrame:
-    """Per destination town: overall attraction and one index per shopping theme.
-
-    The overall index sums the link attraction of every origin; a theme index
-    sums the shares of trips (as fractions) the town draws for that theme.
-    The pseudo-town ``0`` (all unlisted destinations) is dropped.
-    """
-    base = flows.dropDuplicates().filter(F.col("mun_destino") != "0")
-    themes = [F.sum(F.coalesce(F.col(f"q{i}").try_cast("double"), F.lit(0.0)) / 100).alias(f"ia_q{i}")
-              for i in range(1, 11)]
-    return base.groupBy(F.col("mun_destino").alias("id_municipio")).agg(
-        F.countDistinct("mun_origem").alias("origens"),
-        F.sum(F.col("ia").try_cast("double")).alias("ia"), *themes)
-
-
-# Level code of the urban hierarchy: a digit 1-5 and an optional letter A-C.
-HIERARCHY_LEVEL = r"\b([1-5][A-C]?)\b"
-
-
-def clean_urban_hierarchy(raw: DataFrame) -> DataFrame:
-    """Urban hierarchy per town: level code, label before the dash, agglomeration
-    flag and influence regions."""
-    text = F.col("hierarquia")
-    label = F.btrim(F.split(text, " - ").getItem(0), F.lit(" "))
-    regions = [c for c in raw.columns if c.startswith("regiao_de_influencia")]
-    return raw.select(
-        F.btrim(F.col("codmun"), F.lit(" ")).alias("id_municipio"),
-        F.nullif(F.regexp_extract(text, HIERARCHY_LEVEL, 1), F.lit("")).alias("nivel"),
-        F.nullif(label, F.lit("")).alias("rotulo"),
-        F.col("arranjo_populacional").isNotNull().alias("em_arranjo"),
-        F.filter(F.array(*[F.col(c) for c in regions]), lambda x: x.isNotNull()).alias("regioes_influencia"),
-    )

@@ -316,26 +316,6 @@ def shopping_destinations(flows: DataFrame) -> DataFrame:
     )
 
 
-def metro_region_pick(regions: DataFrame) -> DataFrame:
-    """One metropolitan region per town: type ``RM`` first, then the smallest name.
-
-    ``regions`` lists (id_municipio, nome_regiao_metropolitana, tipo) rows, a
-    town possibly in several regions or urban agglomerations.
-    """
-    pref = F.struct(
-        (F.coalesce(clean("tipo"), F.lit("")) != "RM").alias("not_rm"),
-        clean("nome_regiao_metropolitana").isNull().alias("no_name"),
-        clean("nome_regiao_metropolitana").alias("nome"),
-        clean("tipo").alias("tipo"),
-    )
-    return (
-        regions.groupBy(clean("id_municipio").alias("id_municipio"))
-        .agg(F.min(pref).alias("p"))
-        .select("id_municipio", F.col("p.nome").alias("nome_regiao_metropolitana"),
-                F.col("p.tipo").alias("tipo"))
-    )
-
-
 # Shopping and service themes of the trips table, in column order q1..q10.
 FLOW_THEMES = ["vestuario_calcados", "moveis_eletro", "saude", "educacao", "cultura", "esporte",
                "aeroporto", "jornais", "transporte", "outros_servicos"]

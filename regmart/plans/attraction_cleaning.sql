@@ -1,3 +1,14 @@
-WITH b AS (SELECT DISTINCT * FROM town_flows WHERE mun_destino <> '0')
-SELECT mun_destino AS id_municipio, count(DISTINCT mun_origem) AS origens, sum(TRY_CAST(ia AS DOUBLE)) AS ia, sum(coalesce(TRY_CAST(q1 AS DOUBLE), 0.0) / 100) AS ia_q1, sum(coalesce(TRY_CAST(q2 AS DOUBLE), 0.0) / 100) AS ia_q2, sum(coalesce(TRY_CAST(q3 AS DOUBLE), 0.0) / 100) AS ia_q3, sum(coalesce(TRY_CAST(q4 AS DOUBLE), 0.0) / 100) AS ia_q4, sum(coalesce(TRY_CAST(q5 AS DOUBLE), 0.0) / 100) AS ia_q5, sum(coalesce(TRY_CAST(q6 AS DOUBLE), 0.0) / 100) AS ia_q6, sum(coalesce(TRY_CAST(q7 AS DOUBLE), 0.0) / 100) AS ia_q7, sum(coalesce(TRY_CAST(q8 AS DOUBLE), 0.0) / 100) AS ia_q8, sum(coalesce(TRY_CAST(q9 AS DOUBLE), 0.0) / 100) AS ia_q9, sum(coalesce(TRY_CAST(q10 AS DOUBLE), 0.0) / 100) AS ia_q10
-FROM b GROUP BY mun_destino
+SELECT DISTINCT ON (trim(codmun, ' ')) trim(codmun, ' ') AS id_municipio,
+       TRY_CAST(trim(ia, ' ') AS DOUBLE) AS indice_atracao,
+       TRY_CAST(trim(ia_q1, ' ') AS DOUBLE) AS indice_atracao_q1,
+       TRY_CAST(trim(ia_q2, ' ') AS DOUBLE) AS indice_atracao_q2,
+       TRY_CAST(trim(ia_q3, ' ') AS DOUBLE) AS indice_atracao_q3,
+       TRY_CAST(trim(ia_q4, ' ') AS DOUBLE) AS indice_atracao_q4,
+       TRY_CAST(trim(ia_q5, ' ') AS DOUBLE) AS indice_atracao_q5,
+       TRY_CAST(trim(ia_q6, ' ') AS DOUBLE) AS indice_atracao_q6,
+       TRY_CAST(trim(ia_q7, ' ') AS DOUBLE) AS indice_atracao_q7,
+       TRY_CAST(trim(ia_q8, ' ') AS DOUBLE) AS indice_atracao_q8,
+       TRY_CAST(trim(ia_q9, ' ') AS DOUBLE) AS indice_atracao_q9,
+       TRY_CAST(trim(ia_q10, ' ') AS DOUBLE) AS indice_atracao_q10
+FROM town_attraction
+WHERE trim(codmun, ' ') <> '0'

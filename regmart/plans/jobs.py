@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmart.operators import analyses, conform, metrics, profile, quality, rules, slices
+from regmart.operators import analyses, conform, metrics, profile, quality, rules, slices, urban_network
 from regmart.params import RunParams
 from regmart.plans.model import RegistryModel
 from regmart.functions.plan import broadcast_small
@@ -89,14 +89,19 @@ def shopping_destinations(spark: SparkSession, root: str, params: RunParams | No
 
 
 def metro_region_pick(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
-    """One metropolitan region per town from the town lookup's region column."""
-    from regmart.operators.staging import metro_region_pick as pick
+    """One metropolitan region per town."""
+    return urban_network.metro_region_pick(model(spark, root, params).raw("metro_regions"))
 
-    towns = model(spark, root, params).raw("town_lookup")
-    regions = towns.select("id_municipio", "nome_regiao_metropolitana",
-                           F.when(F.col("id_regiao_metropolitana").startswith("RM"), F.lit("RM"))
-                           .otherwise(F.lit("AU")).alias("tipo"))
-    return pick(regions.filter(F.col("nome_regiao_metropolitana").isNotNull()))
+
+def urban_hierarchy_cleaning(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """Hierarchy level, arrangement and centre of influence per town."""
+    return urban_network.clean_urban_hierarchy(model(spark, root, params).raw("urban_hierarchy"))
+
+
+def town_urban_network(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """Every town's place in the urban network."""
+    m = model(spark, root, params)
+    return urban_network.town_urban_network(*map(m.raw, ("town_lookup", "urban_hierarchy", "town_attraction", "metro_regions")))
 
 
 # ---------------------------------------------------------------- conform and star
@@ -241,12 +246,20 @@ def economic_profile(spark: SparkSession, root: str, params: RunParams | None =
 
 def urban_hierarchy_penetration(spark: SparkSession, root: str, params: RunParams | None = None
                                 ) -> DataFrame:
-    """Per urban level (from the shopping flows each town attracts): reach of the case activity."""
+    """Per level of the urban hierarchy: reach of the case activity."""
     m = model(spark, root, params)
-    levels = analyses.flow_hierarchy_levels(m.shopping_destinations, m.dim_town)
+    levels = urban_network.clean_urban_hierarchy(m.raw("urban_hierarchy")).select(
+        F.col("id_municipio").cast("int").alias("sk_municipio"), F.col("codigo_hierarquia").alias("nivel"))
     return analyses.urban_hierarchy_penetration(levels, m.fact, m.dim_town, m.params.case_activity)
 
 
+def activity_search(spark: SparkSession, root: str, params: RunParams | None = None,
+                    query: str = "comercio") -> DataFrame:
+    """Activities by a word of their description, with how many establishments use each."""
+    m = model(spark, root, params)
+    return analyses.search_activities(m.dim_activity, m.fact, query)
+
+
 def search_dimension(spark: SparkSession, root: str, params: RunParams | None = None,
                      query: str | None = None) -> DataFrame:
     m = model(spark, root, params)
@@ -824,8 +837,8 @@ def metric_presets(spark: SparkSession, root: str, params: RunParams | None = No
 
 
 def attraction_cleaning(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
-    """Attraction indices per destination town, derived from the trips between towns."""
-    return slices.attraction_indices(model(spark, root, params).raw("town_flows"))
+    """Attraction indices per town, overall and by theme."""
+    return urban_network.clean_attraction(model(spark, root, params).raw("town_attraction"))
 
 
 def month_comparison(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:

@@ -21,7 +21,8 @@ from regmart.params import MONTH_PATTERN
 REGISTRY_TABLES = ("registry_establishments", "registry_companies", "registry_tax_regime",
                    "registry_code_lists")
 REFERENCE_TABLES = ("town_lookup", "activity_hierarchy", "town_population", "town_gdp",
-                    "town_census", "town_neighbours", "stat_cube", "town_flows")
+                    "town_census", "town_neighbours", "stat_cube", "town_flows", "urban_hierarchy",
+                    "town_attraction", "metro_regions")
 
 # Declared text columns of the statistics tables that may be absent.
 OPTIONAL_TABLE_COLUMNS = {

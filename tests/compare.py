@@ -10,9 +10,9 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("registry_establishments", "registry_companies", "registry_tax_regime",
-          "registry_code_lists", "town_lookup", "activity_hierarchy", "town_population", "town_gdp",
-          "town_census", "town_neighbours", "stat_cube", "town_flows")
+from regmart.sources.tables import REFERENCE_TABLES, REGISTRY_TABLES
+
+TABLES = REGISTRY_TABLES + REFERENCE_TABLES
 
 
 def data_dir(sf: str) -> str:

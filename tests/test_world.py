@@ -132,6 +132,13 @@ def test_quality_checks(spark, root):
     assert "vizinhanca_assimetrica" not in by(checks.dimension_invariants(spark, root), "verificacao")
 
 
+def test_activity_search(spark, root):
+    rows = by(jobs.activity_search(spark, root, query=" PÃES"), "codigo_subclasse")
+    assert rows.keys() == {BREAD_WHOLESALE}
+    assert (rows[BREAD_WHOLESALE]["estabelecimentos"], rows[BREAD_WHOLESALE]["ativos"]) == (1, 0)
+    assert jobs.activity_search(spark, root, query="%").count() == 0
+
+
 def history(df):
     return {r[0]: r[1] for r in df.groupBy("mes_referencia").sum("qtd_estabelecimentos").collect()}
 
