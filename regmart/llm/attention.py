@@ -1,53 +1,38 @@
 """A small causal self-attention model in numpy.
 
-One attention head looks back over a window of subword ids and predicts the
-class of the next id; within a class, an id has its share of the class's
-occurrences in the corpus.  Frequent ids have a class of their own.  So every
-id of the vocabulary has a probability, and they add up to one.
+One attention head looks back over a window of words, each read by its last
+subword id, and predicts the class of the next word; within a class, a word
+has its share of the corpus.  So every word has a probability, and they add up
+to one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from regmart.llm.word_shares import CLASSES, INPUTS, Lexicon
+
 WIDTH = 16      # of an id's vector
-CLASSES = 96
-SINGLE = 72     # classes that hold one frequent id
-INPUTS = 1024   # ids with a vector of their own; the others share one
-WINDOW = 32     # positions attended to at once
-FRESH = 24      # positions scored per window; those before them are context
-BATCH = 64 # windows computed at once
+WINDOW = 16     # positions attended to at once
+FRESH = 12      # positions scored per window; those before them are context
+BATCH = 128     # windows computed at once
 
 Weights = dict[str, np.ndarray]
 CAUSAL = np.tri(WINDOW, dtype=np.float32)  # a position sees itself and those before it
 
 
-class Vocabulary:
-    """Classes and input rows of all ids, from how often each occurs."""
-
-    def __init__(self, counts: np.ndarray):
-        counts = counts + 0.1  # ids that never occurred keep a small probability
-        order = np.argsort(-counts, kind="stable")
-        self.row = np.full(len(counts), INPUTS, np.int64)
-        self.row[order[:INPUTS]] = np.arange(min(INPUTS, len(order)))
-        self.group = np.empty(len(counts), np.int64)
-        self.group[order[:SINGLE]] = np.arange(min(SINGLE, len(order)))
-        rest = order[SINGLE:]
-        mass = np.cumsum(counts[rest])  # the others are cut into classes of like frequency and equal total
-        self.group[rest] = SINGLE + np.minimum((CLASSES - SINGLE) * mass / mass[-1:], CLASSES - SINGLE - 1).astype(int)
-        self.within = np.log(counts / np.bincount(self.group, counts, CLASSES)[self.group])
-
-
-def initial_weights() -> Weights:
+def initial_weights(class_share: np.ndarray | None = None) -> Weights:
+    """Weights that start from the classes' shares of the corpus."""
     rng = np.random.default_rng(7)
     shapes = {"ids": (INPUTS + 1, WIDTH), "places": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
               "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "mix": (WIDTH, WIDTH),
               "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
-    return {name: rng.normal(0, 0.3 if name in ("ids", "query", "key", "value") else 0.05, shape).astype(np.float32)
-            for name, shape in shapes.items()}
+    weights = {name: rng.normal(0, 0.3 if name in ("ids", "query", "key", "value") else 0.05, shape).astype(np.float32)
+               for name, shape in shapes.items()}
+    if class_share is not None:
+        weights["bias"] = np.log(class_share).astype(np.float32)
+    return weights
 
 
 def flat(weights: Weights) -> np.ndarray:
@@ -95,58 +80,51 @@ def _class_shares(w: Weights, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return scores, _sums(scores)[:, 0]
 
 
-def windows(ids: np.ndarray, end: int, fresh: int = FRESH) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows of a text's ids and, for their last ``fresh`` places, the ids that follow (-1: none)."""
-    count = -(-len(ids) // fresh)
-    padded = np.full(count * fresh + WINDOW - fresh + 1, end, np.int64)
-    padded[WINDOW - fresh + 1:][:len(ids)] = ids
+def windows(places: np.ndarray, fresh: int = FRESH) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping windows of a text's words and, for their last ``fresh`` positions, the words that follow (-1: none).
+
+    The end mark, a text's last word, also fills the positions before its first.
+    """
+    count = -(-len(places) // fresh)
+    padded = np.full(count * fresh + WINDOW - fresh + 1, places[-1], np.int64)
+    padded[WINDOW - fresh + 1:][:len(places)] = places
     follow = np.full(count * fresh, -1, np.int64)
-    follow[:len(ids)] = ids
+    follow[:len(places)] = places
     return sliding_window_view(padded[:-1], WINDOW)[::fresh], follow.reshape(count, fresh)
 
 
-def log_probabilities(w: Weights, vocabulary: Vocabulary, texts: list[np.ndarray], end: int) -> np.ndarray:
-    """Natural log probability of each text's ids; every id is scored once, in batches over all texts."""
+def log_probabilities(w: Weights, lexicon: Lexicon, texts: list[np.ndarray]) -> np.ndarray:
+    """Natural log probability of each text's words; every word is scored once, in batches over all texts."""
     if not texts:
         return np.zeros(0)
-    cut = [windows(ids, end) for ids in texts]
+    cut = [windows(places) for places in texts]
     inputs, follow = np.concatenate([c[0] for c in cut]), np.concatenate([c[1] for c in cut])
     sums = np.zeros(len(inputs))
     for i in range(0, len(inputs), BATCH):
-        hidden = _forward(w, vocabulary.row[inputs[i:i + BATCH]])[-1][:, WINDOW - FRESH:].reshape(-1, WIDTH)
+        hidden = _forward(w, lexicon.rows[inputs[i:i + BATCH]])[-1][:, WINDOW - FRESH:].reshape(-1, WIDTH)
         wanted = follow[i:i + BATCH].ravel()
         shares, total = _class_shares(w, hidden)
-        found = np.log(shares[np.arange(len(wanted)), vocabulary.group[wanted]] / total) + vocabulary.within[wanted]
+        found = np.log(shares[np.arange(len(wanted)), lexicon.groups[wanted]] / total) + lexicon.within[wanted]
         sums[i:i + BATCH] = np.where(wanted >= 0, found, 0).reshape(-1, FRESH).sum(1)
     return np.bincount(np.repeat(np.arange(len(texts)), [len(c[0]) for c in cut]), sums, len(texts))
 
 
 class Trainer:
-    """Adam steps on windows of texts; ids are collected until a batch is full."""
+    """Adam steps on the windows of texts."""
 
-    def __init__(self, weights: Weights, vocabulary: Vocabulary, end: int, rate: float):
-        self.w, self.vocabulary, self.end, self.rate = weights, vocabulary, end, rate
+    def __init__(self, weights: Weights, rate: float):
+        self.w, self.rate = weights, rate
         self.first = {n: np.zeros_like(v) for n, v in weights.items()}
         self.second = {n: np.zeros_like(v) for n, v in weights.items()}
-        self.steps, self.ids = 0, 0
-
-    def learn(self, texts: Iterator[np.ndarray]) -> None:
-        inputs, follow, waiting = [], [], 0
-        for ids in texts:
-            rows, wanted = windows(ids, self.end, WINDOW)
-            inputs.append(self.vocabulary.row[rows])
-            follow.append(wanted)
-            waiting += len(rows)
-            self.ids += len(ids)
-            if waiting >= 4 * BATCH:
-                self._steps(np.concatenate(inputs), np.concatenate(follow))
-                inputs, follow, waiting = [], [], 0
-        if waiting:
-            self._steps(np.concatenate(inputs), np.concatenate(follow))
-
-    def _steps(self, inputs: np.ndarray, follow: np.ndarray) -> None:
+        self.steps, self.words = 0, 0
+
+    def learn(self, lexicon: Lexicon, texts: list[np.ndarray]) -> None:
+        cut = [windows(places, WINDOW) for places in texts]
+        inputs, follow = np.concatenate([c[0] for c in cut]), np.concatenate([c[1] for c in cut])
+        self.words += sum(map(len, texts))
         for i in range(0, len(inputs), 2 * BATCH):
-            self._step(inputs[i:i + 2 * BATCH], follow[i:i + 2 * BATCH].ravel())
+            wanted = follow[i:i + 2 * BATCH].ravel()
+            self._step(lexicon.rows[inputs[i:i + 2 * BATCH]], np.where(wanted >= 0, lexicon.groups[wanted], -1))
 
     def _step(self, rows: np.ndarray, wanted: np.ndarray) -> None:
         w = self.w
@@ -155,7 +133,7 @@ class Trainer:
         error, total = _class_shares(w, flat_hidden)
         weight = (real / max(1, real.sum())).astype(np.float32)
         error *= (weight / total)[:, None]
-        error[np.arange(len(wanted)), self.vocabulary.group[wanted]] -= weight
+        error[np.arange(len(wanted)), wanted] -= weight
         d_hidden = (error @ w["out"].T).reshape(hidden.shape)
         d_seen = _times(d_hidden, w["mix"].T)
         d_attention = d_seen @ v.transpose(0, 2, 1)

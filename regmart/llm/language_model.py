@@ -1,11 +1,16 @@
 """Language-model scores of whole texts, beside those of a word-count model.
 
-The model is a small causal self-attention network over subword ids, trained
-in numpy.  Its corpus statistics (how often each word, and so each id, occurs)
-come from all training documents; its weights pass over all of them in rounds.
-In each round every task trains a copy of the weights on its documents, and
-the copies are averaged by how many ids they saw, parameter by parameter, in
-Spark.  Texts are scored in overlapping windows, each id once.
+The model is a small causal self-attention network over the subword ids of
+words, trained in numpy.  Its corpus statistics (how often each word occurs,
+which subword ids follow each other) come from all training documents; its
+weights pass over all of them in rounds.  In each round every task trains a
+copy of the weights on its documents, and the copies are averaged by how many
+words they saw, parameter by parameter, in Spark.  Texts are scored in
+overlapping windows, each word once.
+
+The word-count model gives every unknown word the chance of a word seen once,
+so its chances add up to more than one where many words are new; those of the
+attention model add up to one.
 
 Word counts can outgrow memory, so only frequent words, a bounded number, go
 to every worker; the others are looked up by a join.
@@ -21,54 +26,42 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from math import log10
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from regmart.llm.attention import (Trainer, Vocabulary, Weights, flat, initial_weights, log_probabilities, shaped)
+from regmart.llm.attention import Trainer, Weights, flat, initial_weights, log_probabilities, shaped
 from regmart.llm.common import id_bucket, materialize, read_table, words
-from regmart.llm.token_counts import byte_letters, pre_tokens
+from regmart.llm.word_shares import END, Lexicon, Subwords, WordShares, neighbours
 
 TOKENIZER = "byte_bpe_50k.json"
 HELD_OUT = (7, 2)               # buckets of ids, and the one not learned from
 FREQUENT_WORDS = 100_000        # words whose counts go to every worker
-CACHED = 500_000                # words whose ids a worker remembers before it starts afresh
+FREQUENT_PAIRS = 500_000        # pairs of neighbouring subword ids whose counts go to every worker
 ROUNDS = ((1, 0.01), (15, 0.004))  # sixteenths of the training documents per round, and learning rate
 TEXTS_AT_ONCE = 256
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-class SubwordIds(dict):
-    """Subword ids of words (lower-case bytes), each encoded once with a space before it."""
-
-    def __init__(self, tokenizer_json: str):
-        super().__init__()
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model, self.size = tokenizer.model, tokenizer.get_vocab_size()
-        self.end = self.size - 1  # the vocabulary's own end-of-text mark
-        self.letters = dict(enumerate(byte_letters()))
+@lru_cache(1)
+def _subwords(tokenizer_json: str) -> Subwords:
+    return Subwords(tokenizer_json)
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
-        if len(self) >= CACHED:
-            self.clear()
-        self[word] = ids = tuple(
-            token.id for piece in pre_tokens(f" {word.decode()}")
-            for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters)))
-        return ids
 
-    def of(self, text_words: list[bytes]) -> np.ndarray:
-        return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, text_words)), (self.end,)), np.int64)
+@lru_cache(1)
+def _worker_lexicon(shares: WordShares, tokenizer_json: str, scoring: bool) -> Lexicon:
+    """One memory of words per worker process, kept from task to task."""
+    return Lexicon(shares, _subwords(tokenizer_json), scoring)
 
 
-@lru_cache(1)
-def _worker_ids(tokenizer_json: str) -> SubwordIds:
-    """One cache per worker process, kept from task to task."""
-    return SubwordIds(tokenizer_json)
+def _word_lists(texts: pd.Series) -> Iterator[list[list[bytes]]]:
+    """The lower-case words of some texts at a time."""
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        yield [t.encode().lower().split() for t in texts.iloc[start:start + TEXTS_AT_ONCE]]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -77,40 +70,38 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
-def id_counts(counts: DataFrame, ends: int, tokenizer_json: str) -> np.ndarray:
-    """How often each subword id occurs, from the word counts."""
+def id_pairs(counts: DataFrame, tokenizer_json: str) -> np.ndarray:
+    """The most frequent pairs of neighbouring subword ids in distinct words, as rows (before, after, n)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = _worker_ids(tokenizer_json)
-        total = np.zeros(ids.size, np.int64)
+        subwords = _subwords(tokenizer_json)
         for batch in batches:
-            own = [ids[w.encode()] for w in batch["word"]]
-            np.add.at(total, np.fromiter(chain.from_iterable(own), np.int64), batch["n"].repeat([len(i) for i in own]))
-        yield pd.DataFrame({"id": total.nonzero()[0], "n": total[total > 0]})
+            before, after = neighbours(*subwords.cut([w.encode() for w in batch["word"]]), subwords.size)
+            pairs, n = np.unique(before * (subwords.size + 1) + after, return_counts=True)
+            yield pd.DataFrame({"before": pairs // (subwords.size + 1), "after": pairs % (subwords.size + 1), "n": n})
 
-    total = SubwordIds(tokenizer_json)
-    result = np.zeros(total.size)
-    for row in counts.mapInPandas(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
-        result[row["id"]] = row["n"]
-    result[total.end] += ends
-    return result
+    pairs = counts.select("word").mapInPandas(count, "before long, after long, n long").groupBy("before", "after").agg(
+        F.sum("n").alias("n"))
+    return pairs.orderBy(F.desc("n"), "before", "after").limit(FREQUENT_PAIRS).toPandas().to_numpy(np.int64)
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, tokenizer_json: str) -> Weights:
+def train(docs: DataFrame, shares: Broadcast, tokenizer_json: str) -> Weights:
     """Weights trained on all documents, in rounds of local training and averaging."""
-    weights, done = flat(initial_weights()), 0
+    weights, done = flat(initial_weights(shares.value.class_share)), 0
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(sum(share for share, _ in ROUNDS)))
     for share, rate in ROUNDS:
         def learn(batches: Iterator[pd.DataFrame], start: np.ndarray = weights, rate: float = rate) -> Iterator[pd.DataFrame]:
-            ids = _worker_ids(tokenizer_json)
-            trainer = Trainer(shaped(start), vocabulary, ids.end, rate)
-            trainer.learn(ids.of(t.encode().lower().split()) for b in batches for t in b["text"])
-            if trainer.ids:
-                yield pd.DataFrame({"place": np.arange(len(start)), "value": flat(trainer.w).astype(float) * trainer.ids,
-                                    "ids": trainer.ids})
+            lexicon = _worker_lexicon(shares.value, tokenizer_json, False)
+            trainer = Trainer(shaped(start), rate)
+            for batch in batches:
+                for texts in _word_lists(batch["text"]):
+                    trainer.learn(lexicon, lexicon.places(texts))
+            if trainer.words:
+                yield pd.DataFrame({"place": np.arange(len(start)), "value": flat(trainer.w).astype(float) * trainer.words,
+                                    "words": trainer.words})
 
         texts = docs.where((part >= done) & (part < done + share)).select(F.coalesce("text", F.lit("")).alias("text"))
-        averaged = texts.mapInPandas(learn, "place int, value double, ids long").groupBy("place").agg(
-            (F.sum("value") / F.sum("ids")).alias("value")).toPandas()
+        averaged = texts.mapInPandas(learn, "place int, value double, words long").groupBy("place").agg(
+            (F.sum("value") / F.sum("words")).alias("value")).toPandas()
         if len(averaged):
             weights = averaged.sort_values("place")["value"].to_numpy()
         done += share
@@ -127,28 +118,30 @@ def score_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     distinct, occurrences = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     train_tokens = occurrences + ends
     unit = log10(max(1, train_tokens + distinct + (ends > 0)))
-    frequent = {r["word"].encode(): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()}
+    # Words seen once stay out of the table: their share of the corpus is what new words can expect.
+    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    table = {r["word"].encode(): r["n"] for r in frequent} | {END: max(1, ends)}
 
-    vocabulary = Vocabulary(id_counts(counts, ends, tokenizer_json))
-    weights = train(known, vocabulary, tokenizer_json)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, vocabulary, weights))
+    context = docs.sparkSession.sparkContext
+    shares = context.broadcast(WordShares(table, train_tokens, id_pairs(counts, tokenizer_json), _subwords(tokenizer_json)))
+    weights = train(known, shares, tokenizer_json)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, vocabulary, weights = shared.value
-        logs = {word: log10(n + 1) for word, n in frequent.items()}
-        ids = _worker_ids(tokenizer_json)
+        lexicon = _worker_lexicon(shares.value, tokenizer_json, True)
         for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[start:start + TEXTS_AT_ONCE]
-                texts = [t.encode().lower().split() for t in part["text"]]
-                rare = [[w for w in text if w not in logs] for text in texts]
+            done = 0
+            for texts in _word_lists(batch["text"]):
+                part = batch.iloc[done:done + len(texts)]
+                done += len(texts)
+                places = lexicon.places(texts)
+                logs = [lexicon.log_count[p[:-1]] for p in places]
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].array, "held_out": part["held_out"].array,
-                    "n_tokens": [len(text) + 1 for text in texts],
-                    "n_frequent": [len(text) - len(r) for text, r in zip(texts, rare)],
-                    "log_counts": [sum(logs[w] for w in text if w in logs) for text in texts],
-                    "rare": [[w.decode() for w in r] for r in rare],
-                    "score": log_probabilities(weights, vocabulary, [ids.of(t) for t in texts], ids.end) / np.log(10)})
+                    "n_tokens": list(map(len, places)),
+                    "n_frequent": [np.count_nonzero(n >= 0) for n in logs],
+                    "log_counts": [n[n >= 0].sum() for n in logs],
+                    "rare": [[text[i].decode() for i in np.flatnonzero(n < 0)] for text, n in zip(texts, logs)],
+                    "score": log_probabilities(weights, lexicon, places) / np.log(10)})
 
     scored = materialize(docs.withColumn("text", F.coalesce("text", F.lit(""))).mapInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_frequent long, log_counts double, rare array<string>, score double"

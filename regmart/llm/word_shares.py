@@ -1,0 +1,152 @@
+"""How common words are on their own: corpus counts, and subword ids for words too rare to count.
+
+Frequent words have their share of the corpus.  What remains is the share of
+all other words, seen or not: their chance follows from which subword ids
+follow each other in the distinct words of the corpus.  Shares add up to one.
+
+Words fall into classes that a context model can predict: the most frequent
+words are classes of their own, the others are grouped by their first id.
+"""
+
+from __future__ import annotations
+
+import json
+from itertools import chain
+
+import ahocorasick
+import numpy as np
+
+from regmart.llm.token_counts import byte_letters
+
+END = b""          # stands for the mark after a text's last word
+SINGLE = 48        # frequent words with a class of their own
+CLASSES = 64
+INPUTS = 1024      # ids with a vector of their own; the others share one
+CACHED = 400_000   # words a worker remembers before it starts afresh
+
+
+class Subwords:
+    """Cuts words into the longest pieces of a tokenizer's vocabulary, from left to right."""
+
+    def __init__(self, tokenizer_json: str):
+        byte_of = {letter: chr(byte) for byte, letter in enumerate(byte_letters())}
+        vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+        self.size = max(vocabulary.values()) + 1
+        self.pieces = ahocorasick.Automaton()
+        self.lengths = np.zeros(self.size, np.int64)
+        for letters, piece in vocabulary.items():
+            text = "".join(byte_of.get(c, " ") for c in letters)
+            if " " not in text[1:]:  # a space only starts words
+                self.pieces.add_word(text, piece)
+                self.lengths[piece] = len(text)
+        self.pieces.make_automaton()
+
+    def cut(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, each read with a space before it, and where each word's ids begin."""
+        text = b" " + b" ".join(words)
+        found = np.array(list(self.pieces.iter_long(text.decode("latin-1"))), np.int64).reshape(-1, 2)
+        first = found[:, 0] - self.lengths[found[:, 1]] + 1
+        return found[:, 1], np.flatnonzero(np.frombuffer(text, np.uint8)[first] == 32)
+
+
+class WordShares:
+    """Corpus statistics that every worker gets; their size is bounded by the given tables.
+
+    ``table`` has the counts of frequent words and of END, ``total`` counts all
+    words and ends, and ``pairs`` has rows (before, after, n) of neighbouring
+    ids in distinct words, where ``size`` stands for a word's border.
+    """
+
+    def __init__(self, table: dict[bytes, int], total: int, pairs: np.ndarray, subwords: Subwords):
+        self.table, self.size = table, subwords.size
+        self.total = max(total, sum(table.values())) + 1
+        before, after, n = pairs.reshape(-1, 3).T
+        keys = before * (self.size + 1) + after
+        order = np.argsort(keys)
+        self.pair_keys, self.pair_counts = keys[order], n[order].astype(float)
+        self.before = np.bincount(before, n, self.size + 1)
+        alone = np.bincount(after, n, self.size + 1) + 0.02
+        self.alone = alone / alone.sum()
+        self.other = 1 - sum(table.values()) / self.total
+
+        ranked = sorted(table, key=lambda w: (-table[w], w))
+        self.own_class = {w: i for i, w in enumerate(ranked[:SINGLE])}
+        counts = np.array([table[w] for w in ranked], float)
+        ids, begin = subwords.cut(ranked)
+        first = ids[begin]
+        last = np.bincount(last_ids(ids, begin), counts, self.size)
+        self.row = np.full(self.size, INPUTS, np.int64)
+        self.row[np.argsort(-last, kind="stable")[:INPUTS]] = np.arange(min(INPUTS, self.size))
+
+        starts = self.other * self._after(np.full(self.size, self.size), np.arange(self.size))
+        mass = starts + np.bincount(first[SINGLE:], counts[SINGLE:], self.size) / self.total
+        by_mass = np.argsort(-mass, kind="stable")
+        groups = CLASSES - SINGLE
+        self.group = np.empty(self.size, np.int64)
+        self.group[by_mass] = SINGLE + np.minimum(groups * np.cumsum(mass[by_mass]) / mass.sum(), groups - 1).astype(int)
+        self.class_share = np.bincount(self.group, mass, CLASSES) + 1e-9
+        self.class_share[:len(ranked[:SINGLE])] += counts[:SINGLE] / self.total
+
+    def _after(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Chance of an id after another one, smoothed by how common it is anywhere."""
+        n = np.zeros(len(before))
+        if len(self.pair_keys):
+            keys = before * (self.size + 1) + after
+            place = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+            n = np.where(self.pair_keys[place] == keys, self.pair_counts[place], 0)
+        return (n + 5 * self.alone[after]) / (self.before[before] + 5)
+
+    def spelling(self, ids: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Natural log of the chance of each word's ids and of its end after them."""
+        before, after = neighbours(ids, begin, self.size)
+        return np.add.reduceat(np.log(self._after(before, after)), begin + np.arange(len(begin)))
+
+
+def last_ids(ids: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The last id of each word."""
+    return ids[np.append(begin[1:], len(ids)) - 1]
+
+
+def neighbours(ids: np.ndarray, begin: np.ndarray, border: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each id of the words and the one before it, with ``border`` before, between and after words."""
+    after = np.append(np.insert(ids, begin[1:], border), border)
+    return np.concatenate(([border], after[:-1])), after
+
+
+class Lexicon:
+    """A worker's memory of words: input row, class and, if ``scoring``, log share within the class and log10 count.
+
+    Words outside the table of frequent words have -1 for their count.
+    """
+
+    def __init__(self, shares: WordShares, subwords: Subwords, scoring: bool = True):
+        self.shares, self.subwords, self.scoring = shares, subwords, scoring
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[bytes, int] = {}
+        self.rows, self.groups = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.within, self.log_count = np.zeros(0), np.zeros(0)
+
+    def places(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """Where the words of each text, and the end mark after them, are kept."""
+        if len(self.place) > CACHED:
+            self._forget()
+        new = list({END}.union(*texts) - self.place.keys())
+        if new:
+            self._learn(new)
+        return [np.fromiter(map(self.place.__getitem__, chain(text, (END,))), np.int64, len(text) + 1) for text in texts]
+
+    def _learn(self, new: list[bytes]) -> None:
+        s = self.shares
+        ids, begin = self.subwords.cut(new)
+        own = np.array([s.own_class.get(w, -1) for w in new])
+        group = np.where(own >= 0, own, s.group[ids[begin]])
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        self.rows = np.concatenate((self.rows, s.row[last_ids(ids, begin)].astype(np.int32)))
+        self.groups = np.concatenate((self.groups, group.astype(np.int32)))
+        if self.scoring:
+            count = np.array([s.table.get(w, 0) for w in new], float)
+            share = np.where(count > 0, np.log(np.maximum(count, 1) / s.total), np.log(s.other) + s.spelling(ids, begin))
+            self.within = np.concatenate((self.within, np.minimum(0, share - np.log(s.class_share[group]))))
+            self.log_count = np.concatenate((self.log_count, np.where(count > 0, np.log10(count + 1), -1)))
