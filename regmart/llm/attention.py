@@ -59,14 +59,19 @@ def _sums(shares: np.ndarray) -> np.ndarray:
     return _times(shares, np.ones((shares.shape[-1], 1), np.float32))
 
 
-def _forward(w: Weights, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Inputs, queries, keys, values, attention, what it sees and the hidden states for windows of input rows."""
+def _forward(w: Weights, rows: np.ndarray, fresh: int = WINDOW) -> tuple[np.ndarray, ...]:
+    """Inputs, queries, keys, values, attention, what it sees and the hidden states for windows of input rows.
+
+    Queries and what follows from them are computed for the last ``fresh`` positions only.
+    """
     x = w["ids"][rows]
     x += w["places"]
-    q, k, v = _times(x, w["query"] * np.float32(WIDTH ** -0.5)), _times(x, w["key"]), _times(x, w["value"])
+    k, v = _times(x, w["key"]), _times(x, w["value"])
+    x = x[:, WINDOW - fresh:]
+    q = _times(x, w["query"] * np.float32(WIDTH ** -0.5))
     attention = q @ k.transpose(0, 2, 1)
     _exp(attention)
-    attention *= CAUSAL
+    attention *= CAUSAL[WINDOW - fresh:]
     attention /= _sums(attention)
     seen = attention @ v
     return x, q, k, v, attention, seen, x + _times(seen, w["mix"])
@@ -101,7 +106,7 @@ def log_probabilities(w: Weights, lexicon: Lexicon, texts: list[np.ndarray]) ->
     inputs, follow = np.concatenate([c[0] for c in cut]), np.concatenate([c[1] for c in cut])
     sums = np.zeros(len(inputs))
     for i in range(0, len(inputs), BATCH):
-        hidden = _forward(w, lexicon.rows[inputs[i:i + BATCH]])[-1][:, WINDOW - FRESH:].reshape(-1, WIDTH)
+        hidden = _forward(w, lexicon.rows[inputs[i:i + BATCH]], FRESH)[-1].reshape(-1, WIDTH)
         wanted = follow[i:i + BATCH].ravel()
         shares, total = _class_shares(w, hidden)
         found = np.log(shares[np.arange(len(wanted)), lexicon.groups[wanted]] / total) + lexicon.within[wanted]
