@@ -141,14 +141,19 @@ STATUS_MEMBERS = [(1, "NULA", "NULA"), (2, "ATIVA", "ATIVA"), (3, "SUSPENSA", "S
                   (4, "INAPTA", "INAPTA"), (8, "BAIXADA", "BAIXADA")]
 
 
+def _members(spark: SparkSession, key: str, name: str, members: list[tuple[int, str, str]]) -> DataFrame:
+    rows = [(k, str(k), label, text) for k, label, text in [*members, (UNKNOWN, UNKNOWN_LABEL, UNKNOWN_LABEL)]]
+    return spark.createDataFrame(rows, f"{key} int, codigo_{name} string, rotulo_{name} string, descricao_{name} string")
+
+
 def dim_size(spark: SparkSession) -> DataFrame:
-    rows = SIZE_MEMBERS + [(UNKNOWN, UNKNOWN_LABEL, UNKNOWN_LABEL)]
-    return spark.createDataFrame(rows, "sk_porte int, rotulo string, descricao string")
+    """Company sizes and the ``-1`` member."""
+    return _members(spark, "sk_porte", "porte", SIZE_MEMBERS)
 
 
 def dim_status(spark: SparkSession) -> DataFrame:
-    rows = STATUS_MEMBERS + [(UNKNOWN, UNKNOWN_LABEL, UNKNOWN_LABEL)]
-    return spark.createDataFrame(rows, "sk_situacao_cadastral int, rotulo string, descricao string")
+    """Establishment statuses and the ``-1`` member."""
+    return _members(spark, "sk_situacao_cadastral", "situacao_cadastral", STATUS_MEMBERS)
 
 
 # Portuguese month and ISO weekday names of the calendar.

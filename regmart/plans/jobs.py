@@ -8,13 +8,17 @@ month, as-of date or case.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmart.operators import analyses, conform, metrics, profile, quality, rules, slices, urban_network
+from regmart.operators import (analyses, conform, history, metrics, profile, quality, rules, screening, slices, staging,
+                               urban_network)
 from regmart.params import RunParams
 from regmart.plans.model import RegistryModel
 from regmart.functions.plan import broadcast_small
+from regmart.session import work_dir
 
 
 def model(spark: SparkSession, root: str, params: RunParams | None = None) -> RegistryModel:
@@ -159,6 +163,15 @@ def monthly_summary(spark: SparkSession, root: str, params: RunParams | None = N
     return model(spark, root, params).monthly_summary_all
 
 
+def establishment_history(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """When each establishment's status, town or activity changed; written as a table and read back."""
+    m = model(spark, root, params)
+    path = work_dir(spark, f"establishment-history-{uuid.uuid4().hex}")
+    history.establishment_history(staging.clean_establishments(m.raw("registry_establishments")),
+                                  [c.month for c in m.catalog]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- marts
 
 def competition_density(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
@@ -240,6 +253,14 @@ def sector_size(spark: SparkSession, root: str, params: RunParams | None = None)
     return analyses.sector_size(m.sector_employment, m.params.case_activity[:5])
 
 
+def location_screening(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """Every town's figures for opening a business of the case activity."""
+    m = model(spark, root, params)
+    p = m.params
+    return screening.location_screening(m.fact_wide, m.dim_town, m.bridge_neighbours, m.survival, m.town_profile,
+                                        p.case_activity, p.supplier_activities, p.radius_km)
+
+
 def economic_profile(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     return profile.economic_profile(model(spark, root, params).town_profile)
 
