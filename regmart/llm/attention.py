@@ -3,7 +3,7 @@
 One attention head looks back over a window of words, each read by its last
 subword id, and predicts the class of the next word; within a class, a word
 has its share of the corpus.  So every word has a probability, and they add up
-to one.
+to at most one.
 """
 
 from __future__ import annotations

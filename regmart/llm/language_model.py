@@ -10,7 +10,7 @@ overlapping windows, each word once.
 
 The word-count model gives every unknown word the chance of a word seen once,
 so its chances add up to more than one where many words are new; those of the
-attention model add up to one.
+attention model add up to at most one.
 
 Word counts can outgrow memory, so only frequent words, a bounded number, go
 to every worker; the others are looked up by a join.

@@ -2,7 +2,8 @@
 
 Frequent words have their share of the corpus.  What remains is the share of
 all other words, seen or not: their chance follows from which subword ids
-follow each other in the distinct words of the corpus.  Shares add up to one.
+follow each other in the distinct words of the corpus.  Shares add up to at
+most one.
 
 Words fall into classes that a context model can predict: the most frequent
 words are classes of their own, the others are grouped by their first id.

@@ -1,0 +1,43 @@
+"""Subwords and word shares against plain versions."""
+
+from __future__ import annotations
+
+import json
+import os
+
+import numpy as np
+import pytest
+
+from regmart.llm.token_counts import byte_letters
+from regmart.llm.word_shares import END, Lexicon, Subwords, WordShares, neighbours
+
+
+@pytest.fixture(scope="module")
+def tokenizer_json():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_longest_pieces_and_shares(tokenizer_json):
+    words = [b"the", "ça!!".encode(), b"thingsh", b"", b"\xf0\x9f\x98\x80x", b"the"]
+    subwords = Subwords(tokenizer_json)
+    ids, begin = subwords.cut(words)
+    letters, vocabulary = byte_letters(), json.loads(tokenizer_json)["model"]["vocab"]
+    plain = []
+    for word in words:
+        text, own = "".join(letters[b] for b in b" " + word), []
+        while text:
+            n = next(n for n in range(len(text), 0, -1) if text[:n] in vocabulary)
+            own.append(vocabulary[text[:n]])
+            text = text[n:]
+        plain.append(own)
+    assert [list(part) for part in np.split(ids, begin[1:])] == plain
+
+    before, after = neighbours(ids, begin, subwords.size)
+    shares = WordShares({b"the": 5, END: 2}, 9, np.stack([before, after, np.ones_like(after)], 1), subwords)
+    assert 0.95 < shares.class_share.sum() < 1 + 1e-6  # the rest is the chance of a word without ids
+    follow = shares._after(np.full(subwords.size + 1, before[1]), np.arange(subwords.size + 1))
+    assert follow.sum() == pytest.approx(1)
+    lexicon = Lexicon(shares, subwords)
+    known, = lexicon.places([[b"the", b"thingsh"]])
+    assert list(lexicon.log_count[known] >= 0) == [True, False, True]
