@@ -34,7 +34,8 @@ def test_longest_pieces_and_shares(tokenizer_json):
     assert [list(part) for part in np.split(ids, begin[1:])] == plain
 
     before, after = neighbours(ids, begin, subwords.size)
-    shares = WordShares({b"the": 5, END: 2}, 9, np.stack([before, after, np.ones_like(after)], 1), subwords)
+    pairs, n = np.unique(np.stack([before, after], 1), axis=0, return_counts=True)
+    shares = WordShares({b"the": 5, END: 2}, 9, np.column_stack([pairs, n]), subwords)
     assert 0.95 < shares.class_share.sum() < 1 + 1e-6  # the rest is the chance of a word without ids
     follow = shares._after(np.full(subwords.size + 1, before[1]), np.arange(subwords.size + 1))
     assert follow.sum() == pytest.approx(1)
