@@ -12,8 +12,8 @@ The word-count model gives every unknown word the chance of a word seen once,
 so its chances add up to more than one where many words are new; those of the
 attention model add up to at most one.
 
-Word counts can outgrow memory, so only frequent words, a bounded number, go
-to every worker; the others are looked up by a join.
+Counts of words and of id pairs can outgrow memory, so only the frequent ones, a
+bounded number, go to every worker; all others are looked up by joins.
 
 Texts are lower-cased (A-Z) and read as words; an end mark follows the last.
 Defined cases: a NULL or empty text is the end mark alone; repeated rows each
@@ -26,7 +26,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from regmart.llm.attention import Trainer, Weights, flat, initial_weights, log_probabilities, shaped
 from regmart.llm.common import id_bucket, materialize, read_table, words
-from regmart.llm.word_shares import END, Lexicon, Subwords, WordShares, neighbours
+from regmart.llm.word_shares import END, Lexicon, Subwords, WordShares, neighbours, unlisted_shares
 
 TOKENIZER = "byte_bpe_50k.json"
 HELD_OUT = (7, 2)               # buckets of ids, and the one not learned from
@@ -70,18 +70,54 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
-def id_pairs(counts: DataFrame, tokenizer_json: str) -> np.ndarray:
-    """The most frequent pairs of neighbouring subword ids in distinct words, as rows (before, after, n)."""
+def id_pairs(counts: DataFrame, tokenizer_json: str) -> DataFrame:
+    """How many distinct words have each pair of neighbouring subword ids.
+
+    For pairs of a word's border and its first id, ``repeats`` counts the
+    occurrences of those words that were seen more than once.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         subwords = _subwords(tokenizer_json)
         for batch in batches:
             before, after = neighbours(*subwords.cut([w.encode() for w in batch["word"]]), subwords.size)
-            pairs, n = np.unique(before * (subwords.size + 1) + after, return_counts=True)
-            yield pd.DataFrame({"before": pairs // (subwords.size + 1), "after": pairs % (subwords.size + 1), "n": n})
+            repeats = np.zeros(len(before))
+            repeats[before == subwords.size] = batch["n"].where(batch["n"] > 1, 0)
+            pairs, place, n = np.unique(before * (subwords.size + 1) + after, return_inverse=True, return_counts=True)
+            yield pd.DataFrame({"before": pairs // (subwords.size + 1), "after": pairs % (subwords.size + 1), "n": n,
+                                "repeats": np.bincount(place, repeats).astype(np.int64)})
+
+    return counts.mapInPandas(count, "before long, after long, n long, repeats long").groupBy("before", "after").agg(
+        F.sum("n").alias("n"), F.sum("repeats").alias("repeats"))
+
+
+def word_shares(counts: DataFrame, pairs: DataFrame, ends: int, total: int, subwords: Subwords) -> WordShares:
+    """Shares of words from the frequent words and pairs, and from the sums of all."""
+    # Words seen once stay out of the table: their share of the corpus is what new words can expect.
+    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    table = {r["word"].encode(): r["n"] for r in frequent} | {END: max(1, ends)}
+    starts = F.col("before") == subwords.size  # at most one per id
+    listed = pairs.orderBy(starts.desc(), F.desc("n"), "before", "after").limit(FREQUENT_PAIRS).select("before", "after", "n")
+    sums = np.zeros((3, subwords.size + 1))
+    for row, (key, value) in zip(sums, (("before", "n"), ("after", "n"), ("after", "repeats"))):
+        found = pairs.groupBy(key).agg(F.sum(value).alias("sum")).toPandas()
+        row[found[key].to_numpy(np.int64)] = found["sum"]
+    sums[2][subwords.cut([END])[0]] += table[END]
+    return WordShares(table, total, listed.toPandas().to_numpy(np.int64), subwords, sums)
+
+
+def shares_by_join(words: DataFrame, counts: DataFrame, pairs: DataFrame, shares: Broadcast, tokenizer_json: str) -> DataFrame:
+    """Count ``n``, NULL if unknown, and log share within its class of every word outside the table of frequent words."""
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield unlisted_shares(shares.value, _subwords(tokenizer_json), batch)
 
-    pairs = counts.select("word").mapInPandas(count, "before long, after long, n long").groupBy("before", "after").agg(
-        F.sum("n").alias("n"))
-    return pairs.orderBy(F.desc("n"), "before", "after").limit(FREQUENT_PAIRS).toPandas().to_numpy(np.int64)
+    found = words.distinct().join(counts, "word", "left").select("word", "n").mapInPandas(
+        look_up, "word string, n long, share double, before long, after long, weight double")
+    pairs = pairs.select("before", "after", F.col("n").alias("seen"))
+    return found.join(pairs, ["before", "after"], "left").groupBy("word").agg(
+        F.first("n").alias("n"),
+        F.least(F.lit(0.0), F.first("share") + F.sum(F.log1p(F.coalesce("seen", F.lit(0)) / F.col("weight")))).alias("share"))
 
 
 def train(docs: DataFrame, shares: Broadcast, tokenizer_json: str) -> Weights:
@@ -118,12 +154,9 @@ def score_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     distinct, occurrences = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     train_tokens = occurrences + ends
     unit = log10(max(1, train_tokens + distinct + (ends > 0)))
-    # Words seen once stay out of the table: their share of the corpus is what new words can expect.
-    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    table = {r["word"].encode(): r["n"] for r in frequent} | {END: max(1, ends)}
-
-    context = docs.sparkSession.sparkContext
-    shares = context.broadcast(WordShares(table, train_tokens, id_pairs(counts, tokenizer_json), _subwords(tokenizer_json)))
+    pairs = materialize(id_pairs(counts, tokenizer_json))
+    shares = docs.sparkSession.sparkContext.broadcast(
+        word_shares(counts, pairs, ends, train_tokens, _subwords(tokenizer_json)))
     weights = train(known, shares, tokenizer_json)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,15 +180,17 @@ def score_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         score, "doc_id long, held_out boolean, n_tokens long, n_frequent long, log_counts double, rare array<string>, score double"
     ).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-    found = rare.join(counts, "word").groupBy("row").agg(
-        F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))
+    found = rare.join(shares_by_join(rare.select("word"), counts, pairs, shares, tokenizer_json), "word").groupBy("row").agg(
+        F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("n_rare"),
+        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"),
+        (F.sum(F.col("times") * F.col("share")) / log(10)).alias("rare_shares"))
     end_log, end_known = log10(ends + 1), int(ends > 0)
     return scored.drop("rare").join(found, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + end_known).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0)) + end_log - F.col("n_tokens") * unit).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("rare_shares", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

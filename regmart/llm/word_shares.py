@@ -1,9 +1,8 @@
 """How common words are on their own: corpus counts, and subword ids for words too rare to count.
 
-Frequent words have their share of the corpus.  What remains is the share of
-all other words, seen or not: their chance follows from which subword ids
-follow each other in the distinct words of the corpus.  Shares add up to at
-most one.
+Words seen more than once have their share of the corpus.  What remains is the
+share of all other words: their chance follows from which subword ids follow
+each other in the distinct words of the corpus.  Shares add up to at most one.
 
 Words fall into classes that a context model can predict: the most frequent
 words are classes of their own, the others are grouped by their first id.
@@ -16,6 +15,7 @@ from itertools import chain
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 
 from regmart.llm.token_counts import byte_letters
 
@@ -23,6 +23,7 @@ END = b""          # stands for the mark after a text's last word
 SINGLE = 48        # frequent words with a class of their own
 CLASSES = 64
 INPUTS = 1024      # ids with a vector of their own; the others share one
+SMOOTHING = 5      # pairs of ids that every id is taken to have had besides those seen
 CACHED = 400_000   # words a worker remembers before it starts afresh
 
 
@@ -55,32 +56,37 @@ class WordShares:
 
     ``table`` has the counts of frequent words and of END, ``total`` counts all
     words and ends, and ``pairs`` has rows (before, after, n) of neighbouring
-    ids in distinct words, where ``size`` stands for a word's border.
+    ids in distinct words, where ``size`` stands for a word's border.  If the
+    corpus has more words or pairs than these tables, ``sums`` has what all of
+    them add up to per id: pairs by the id before, pairs by the id after, and
+    occurrences of repeated words and ends by their first id.
     """
 
-    def __init__(self, table: dict[bytes, int], total: int, pairs: np.ndarray, subwords: Subwords):
+    def __init__(self, table: dict[bytes, int], total: int, pairs: np.ndarray, subwords: Subwords,
+                 sums: np.ndarray | None = None):
         self.table, self.size = table, subwords.size
         self.total = max(total, sum(table.values())) + 1
         before, after, n = pairs.reshape(-1, 3).T
         keys = before * (self.size + 1) + after
         order = np.argsort(keys)
         self.pair_keys, self.pair_counts = keys[order], n[order].astype(float)
-        self.before = np.bincount(before, n, self.size + 1)
-        alone = np.bincount(after, n, self.size + 1) + 0.02
-        self.alone = alone / alone.sum()
-        self.other = 1 - sum(table.values()) / self.total
-
         ranked = sorted(table, key=lambda w: (-table[w], w))
         self.own_class = {w: i for i, w in enumerate(ranked[:SINGLE])}
         counts = np.array([table[w] for w in ranked], float)
         ids, begin = subwords.cut(ranked)
         first = ids[begin]
+        if sums is None:
+            sums = np.stack([np.bincount(*part, self.size + 1) for part in ((before, n), (after, n), (first, counts))])
+        self.before = sums[0]
+        self.alone = (sums[1] + 0.02) / (sums[1] + 0.02).sum()
+        self.other = 1 - sums[2].sum() / self.total
+
         last = np.bincount(last_ids(ids, begin), counts, self.size)
         self.row = np.full(self.size, INPUTS, np.int64)
         self.row[np.argsort(-last, kind="stable")[:INPUTS]] = np.arange(min(INPUTS, self.size))
 
         starts = self.other * self._after(np.full(self.size, self.size), np.arange(self.size))
-        mass = starts + np.bincount(first[SINGLE:], counts[SINGLE:], self.size) / self.total
+        mass = starts + (sums[2][:-1] - np.bincount(first[:SINGLE], counts[:SINGLE], self.size)) / self.total
         by_mass = np.argsort(-mass, kind="stable")
         groups = CLASSES - SINGLE
         self.group = np.empty(self.size, np.int64)
@@ -88,19 +94,30 @@ class WordShares:
         self.class_share = np.bincount(self.group, mass, CLASSES) + 1e-9
         self.class_share[:len(ranked[:SINGLE])] += counts[:SINGLE] / self.total
 
+    def _listed(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Counts of pairs of ids, 0 for those outside the table."""
+        if not len(self.pair_keys):
+            return np.zeros(len(before))
+        keys = before * (self.size + 1) + after
+        place = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[place] == keys, self.pair_counts[place], 0)
+
     def _after(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Chance of an id after another one, smoothed by how common it is anywhere."""
-        n = np.zeros(len(before))
-        if len(self.pair_keys):
-            keys = before * (self.size + 1) + after
-            place = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-            n = np.where(self.pair_keys[place] == keys, self.pair_counts[place], 0)
-        return (n + 5 * self.alone[after]) / (self.before[before] + 5)
-
-    def spelling(self, ids: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """Natural log of the chance of each word's ids and of its end after them."""
+        return (self._listed(before, after) + SMOOTHING * self.alone[after]) / (self.before[before] + SMOOTHING)
+
+    def spelling(self, ids: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
+        """Natural log of the chance of each word's ids and of its end after them, by the pairs in the table.
+
+        Pairs outside the table come with it: the word's place, the pair, and
+        the weight it has unseen; a count n adds log(1 + n / weight).
+        """
         before, after = neighbours(ids, begin, self.size)
-        return np.add.reduceat(np.log(self._after(before, after)), begin + np.arange(len(begin)))
+        starts = begin + np.arange(len(begin))
+        absent = np.flatnonzero(self._listed(before, after) == 0)
+        return np.add.reduceat(np.log(self._after(before, after)), starts), pd.DataFrame({
+            "place": np.searchsorted(starts, absent, "right") - 1, "before": before[absent], "after": after[absent],
+            "weight": SMOOTHING * self.alone[after[absent]]})
 
 
 def last_ids(ids: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -117,7 +134,8 @@ def neighbours(ids: np.ndarray, begin: np.ndarray, border: int) -> tuple[np.ndar
 class Lexicon:
     """A worker's memory of words: input row, class and, if ``scoring``, log share within the class and log10 count.
 
-    Words outside the table of frequent words have -1 for their count.
+    Words outside the table of frequent words have -1 for their count and no
+    share here: ``unlisted_shares`` has it.
     """
 
     def __init__(self, shares: WordShares, subwords: Subwords, scoring: bool = True):
@@ -148,6 +166,25 @@ class Lexicon:
         self.groups = np.concatenate((self.groups, group.astype(np.int32)))
         if self.scoring:
             count = np.array([s.table.get(w, 0) for w in new], float)
-            share = np.where(count > 0, np.log(np.maximum(count, 1) / s.total), np.log(s.other) + s.spelling(ids, begin))
-            self.within = np.concatenate((self.within, np.minimum(0, share - np.log(s.class_share[group]))))
+            share = np.log(np.maximum(count, 1) / s.total) - np.log(s.class_share[group])
+            self.within = np.concatenate((self.within, np.where(count > 0, np.minimum(0, share), 0)))
             self.log_count = np.concatenate((self.log_count, np.where(count > 0, np.log10(count + 1), -1)))
+
+
+def unlisted_shares(shares: WordShares, subwords: Subwords, words: pd.DataFrame) -> pd.DataFrame:
+    """Natural log shares, within their classes, of words outside the table, from each ``word`` and its count ``n`` or NULL.
+
+    There is a row for every pair of ids still to be looked up in a spelled
+    word, and one row with a pair that does not exist for a word without any.
+    """
+    names, n = [w.encode() for w in words["word"]], words["n"].fillna(0).to_numpy(float)
+    ids, begin = subwords.cut(names)
+    spelled, absent = shares.spelling(ids, begin)
+    share = np.where(n > 1, np.log(np.maximum(n, 1) / shares.total), np.log(shares.other) + spelled)
+    out = words.assign(share=share - np.log(shares.class_share[shares.group[ids[begin]]])).reset_index(drop=True)
+    absent = absent[n[absent["place"]] <= 1].set_index("place")
+    out = out.join(absent)
+    none = out["before"].isna()
+    # Spread over many keys, so that a join does not gather them in one place.
+    out.loc[none, ["before", "after", "weight"]] = np.column_stack([np.full(none.sum(), -1), np.flatnonzero(none), np.ones(none.sum())])
+    return out.astype({"before": "int64", "after": "int64"})
