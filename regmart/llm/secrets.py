@@ -1,9 +1,9 @@
 """Secrets in texts: fixed patterns plus credential formats learned by grammar inference.
 
 Fixed patterns find assignments, access keys and long hexadecimal runs.  Their
-matches also serve as labelled credentials: from a bounded sample, the shapes
-of credentials and of ordinary long runs are each put into a prefix tree whose
-statistically compatible states are merged (Hoeffding test) into a
+matches in all documents also serve as labelled credentials: the shapes of a
+bounded sample of them, and of ordinary long runs, are each put into a prefix
+tree whose statistically compatible states are merged (Hoeffding test) into a
 probabilistic automaton.  Every other long run of credential characters is
 scored by both automata and reported when it is far likelier a credential.
 
@@ -34,7 +34,7 @@ RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "learned")
 
-SAMPLE_DOCUMENTS = 20_000  # documents whose runs are used for learning, at most
+SAMPLE_DOCUMENTS = 20_000  # documents whose ordinary runs are used for learning, at most
 SAMPLE_RUNS = 5_000        # credentials, and as many other runs, that the automata are built from, at most
 MERGE_ERROR = 0.05         # error probability of the test that keeps two states apart
 MARGIN = 12.0              # log-odds from which a run counts as a credential
@@ -156,26 +156,26 @@ def other_runs(text: str, spans: list[Span]) -> Iterator[re.Match]:
             yield run
 
 
-def labelled_runs(text: str) -> list[tuple[bool, int, str]]:
-    """Credentials and other long runs of a text: whether it is a credential, its hash and its shape."""
+def labelled_runs(text: str, ordinary: bool) -> list[tuple[bool, int, str]]:
+    """Credentials and, if ``ordinary``, other long runs of a text: whether it is a credential, its hash and its shape."""
     spans = base_spans(text)
     secrets = [text[a:b] if kind else ASSIGN.match(text, a)[2] for a, kind, b in spans]
-    runs = [(True, s) for s in secrets] + [(False, m[0]) for m in other_runs(text, spans)]
+    runs = [(True, s) for s in secrets] + [(False, m[0]) for m in (other_runs(text, spans) if ordinary else ())]
     return [(secret, crc32(run.encode()), run.translate(SHAPE)) for secret, run in runs]
 
 
 def learn_formats(docs: DataFrame) -> tuple[Automaton, Automaton] | None:
-    """Automata of credentials and of other long runs, from a bounded sample; None without credentials."""
+    """Automata of credentials, sampled from those of all documents, and of other long runs; None without credentials."""
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([r for t in batch["text"] for r in labelled_runs(t)], columns=["secret", "key", "run"])
+            yield pd.DataFrame([r for row in zip(batch["text"], batch["ordinary"]) for r in labelled_runs(*row)], columns=["secret", "key", "run"])
 
     total = docs.count()
     if not total:
         return None
-    sample = docs.where("text is not null").where(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(total)) < SAMPLE_DOCUMENTS).select("text")
-    runs = materialize(sample.mapInPandas(label, "secret boolean, key long, run string").distinct())
+    texts = docs.where("text is not null").select(
+        "text", (F.pmod(F.xxhash64("doc_id", "text"), F.lit(total)) < SAMPLE_DOCUMENTS).alias("ordinary"))
+    runs = materialize(texts.mapInPandas(label, "secret boolean, key long, run string").distinct())
     pick = lambda which: [r[0] for r in runs.where(which).select("run").orderBy(F.xxhash64("key"), "run")
                           .limit(SAMPLE_RUNS).collect()]
     secrets, others = pick("secret"), pick("not secret")

@@ -195,6 +195,18 @@ def test_secret_spans(docs, nothing):
     assert secrets.scan_secrets(docs).count() == len(ROWS) and secrets.scan_secrets(nothing).count() == 0
 
 
+def test_rare_credentials_are_learned(spark, monkeypatch):
+    # Made-up credentials, in one of a hundred documents.
+    rng = random.Random(2)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(24))
+    texts = [(i, f"{prose(i, 40)} {'-'.join(prose(i, 9).split())}") for i in range(2000)]
+    texts = [(i, f"{t} token={key()}" if i % 100 == 0 else t) for i, t in texts] + [(2000, f"see {key()} here")]
+    monkeypatch.setattr(secrets, "SAMPLE_DOCUMENTS", 20)
+    monkeypatch.setattr(secrets, "MARGIN", 6.0)
+    found = secrets.scan_secrets(spark.createDataFrame(texts, "doc_id long, text string")).where("doc_id = 2000").first()
+    assert found["spans"] == "learned:4:28"
+
+
 def test_token_counts(spark, docs, nothing, tokenizer_json):
     odd = ["a<|endoftext|> b", "  <|endoftext|>", "".join(map(chr, range(1, 0x2fff))), "''s don't 'S\n\n x   y\x1c\x85  z"]
     tokenizer = Tokenizer.from_str(tokenizer_json)
