@@ -2,9 +2,9 @@
 
 Fixed patterns find assignments, access keys and long hexadecimal runs.  Their
 matches in all documents also serve as labelled credentials: the shapes of a
-bounded sample of them, and of ordinary long runs, are each put into a prefix
+bounded sample of them, and of ordinary runs, are each put into a prefix
 tree whose statistically compatible states are merged (Hoeffding test) into a
-probabilistic automaton.  Every other long run of credential characters is
+probabilistic automaton.  Every other run of 8 or more credential characters is
 scored by both automata and reported when it is far likelier a credential.
 
 Defined cases: a NULL or empty text has no spans; a corpus without any
@@ -30,12 +30,13 @@ from regmart.llm.common import materialize, read_table
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "learned")
 
 SAMPLE_DOCUMENTS = 20_000  # documents whose ordinary runs are used for learning, at most
-SAMPLE_RUNS = 5_000        # credentials, and as many other runs, that the automata are built from, at most
+SAMPLE_RUNS = 5_000        # credentials, and as many long and as many short other runs, that the automata are built from, at most
+LONG = 16                  # characters of a long run; short ones are mostly words and would crowd long ones out of the sample
 MERGE_ERROR = 0.05         # error probability of the test that keeps two states apart
 MARGIN = 12.0              # log-odds from which a run counts as a credential
 
@@ -150,14 +151,14 @@ def log_likelihood(automaton: Automaton, run: str) -> float:
 
 
 def other_runs(text: str, spans: list[Span]) -> Iterator[re.Match]:
-    """Long runs of credential characters that no span overlaps."""
+    """Runs of credential characters that no span overlaps."""
     for run in RUN.finditer(text):
         if not any(start < run.end() and run.start() < end for start, _, end in spans):
             yield run
 
 
 def labelled_runs(text: str, ordinary: bool) -> list[tuple[bool, int, str]]:
-    """Credentials and, if ``ordinary``, other long runs of a text: whether it is a credential, its hash and its shape."""
+    """Credentials and, if ``ordinary``, other runs of a text: whether it is a credential, its hash and its shape."""
     spans = base_spans(text)
     secrets = [text[a:b] if kind else ASSIGN.match(text, a)[2] for a, kind, b in spans]
     runs = [(True, s) for s in secrets] + [(False, m[0]) for m in (other_runs(text, spans) if ordinary else ())]
@@ -165,7 +166,7 @@ def labelled_runs(text: str, ordinary: bool) -> list[tuple[bool, int, str]]:
 
 
 def learn_formats(docs: DataFrame) -> tuple[Automaton, Automaton] | None:
-    """Automata of credentials, sampled from those of all documents, and of other long runs; None without credentials."""
+    """Automata of credentials, sampled from those of all documents, and of other runs; None without credentials."""
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame([r for row in zip(batch["text"], batch["ordinary"]) for r in labelled_runs(*row)], columns=["secret", "key", "run"])
@@ -178,7 +179,8 @@ def learn_formats(docs: DataFrame) -> tuple[Automaton, Automaton] | None:
     runs = materialize(texts.mapInPandas(label, "secret boolean, key long, run string").distinct())
     pick = lambda which: [r[0] for r in runs.where(which).select("run").orderBy(F.xxhash64("key"), "run")
                           .limit(SAMPLE_RUNS).collect()]
-    secrets, others = pick("secret"), pick("not secret")
+    secrets = pick("secret")
+    others = pick(f"not secret and length(run) >= {LONG}") + pick(f"not secret and length(run) < {LONG}")
     return (infer_automaton(secrets), infer_automaton(others)) if secrets and others else None
 
 

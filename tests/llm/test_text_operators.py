@@ -207,6 +207,15 @@ def test_rare_credentials_are_learned(spark, monkeypatch):
     assert found["spans"] == "learned:4:28"
 
 
+def test_short_credentials_are_learned(spark):
+    # Made-up passwords; the last follows a word that no fixed pattern knows.
+    rng = random.Random(4)
+    password = lambda: "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZ") + rng.choice("23456789") for _ in range(6))
+    texts = [(i, f"{prose(i, 40)} password: {password()}") for i in range(400)] + [(400, f"pwd: {password()} internationally")]
+    found = secrets.scan_secrets(spark.createDataFrame(texts, "doc_id long, text string")).where("doc_id = 400").first()
+    assert found["spans"] == "learned:5:17"
+
+
 def test_token_counts(spark, docs, nothing, tokenizer_json):
     odd = ["a<|endoftext|> b", "  <|endoftext|>", "".join(map(chr, range(1, 0x2fff))), "''s don't 'S\n\n x   y\x1c\x85  z"]
     tokenizer = Tokenizer.from_str(tokenizer_json)
