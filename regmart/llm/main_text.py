@@ -2,11 +2,12 @@
 
 A page is read into a tree of elements.  Subtrees that never hold the article
 (menus, forms, scripts, elements named as adverts, comments, notices and the
-like) are left out.  Each paragraph earns points for its length and commas and
-passes them to its ancestors, less with every level; an element's points are
-discounted by the share of its text that lies in links.  The best container
-and those of its siblings that read like text are kept, and their blocks are
-joined in page order.
+like) are left out.  Each block earns points for the length and commas of its own
+text and passes them to its ancestors, less with every level; an element's points
+are discounted by the share of its text that lies in links.  An article element
+around the best container is kept with those of its siblings that read like text.
+On pages without one, everything around the best container is kept, too, but for
+blocks that are mostly links.  Blocks are joined in page order.
 
 Defined cases: a NULL or empty page has an empty text; unclosed and stray tags
 are tolerated; a page without any scoring paragraph keeps all that is left
@@ -18,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +42,8 @@ UNLIKELY = re.compile(
     r"related|replies|responses|share|sharing|sidebar|signup|social|sponsored|sponsor|subscribe|taboola|toolbar|"
     r"widget|complementary|contentinfo|search|alert)(?:$|[\s_-])", re.I)
 SPACE = re.compile(r"\s+")
-SIBLING_SHARE = 0.2  # of the best container's points that a sibling needs
+SIBLING_SHARE = 0.2  # of an article's points that a sibling needs
+LINK_SHARE = 0.25    # of a block's text, from which it counts as links
 
 
 class Element:
@@ -139,6 +142,7 @@ def _measure(root: Element) -> None:
         text = own + "".join(q for p in inline if p.tag in INLINE for q in p.parts if isinstance(q, str))
         if node.tag not in INLINE and text.strip():
             points = 1 + text.count(",") + min(len(text) / 100, 3)
+            node.points += points
             ancestor, level = node.parent, 1
             while ancestor is not None and level < 1 << 30:  # beyond that, nothing of the points is left
                 ancestor.points += points / level
@@ -146,7 +150,7 @@ def _measure(root: Element) -> None:
 
 
 def _kept(root: Element) -> list[Element]:
-    """The best container, with those siblings that read like text."""
+    """The article with those siblings that read like text, or the page without its blocks of links."""
     score = lambda e: e.points * (1 - e.linked / e.length) if e.length else 0.0
     best = max((n for n, done in _walk(root) if not done), key=score)
     outer = best
@@ -154,13 +158,30 @@ def _kept(root: Element) -> list[Element]:
         if outer.tag in ("article", "main"):
             best = outer
         outer = outer.parent
-    if best.parent is None or best.tag in ("body", "html"):
-        return [best]
+    if best.tag not in ("article", "main"):
+        _drop_links_around(best)
+        return [root]
     wanted = SIBLING_SHARE * score(best)
-    text_like = lambda e: e.tag in ("p", "h1", "h2") and e.length and e.linked < 0.25 * e.length
+    text_like = lambda e: e.tag in ("p", "h1", "h2") and e.length and e.linked < LINK_SHARE * e.length
     return [p for p in best.parent.parts if isinstance(p, Element) and (p is best or score(p) >= wanted or text_like(p))]
 
 
+def _drop_links_around(best: Element) -> None:
+    """Remove blocks that are mostly links beside an element and beside its ancestors; texts count with their inline elements."""
+    here = best
+    while here.parent is not None:
+        parts = []
+        for inline, group in groupby(here.parent.parts, lambda p: isinstance(p, str) or p.tag in INLINE):
+            group = list(group)
+            for block in [group] if inline else [[p] for p in group]:
+                length = sum(len(p.strip()) if isinstance(p, str) else p.length for p in block)
+                linked = sum(p.linked for p in block if isinstance(p, Element))
+                if not linked or linked < LINK_SHARE * length or any(p is here for p in block):
+                    parts += block
+        here.parent.parts = parts
+        here = here.parent
+
+
 def _blocks(element: Element) -> Iterator[str]:
     text: list[str] = []
     for node, done in _walk_parts(element):

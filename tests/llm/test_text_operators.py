@@ -59,6 +59,15 @@ def test_main_text():
     assert main_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_main_text_keeps_blocks_beside_the_best():
+    paragraphs = "".join(f"<p>Part {i}, with words, and more of them.</p>" for i in range(20))
+    page = f"""<body><h4>Top</h4><div><h3>Title</h3>Bare <a href=/a>li</a>nes of text<div>{paragraphs}</div>
+      <blockquote>Quoted</blockquote><pre>code</pre><section><h5>Short</h5><p>One.</p></section>
+      <ul><li><a href=/x>More</a><li><a href=/y>pages</a></ul></div></body>"""
+    lines = main_text.main_text(page).split("\n")
+    assert lines[:3] == ["Top", "Title", "Bare lines of text"] and lines[23:] == ["Quoted", "code", "Short", "One."]
+
+
 def test_quality_signals_and_cutoffs():
     text = "a b c x\na b c\n\na b c x"
     assert quality_rules.text_signals(text)[:5] == (11, 11, 0, 1, 11)
