@@ -254,6 +254,17 @@ def test_toxicity_learns_pairs(spark, docs, nothing):
     assert toxicity.score_documents(nothing, table.limit(0).drop("text")).count() == 0
 
 
+def test_toxicity_learns_rarer_words_beside_copies(spark):
+    # Made-up insults, each in few texts, among many copies of one long clean text.
+    rng, long_text = random.Random(6), prose(77, 4000)
+    insults = [f"{a}{b}x" for a in ("grumf", "zorb", "quilp", "vosk") for b in ("ak", "ep", "iz", "ov", "uj")]
+    texts = [(i, long_text, 0) for i in range(400)]
+    texts += [(i, f"{prose(i, 12)} {rng.choice(insults) if i % 2 else ''}", i % 2) for i in range(400, 1200)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    rows = toxicity.score_documents(table.drop("toxic"), table.drop("text")).where("held_out").collect()
+    assert sum(r["predicted"] == texts[r["doc_id"]][2] for r in rows) >= 0.97 * len(rows)
+
+
 def test_language_model(docs, nothing, tokenizer_json):
     rows = language_model.score_texts(docs, tokenizer_json).collect()
     assert len(rows) == len(ROWS)
