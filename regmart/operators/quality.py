@@ -9,6 +9,7 @@ or of one summary row, and the caller decides whether to fail.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -476,55 +477,67 @@ def join_loss_audit(enriched: DataFrame, flat: DataFrame, est_raw_month: DataFra
 
 # ---------------------------------------------------------------- reconciliation
 
+Measure = tuple[str, str, str, Column]  # comparison, key, side, value
+
+
+def _sides(df: DataFrame, measures: list[Measure]) -> DataFrame:
+    """One row per measure, from one aggregate; counts and money also as exact decimals."""
+    agg = df.agg(*[value.alias(f"_{i}") for i, (*_, value) in enumerate(measures)])
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(check).alias("verificacao"), F.lit(key).alias("chave"), F.lit(side).alias("lado"),
+                 F.col(f"_{i}").cast("double").alias("valor"),
+                 (F.lit(None) if key in TOLERANCE else F.col(f"_{i}")).cast("decimal(38,2)").alias("exato"))
+        for i, (check, key, side, _) in enumerate(measures)])))
+
+
+# Sums of doubles depend on the order of their rows.
+TOLERANCE = {"soma_idade_anos": 0.01}
+
+
+def _disagreements(sides: list[DataFrame]) -> DataFrame:
+    """Measures whose expected and obtained values differ."""
+    value = lambda side, column: F.max(F.when(F.col("lado") == side, F.col(column)))
+    paired = reduce(DataFrame.unionByName, sides).groupBy("verificacao", "chave").agg(
+        value("esperado", "valor").alias("esperado"), value("obtido", "valor").alias("obtido"),
+        (value("esperado", "exato") == value("obtido", "exato")).alias("igual"))
+    near = F.lit(False)
+    for key, tolerance in TOLERANCE.items():
+        near |= (F.col("chave") == key) & (F.abs(F.col("esperado") - F.col("obtido")) <= tolerance)
+    return paired.where(~F.coalesce(F.col("igual"), near, F.lit(False))).drop("igual")
+
+
+def _fact_sides(staging: DataFrame, fact: DataFrame, summary: DataFrame, more: list[Measure] = []) -> list[DataFrame]:
+    """The fact against staging, and the monthly summary against the fact."""
+    n = F.count(F.lit(1))
+    capital = F.when(F.col("eh_matriz"), F.col("capital_social"))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    return [
+        _sides(staging, [("fato_vs_staging", "linhas", "esperado", F.count_distinct("cnpj_completo"))]),
+        _sides(fact, [("fato_vs_staging", "linhas", "obtido", n)] + more + [
+            ("resumo_vs_fato", key, "esperado", value) for key, value in (
+                ("qtd_estabelecimentos", n), ("qtd_ativos", F.count_if("eh_ativa")), ("qtd_matrizes", F.count_if("eh_matriz")),
+                ("soma_capital_social_matrizes", total(capital)), ("soma_idade_anos", total("idade_anos")))]),
+        _sides(summary, [("resumo_vs_fato", key, "obtido", total(key)) for key in (
+            "qtd_estabelecimentos", "qtd_ativos", "qtd_matrizes", "soma_capital_social_matrizes", "soma_idade_anos")])]
+
+
+def reconcile_fact(staging: DataFrame, fact: DataFrame, summary: DataFrame) -> DataFrame:
+    """Disagreements of a month's fact with its staged rows, and of its summary with the fact."""
+    return _disagreements(_fact_sides(staging, fact, summary))
+
+
 def reconcile_totals(aggregates: DataFrame, flat: DataFrame, fact: DataFrame, staging: DataFrame,
                      enriched: DataFrame, summary: DataFrame, employment: DataFrame) -> DataFrame:
     """Summaries against their details; one row per disagreement.
 
-    Every measure is a one-row aggregate emitted as (check, key, side, value)
-    rows; pairing sides is a grouped pivot, so no join of aggregates is
-    needed.
+    Every measure is part of a one-row aggregate; pairing expected and obtained
+    values is a grouped pivot, so no join of aggregates is needed.
     """
-    def side(df: DataFrame, items: list[tuple[str, str, str, Column]]) -> DataFrame:
-        agg = df.agg(*[v.cast("double").alias(f"_{i}") for i, (_, _, _, v) in enumerate(items)])
-        return agg.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("verificacao"), F.lit(k).alias("chave"), F.lit(s).alias("lado"),
-                     F.col(f"_{i}").alias("valor"))
-            for i, (c, k, s, _) in enumerate(items)])))
-
-    n = F.count(F.lit(1))
-    parts = [
-        side(flat, [("agg_vs_flat", "qtd_empresas", "esperado", n)]),
-        side(aggregates, [("agg_vs_flat", "qtd_empresas", "obtido", F.sum("qtd_empresas"))]),
-        side(staging, [("fato_vs_staging", "linhas", "esperado", F.count_distinct("cnpj_completo"))]),
-        side(fact, [
-            ("fato_vs_staging", "linhas", "obtido", n),
-            ("fato_vs_flags", "sem_municipio", "obtido", F.count_if(F.col("sk_municipio") == UNKNOWN)),
-            ("resumo_vs_fato", "qtd_estabelecimentos", "esperado", n),
-            ("resumo_vs_fato", "qtd_ativos", "esperado", F.count_if("eh_ativa")),
-            ("resumo_vs_fato", "qtd_matrizes", "esperado", F.count_if("eh_matriz")),
-            ("resumo_vs_fato", "soma_capital_social_matrizes", "esperado",
-             F.coalesce(F.sum(F.when(F.col("eh_matriz"), F.col("capital_social"))), F.lit(0))),
-            ("resumo_vs_fato", "soma_idade_anos", "esperado", F.coalesce(F.sum("idade_anos"), F.lit(0.0))),
-        ]),
-        side(enriched, [("fato_vs_flags", "sem_municipio", "esperado",
-                         F.count_if(~F.col("tem_municipio_bd")))]),
-        side(summary, [
-            ("resumo_vs_fato", "qtd_estabelecimentos", "obtido", F.sum("qtd_estabelecimentos")),
-            ("resumo_vs_fato", "qtd_ativos", "obtido", F.sum("qtd_ativos")),
-            ("resumo_vs_fato", "qtd_matrizes", "obtido", F.sum("qtd_matrizes")),
-            ("resumo_vs_fato", "soma_capital_social_matrizes", "obtido",
-             F.coalesce(F.sum("soma_capital_social_matrizes"), F.lit(0))),
-            ("resumo_vs_fato", "soma_idade_anos", "obtido", F.coalesce(F.sum("soma_idade_anos"), F.lit(0.0))),
-        ]),
-    ]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    paired = u.groupBy("verificacao", "chave").agg(
-        F.max(F.when(F.col("lado") == "esperado", F.col("valor"))).alias("esperado"),
-        F.max(F.when(F.col("lado") == "obtido", F.col("valor"))).alias("obtido"))
-    tolerance = F.when(F.col("chave") == "soma_idade_anos", F.lit(0.01)).otherwise(F.lit(0.0))
-    bad = paired.filter(~F.coalesce(F.abs(F.col("esperado") - F.col("obtido")) <= tolerance, F.lit(False)))
+    unmatched = ("fato_vs_flags", "sem_municipio")
+    bad = _disagreements(_fact_sides(staging, fact, summary, [(*unmatched, "obtido", F.count_if(F.col("sk_municipio") == UNKNOWN))]) + [
+        _sides(flat, [("agg_vs_flat", "qtd_empresas", "esperado", F.count(F.lit(1)))]),
+        _sides(aggregates, [("agg_vs_flat", "qtd_empresas", "obtido", F.coalesce(F.sum("qtd_empresas"), F.lit(0)))]),
+        _sides(enriched, [(*unmatched, "esperado", F.count_if(~F.col("tem_municipio_bd")))])])
     classes = employment.filter(F.col("classe_cnae") != "TOTAL").groupBy("id_municipio", "ano").agg(
         F.sum("unidades").alias("_c"))
     totals = employment.filter(F.col("classe_cnae") == "TOTAL").select(

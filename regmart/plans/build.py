@@ -1,96 +1,130 @@
-"""The monthly refresh and the backfill of a late month.
-
-``monthly_build`` publishes every table of a snapshot month under an output
-folder: dimensions, fact, flat table, aggregates, marts, the month's history
-partition and the quality results.  Each table is written once; later tables
-read the written ones, so the fact is computed a single time and the lineage
-stays short (a lost executor recomputes from the last written table, not from
-the raw extracts).  The fact and the history are partitioned by month and
-written with dynamic partition overwrite, so rerunning a month replaces only
-that month.
-
-``month_backfill`` rebuilds one older month's history partition: it stages
-the partition, checks it, and only then overwrites that single partition.
+"""The monthly build, the refresh from deliveries and the backfill of a late month.
+
+All of them write a month's tables beside the published ones, check them, and then
+publish them together (see ``published.py``).  Each table is written once and later
+tables read the written ones, so the fact is computed a single time and the lineage
+stays short: a lost executor recomputes from the last written table.
+
+``refresh_month`` takes deliveries in any order.  A month newer than the published
+ones replaces all current tables and adds to the history; a late month replaces only its own
+part of the history.  A delivery that is incomplete or fails its checks changes
+nothing, and one whose files were loaded before is not loaded again.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmart.operators import quality
+from regmart.operators import quality, star
 from regmart.params import RunParams
 from regmart.plans.model import RegistryModel
-from regmart.session import ensure_checkpoint_dir, work_dir
+from regmart.plans.published import PublishedTables
+from regmart.session import work_dir
+from regmart.sources.tables import Tables
 
 
 class PublishRefused(RuntimeError):
     """A staged partition failed its checks and was not published."""
 
 
-def _write(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
-    w = df.write.mode("overwrite")
-    if partition:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(partition)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _stage_month(m: RegistryModel, published: PublishedTables) -> DataFrame:
+    """Write all tables of the model's month for the next version; returns the month's history rows."""
+    stage = published.stage
+    stage("town_dimension", m.dim_town)
+    stage("activity_dimension", m.dim_activity)
+    stage("legal_form_dimension", m.dim_legal_form)
+    stage("calendar_dimension", m.dim_calendar)
+    stage("neighbour_bridge", m.bridge_neighbours)
+    stage("shopping_flow_bridge", m.bridge_shopping)
+    stage("town_profile", m.town_profile)
+    # The wide fact is written once and every mart below reads it back.
+    fact_wide = m.adopt("fact_wide", stage("establishment_fact_wide", m.fact_wide))
+    m.adopt("fact", stage("establishment_fact", fact_wide.select(*star.FACT_COLUMNS)))
+    m.adopt("flat", stage("flat_establishments", m.flat))
+    stage("establishment_aggregates", m.aggregates)
+    stage("secondary_activity_bridge", m.bridge_secondary)
+    m.adopt("density", stage("competition_density", m.density))
+    stage("market_area", m.market_area)
+    stage("market_dynamics", m.dynamics)
+    stage("cohort_survival", m.survival)
+    stage("nearby_suppliers", m.suppliers)
+    stage("sector_employment", m.sector_employment)
+    stage("current_month", m.spark.createDataFrame([(m.month,)], "mes_referencia string"))
+    return stage("monthly_summary", m.monthly_summary, m.month)
 
 
 def monthly_build(spark: SparkSession, root: str, out_dir: str,
                   params: RunParams | None = None) -> DataFrame:
     """Publish the month's tables under ``out_dir``; returns (tabela, linhas) per table."""
-    m = RegistryModel(spark, root, params)
-    month = F.lit(m.month)
-    written: dict[str, DataFrame] = {}
-
-    partitions: dict[str, str] = {}
-    staging_dir = work_dir(spark, f"staging-{m.month}-{uuid.uuid4().hex[:8]}")
-
-    def publish(name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
-        if partition:
-            partitions[name] = partition
-        df.write.parquet(f"{staging_dir}/{name}")
-        written[name] = spark.read.parquet(f"{staging_dir}/{name}")
-        return written[name]
-
-    publish("town_dimension", m.dim_town)
-    publish("activity_dimension", m.dim_activity)
-    publish("legal_form_dimension", m.dim_legal_form)
-    publish("calendar_dimension", m.dim_calendar)
-    publish("neighbour_bridge", m.bridge_neighbours)
-    publish("shopping_flow_bridge", m.bridge_shopping)
-    publish("town_profile", m.town_profile)
-    # The wide fact is written once and every mart below reads it back.
-    fact_wide = publish("establishment_fact_wide", m.fact_wide.withColumn("mes", month), "mes").drop("mes")
-    m.adopt("fact_wide", fact_wide)
-    m.adopt("fact", fact_wide.select(*m.fact.columns))
-    publish("establishment_fact", m.fact.withColumn("mes", month), "mes")
-    flat = m.adopt("flat", publish("flat_establishments", m.flat))
-    publish("establishment_aggregates", m.aggregates)
-    publish("secondary_activity_bridge", m.bridge_secondary)
-    summary = publish("monthly_summary", m.monthly_summary, "mes_referencia")
-    m.adopt("density", publish("competition_density", m.density))
-    publish("market_area", m.market_area)
-    publish("market_dynamics", m.dynamics)
-    publish("cohort_survival", m.survival)
-    publish("nearby_suppliers", m.suppliers)
-    publish("sector_employment", m.sector_employment)
-    checks = quality.reconcile_totals(m.aggregates, flat, m.fact, m.clean_establishments, m.enriched,
-                                      summary, m.employment)
-    checks = publish("reconcile_totals", checks)
+    m, published = RegistryModel(spark, root, params), PublishedTables(spark, out_dir)
+    summary = _stage_month(m, published)
+    checks = published.stage("reconcile_totals", quality.reconcile_totals(
+        m.aggregates, m.flat, m.fact, m.clean_establishments, m.enriched, summary, m.employment))
     # Census classes need not add up to their totals; that comparison is reported, not enforced.
     failed = [r[0] for r in checks.where("verificacao != 'cempre_classes'").select("verificacao").distinct().collect()]
     if failed:
         raise PublishRefused(f"month {m.month} failed {', '.join(sorted(failed))}; published tables kept")
-    for name, df in written.items():
-        _write(df, f"{out_dir}/{name}", partitions.get(name))
-    rows = None
-    for name, df in written.items():
-        r = df.agg(F.count(F.lit(1)).alias("linhas")).select(F.lit(name).alias("tabela"), "linhas")
-        rows = r if rows is None else rows.unionByName(r)
-    return rows
+    written = {table: path for table, path in published.staged.items() if table[0] != "current_month"}
+    published.publish()
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("linhas")).select(F.lit(table).alias("tabela"), "linhas")
+        for (table, _), path in written.items()])
+
+
+DELIVERED = ("registry_establishments", "registry_companies", "registry_tax_regime")
+
+
+def delivered_files(m: RegistryModel) -> DataFrame:
+    """Files that the month's registry rows came from, with their rows and when they landed."""
+    return reduce(DataFrame.unionByName, [
+        m.raw_month(name).groupBy(F.col("_arquivo_origem").alias("arquivo")).agg(
+            F.max("_ingerido_em").cast("string").alias("ingerido_em"), F.count(F.lit(1)).alias("linhas")
+        ).select(F.lit(name).alias("tabela"), "*") for name in DELIVERED])
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """What became of a delivery."""
+
+    month: str
+    late: bool       # a newer month was published before
+    published: bool  # the published tables hold this delivery
+    loaded: bool     # False: incomplete, or loaded before
+
+
+def published_month(published: PublishedTables) -> str | None:
+    """The month that the published current tables are of."""
+    if "current_month" not in published.names():
+        return None
+    return published.read("current_month").first()["mes_referencia"]
+
+
+def refresh_month(spark: SparkSession, tables: str | Tables, out_dir: str, month: str) -> Refresh:
+    """Bring the tables under ``out_dir`` up to date with the delivery of ``month``."""
+    m, published = RegistryModel(spark, tables, RunParams(month=month)), PublishedTables(spark, out_dir)
+    late = (published_month(published) or "") > month
+    files = delivered_files(m).collect()  # a few dozen a month
+    if {f["tabela"] for f in files} != set(DELIVERED):
+        return Refresh(month, late, published=False, loaded=False)
+    if month in published.months("loaded_files") and set(published.read("loaded_files", month).collect()) == set(files):
+        return Refresh(month, late, published=True, loaded=False)
+    if late:
+        path = work_dir(spark, f"fact-{month}-{uuid.uuid4().hex}")
+        m.fact_wide.write.parquet(path)
+        m.adopt("fact_wide", spark.read.parquet(path))
+        summary = published.stage("monthly_summary", m.monthly_summary, month)
+    else:
+        summary = _stage_month(m, published)
+    agrees = not quality.reconcile_fact(m.clean_establishments, m.fact, summary).limit(1).count()
+    if agrees:
+        published.stage("loaded_files", spark.createDataFrame(files), month)
+        published.publish()
+    return Refresh(month, late, published=agrees, loaded=True)
 
 
 def history_partition(spark: SparkSession, root: str, month: str) -> DataFrame:
@@ -99,28 +133,24 @@ def history_partition(spark: SparkSession, root: str, month: str) -> DataFrame:
     return m.monthly_summary
 
 
-def month_backfill_into(spark: SparkSession, root: str, history_dir: str, month: str) -> DataFrame:
-    """Rebuild ``month``'s history partition in ``history_dir`` after checks pass.
+def month_backfill_into(spark: SparkSession, root: str, out_dir: str, month: str) -> DataFrame:
+    """Rebuild ``month``'s part of the history published under ``out_dir`` after checks pass.
 
-    The partition is first written to a staging folder; reconciliation against
-    the month's fact and the series key checks run on the staged rows; only
-    then is the single partition overwritten.  A failed check raises and
-    leaves the published partition as it was.
+    Reconciliation against the month's fact and the series key checks run on the
+    written rows; a failed check raises and leaves the published tables as they were.
     """
-    m = RegistryModel(spark, root, RunParams(month=month))
+    m, published = RegistryModel(spark, root, RunParams(month=month)), PublishedTables(spark, out_dir)
     if month >= max(c.month for c in m.catalog):
         raise ValueError(f"{month} is not older than the latest month; use the monthly build")
-    staging_dir = ensure_checkpoint_dir(spark).rstrip("/") + f"/backfill-{month}-{uuid.uuid4().hex[:8]}"
-    staged = _write(m.monthly_summary, staging_dir, "mes_referencia")
+    summary = published.stage("monthly_summary", m.monthly_summary, month)
     recon = quality.reconcile_totals(m.aggregates, m.flat, m.fact, m.clean_establishments, m.enriched,
-                                     staged, m.employment).filter(F.col("verificacao") != "cempre_classes")
-    series = quality.check_series_integrity(spark, staged, m.dim_town, m.dim_activity, month).filter(
+                                     summary, m.employment).filter(F.col("verificacao") != "cempre_classes")
+    series = quality.check_series_integrity(spark, summary, m.dim_town, m.dim_activity, month).filter(
         (F.col("nivel") == "erro") & (F.col("coluna") != "mes_corrente"))
     if recon.limit(1).count() or series.limit(1).count():
-        raise PublishRefused(f"history partition {month} failed its checks; previous partition kept")
-    _write(staged, history_dir, "mes_referencia")
-    return spark.read.parquet(history_dir).filter(F.col("mes_referencia") == month).select(
-        *[c for c in m.monthly_summary.columns])
+        raise PublishRefused(f"history of {month} failed its checks; the published one is kept")
+    published.publish()
+    return published.read("monthly_summary", month)
 
 
 def last_landed_older_month(m: RegistryModel) -> str:
@@ -128,7 +158,7 @@ def last_landed_older_month(m: RegistryModel) -> str:
     latest = max(c.month for c in m.catalog)
     rows = (m.raw("registry_establishments").filter(F.col("_mes_referencia") < F.lit(latest))
             .groupBy("_mes_referencia").agg(F.max("_ingerido_em").alias("t"))
-            .orderBy(F.col("t").desc()).limit(1).collect())
+            .orderBy(F.desc("t"), F.desc("_mes_referencia")).limit(1).collect())
     if not rows:
         raise ValueError("no month older than the latest one")
     return rows[0]["_mes_referencia"]
@@ -139,19 +169,17 @@ def month_backfill(spark: SparkSession, root: str, params: RunParams | None = No
     """Backfill a late month into a fresh history: current months first, then ``month``.
 
     ``month`` defaults to the older month that landed last.  The other months
-    are published first so the backfill demonstrably touches only its own
-    partition.
+    are published first, so that the backfill demonstrably touches only its own.
     """
-    base = ensure_checkpoint_dir(spark).rstrip("/") + f"/history-{uuid.uuid4().hex[:8]}"
+    published = PublishedTables(spark, work_dir(spark, f"history-{uuid.uuid4().hex}"))
     m = RegistryModel(spark, root, params)
     month = month or last_landed_older_month(m)
-    others = [c.month for c in m.catalog if c.month != month]
-    for other in others:
-        _write(history_partition(spark, root, other), base, "mes_referencia")
-    return month_backfill_into(spark, root, base, month)
+    for other in [c.month for c in m.catalog if c.month != month]:
+        published.stage("monthly_summary", history_partition(spark, root, other), other)
+    published.publish()
+    return month_backfill_into(spark, root, published.folder, month)
 
 
 def monthly_build_job(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     """The monthly build into a fresh folder under the shared checkpoint folder."""
-    out = ensure_checkpoint_dir(spark).rstrip("/") + f"/build-{uuid.uuid4().hex[:8]}"
-    return monthly_build(spark, root, out, params)
+    return monthly_build(spark, root, work_dir(spark, f"build-{uuid.uuid4().hex}"), params)

@@ -26,11 +26,10 @@ from regmart.sources.tables import MonthInfo, Tables, month_catalog, resolve_as_
 class RegistryModel:
     """All derived tables of a run over the tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, params: RunParams | None = None):
+    def __init__(self, spark: SparkSession, root: str | Tables, params: RunParams | None = None):
         self.spark = spark
-        self.root = root
         self.params = params or RunParams()
-        self.tables = Tables(spark, root)
+        self.tables = root if isinstance(root, Tables) else Tables(spark, root)
         ensure_checkpoint_dir(spark)
 
     def adopt(self, name: str, df: DataFrame) -> DataFrame:

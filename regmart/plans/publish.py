@@ -1,8 +1,8 @@
 """Publishing the tables that BI tools read.
 
-Every table is first written to a staging folder, where its columns must equal
+Every table is first written beside the published ones.  Its columns must equal
 the declared ones and each of its keys must have a row in its dimension.  Only
-when all tables pass are the published ones replaced; otherwise they stay.
+when all tables pass are the published ones replaced, all at once; otherwise they stay.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from regmart.operators import star
 from regmart.params import RunParams
 from regmart.plans.build import PublishRefused
 from regmart.plans.model import RegistryModel
+from regmart.plans.published import PublishedTables
 from regmart.session import work_dir
-from regmart.sources.ingest import write_mart
+from regmart.sources.ingest import checked_columns
 
 # Tables in the order they are built, dimensions first.
 TABLES: dict[str, Callable[[RegistryModel], DataFrame]] = {
@@ -59,6 +60,7 @@ KEYS = {
     "sk_situacao_cadastral": ("status_dimension", "sk_situacao_cadastral"),
     "sk_data_inicio_atividade": ("calendar_dimension", "sk_data"),
     "sk_data_situacao": ("calendar_dimension", "sk_data"),
+    "sk_mes_referencia": ("calendar_dimension", "sk_data"),
 }
 
 
@@ -83,24 +85,21 @@ def keys_without_dimension(tables: dict[str, DataFrame]) -> list[str]:
 
 def publish_into(spark: SparkSession, root: str, out_dir: str, params: RunParams | None = None) -> DataFrame:
     """Publish all tables under ``out_dir``; returns one row per published column."""
-    m = RegistryModel(spark, root, params)
-    staging = work_dir(spark, f"publish-{uuid.uuid4().hex}")
-    m.fact_wide.write.parquet(f"{staging}/fact_wide")
-    m.adopt("fact_wide", spark.read.parquet(f"{staging}/fact_wide"))
+    m, published = RegistryModel(spark, root, params), PublishedTables(spark, out_dir)
+    fact_wide = work_dir(spark, f"fact-{uuid.uuid4().hex}")
+    m.fact_wide.write.parquet(fact_wide)
+    m.adopt("fact_wide", spark.read.parquet(fact_wide))
     declared, staged = declared_columns(), {}
     for name, build in TABLES.items():
-        write_mart(build(m), StructType.fromDDL(declared[name]), f"{staging}/{name}")
-        staged[name] = spark.read.parquet(f"{staging}/{name}")
+        staged[name] = published.stage(name, checked_columns(build(m), StructType.fromDDL(declared[name])))
         if name in SHARED:
             m.adopt(SHARED[name], staged[name])
     if missing := keys_without_dimension(staged):
         raise PublishRefused(f"keys without a dimension row in {', '.join(missing)}; published tables kept")
-    for name, df in staged.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    published.publish()
 
     counts = reduce(DataFrame.unionByName, [
-        spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("linhas")).select(
-            F.lit(name).alias("tabela"), "linhas") for name in staged])
+        df.agg(F.count(F.lit(1)).alias("linhas")).select(F.lit(name).alias("tabela"), "linhas") for name, df in staged.items()])
     columns = [(name, *column.rsplit(" ", 1), place) for name in staged
                for place, column in enumerate(declared[name].split(", "), 1)]
     return spark.createDataFrame(columns, "tabela string, coluna string, tipo string, posicao int").join(

@@ -285,18 +285,25 @@ class ContractViolation(ValueError):
     """A table about to be published does not match its declared schema."""
 
 
-def write_mart(df: DataFrame, schema: StructType, path: str, partition: str | None = None) -> None:
-    """Publish a table after checking its columns and types against its contract.
+def checked_columns(df: DataFrame, schema: StructType) -> DataFrame:
+    """The table itself, once its columns and types match its contract.
 
     Column order, names and types must match exactly; nullability is not
-    compared (Spark widens it freely).  Month-partitioned tables replace only
-    the partitions present in ``df``.
+    compared (Spark widens it freely).
     """
     got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     want = [(f.name, f.dataType.simpleString()) for f in schema.fields]
     if got != want:
         raise ContractViolation(f"schema {got} does not match the contract {want}")
-    w = df.write.mode("overwrite")
+    return df
+
+
+def write_mart(df: DataFrame, schema: StructType, path: str, partition: str | None = None) -> None:
+    """Publish a table after checking its columns and types against its contract.
+
+    Month-partitioned tables replace only the partitions present in ``df``.
+    """
+    w = checked_columns(df, schema).write.mode("overwrite")
     if partition:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(partition)
     w.parquet(path)

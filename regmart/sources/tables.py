@@ -41,7 +41,7 @@ def optional_schema(name: str) -> StructType:
     return StructType(cols)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     if "://" not in path:
         return os.path.exists(path)
     jvm = spark.sparkContext._jvm
@@ -62,7 +62,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         p = self.path(name)
-        if name in OPTIONAL_TABLE_COLUMNS and not _exists(self.spark, p):
+        if name in OPTIONAL_TABLE_COLUMNS and not path_exists(self.spark, p):
             return self.spark.createDataFrame([], optional_schema(name))
         return self.spark.read.parquet(p)
 

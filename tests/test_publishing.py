@@ -11,6 +11,7 @@ from regmart.operators import history, star
 from regmart.params import RunParams
 from regmart.plans import jobs, publish
 from regmart.plans.build import PublishRefused
+from regmart.plans.published import PublishedTables
 from regmart.sources.ingest import ContractViolation
 
 
@@ -53,7 +54,9 @@ def test_publishing(spark, sf0001):
 
 def test_nothing_is_published_when_a_table_fails(spark, sf0001, monkeypatch):
     out = tempfile.mkdtemp(prefix="regmart-published-")
-    spark.range(3).write.parquet(f"{out}/size_dimension")
+    published = PublishedTables(spark, out)
+    published.stage("size_dimension", spark.range(3))
+    published.publish()
     sizes = lambda m: star.dim_size(m.spark)
     facts = lambda m: m.spark.createDataFrame([(7,), (1,)], "sk_porte int")  # made up: there is no size 7
     monkeypatch.setattr(publish, "TABLES", {"size_dimension": sizes, "facts": facts})
@@ -64,4 +67,24 @@ def test_nothing_is_published_when_a_table_fails(spark, sf0001, monkeypatch):
     monkeypatch.setattr(publish, "declared_columns", lambda: declared | {"facts": "sk_porte string"})
     with pytest.raises(ContractViolation):
         publish.publish_into(spark, sf0001, out)
-    assert spark.read.parquet(f"{out}/size_dimension").count() == 3
+    assert published.read("size_dimension").count() == 3
+
+
+def test_tables_change_together(spark):
+    published = PublishedTables(spark, tempfile.mkdtemp(prefix="regmart-published-") + "/tables")
+    assert published.version() == (0, {}) and published.names() == []
+    for month, rows in (("2026-01", 1), ("2026-02", 2)):
+        published.stage("history", spark.range(rows), month)
+        published.stage("current", spark.range(rows))
+        published.publish()
+    # Another run writes both tables and stops before it publishes.
+    stopped = PublishedTables(spark, published.folder)
+    stopped.stage("history", spark.range(50), "2026-02")
+    stopped.stage("current", spark.range(50))
+    assert (published.read("history").count(), published.read("current").count()) == (3, 2)
+    published.stage("history", spark.range(7), "2026-01")
+    assert published.publish() == 3
+    assert published.months("history") == ["2026-01", "2026-02"]
+    assert (published.read("history").count(), published.read("history", "2026-02").count(), published.read("current").count()) == (9, 2, 2)
+    with pytest.raises(KeyError):
+        published.read("unknown")

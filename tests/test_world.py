@@ -11,6 +11,7 @@ import pytest
 
 from regmart.params import RunParams
 from regmart.plans import build, checks, jobs
+from regmart.plans.published import PublishedTables
 from world import BAKERY, BREAD_WHOLESALE, MILL, PERSONAL_ID, deliver
 
 CASE = RunParams(case_activity=BAKERY, case_town="Pedra Lisa", case_state="SC",
@@ -154,13 +155,14 @@ def test_metrics_read_a_published_history(spark, root):
 
 def test_monthly_builds_share_a_folder(spark, monkeypatch):
     root, out = tempfile.mkdtemp(prefix="regmart-months-"), tempfile.mkdtemp(prefix="regmart-marts-")
-    density = lambda: spark.read.parquet(f"{out}/competition_density").selectExpr("sum(ativos + inativos)").first()[0]
+    published = PublishedTables(spark, out)
+    density = lambda: published.read("competition_density").selectExpr("sum(ativos + inativos)").first()[0]
     for months, total in ((["2026-08"], 4), (["2026-08", "2026-09"], 9)):
         deliver(spark, root, months)
         assert jobs.snapshot_as_of(spark, root).first()["mes_referencia"] == months[-1]
         build.monthly_build(spark, root, out)
         assert density() == total
-    assert history(spark.read.parquet(f"{out}/monthly_summary")) == {"2026-08": 4, "2026-09": 9}
+    assert history(published.read("monthly_summary")) == {"2026-08": 4, "2026-09": 9}
 
     deliver(spark, root, ["2026-09", "2026-10"])
     wrong = spark.createDataFrame([("fato_vs_staging", "linhas", 5.0, 4.0)], "verificacao string, chave string, a double, b double")
@@ -168,3 +170,31 @@ def test_monthly_builds_share_a_folder(spark, monkeypatch):
     with pytest.raises(build.PublishRefused):
         build.monthly_build(spark, root, out)
     assert density() == 9
+
+
+def test_deliveries_in_any_order(spark, monkeypatch):
+    root, out = tempfile.mkdtemp(prefix="regmart-deliveries-"), tempfile.mkdtemp(prefix="regmart-refresh-")
+    published = PublishedTables(spark, out)
+
+    def refresh(month, *landed):
+        deliver(spark, root, list(landed))
+        r = build.refresh_month(spark, root, out, month)
+        return r.late, r.published, r.loaded, build.published_month(published), published.read("establishment_fact").count()
+
+    assert refresh("2026-09", "2026-09") == (False, True, True, "2026-09", 9)
+    before = published.version()
+    assert refresh("2026-09", "2026-09") == (False, True, False, "2026-09", 9)   # the same files again
+    assert refresh("2026-10", "2026-09") == (False, False, False, "2026-09", 9)  # nothing landed for October
+    assert published.version() == before
+    assert refresh("2026-08", "2026-08", "2026-09") == (True, True, True, "2026-09", 9)
+    assert history(published.read("monthly_summary")) == {"2026-08": 4, "2026-09": 9}
+    changed = {k for k, path in published.version()[1].items() if before[1].get(k) != path}
+    assert changed == {("monthly_summary", "2026-08"), ("loaded_files", "2026-08")}
+
+    # October's fact disagrees with its staged rows: nothing changes, and a later attempt is free to load it.
+    before, right = published.version(), build.quality.reconcile_fact
+    monkeypatch.setattr(build.quality, "reconcile_fact", lambda staging, fact, summary: right(staging, fact.limit(3), summary))
+    assert refresh("2026-10", "2026-09", "2026-10") == (False, False, True, "2026-09", 9)
+    assert published.version() == before
+    monkeypatch.setattr(build.quality, "reconcile_fact", right)
+    assert refresh("2026-10", "2026-09", "2026-10") == (False, True, True, "2026-10", 5)
