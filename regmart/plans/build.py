@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from regmart.operators import quality, star
 from regmart.params import RunParams
 from regmart.plans.model import RegistryModel
-from regmart.plans.published import PublishedTables
+from regmart.sources.published import PublishedTables
 from regmart.session import work_dir
 from regmart.sources.tables import Tables
 

@@ -20,7 +20,7 @@ from regmart.operators import star
 from regmart.params import RunParams
 from regmart.plans.build import PublishRefused
 from regmart.plans.model import RegistryModel
-from regmart.plans.published import PublishedTables
+from regmart.sources.published import PublishedTables
 from regmart.session import work_dir
 from regmart.sources.ingest import checked_columns
 

@@ -2,15 +2,14 @@
 
 Registry extracts are headerless ``;``-separated Latin-1 text with every field
 quoted, quotes doubled inside fields and newlines allowed inside quotes.  They
-are read with a fixed all-text schema per entity; lines with the wrong number
-of fields land in a corrupt-record column and are quarantined.  A month is
-published only when the reject rate is within the limit, and publication
-replaces exactly that month's partition (dynamic partition overwrite), so a
-failed load leaves the previous copy in place and a rerun leaves one copy.
-
-Parsed rows are staged as Parquet before counting, which both survives the
-loss of an executor and avoids Spark's refusal to query the corrupt-record
-column alone.
+are read record by record (``records.py``) and parsed with a fixed all-text schema
+per entity; records with the wrong number of fields are quarantined with their
+file and line.  A month is published only when its reject rate is within the limit,
+and publication replaces exactly that month, so a failed load leaves the previous
+copy in place and a rerun leaves one copy.
+
+Parsed rows are staged as Parquet before counting, so nothing is parsed twice and
+the loss of an executor costs little.
 """
 
 from __future__ import annotations
@@ -19,13 +18,19 @@ import datetime as dt
 import re
 import unicodedata
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from regmart.functions.plan import broadcast_small
-from pyspark.sql.types import StringType, StructField, StructType
+from regmart.session import work_dir
+from regmart.sources.published import PublishedTables
+from regmart.sources.records import read_records
 
+# The registry's code lists: activities, towns, legal forms, reasons, countries and qualifications.
+CODE_LISTS = ("cnaes", "municipios", "naturezas", "motivos", "paises", "qualificacoes")
 # Fixed column order of each registry extract.
 REGISTRY_COLUMNS = {
     "registry_companies": ["cnpj_raiz", "razao_social", "natureza_jur", "qualificacao_resp",
@@ -38,7 +43,7 @@ REGISTRY_COLUMNS = {
         "ddd_fax", "fax", "email", "sit_especial", "dat_sit_especial"],
     "registry_tax_regime": ["cnpj_raiz", "opcao_simples", "dat_opcao_simples", "dat_exclusao_simples",
                             "opcao_mei", "dat_opcao_mei", "dat_exclusao_mei"],
-}
+} | {code_list: ["codigo", "descricao"] for code_list in CODE_LISTS}
 CORRUPT = "_registro_corrompido"
 # Largest share of rejected lines an entity may have and still be published.
 MAX_REJECT_RATE = 1e-4
@@ -47,90 +52,104 @@ MAX_REJECT_RATE = 1e-4
 NO_NULL_TOKEN = "\u0000"
 
 
-def registry_schema(entity: str) -> StructType:
-    cols = [StructField(c, StringType()) for c in REGISTRY_COLUMNS[entity]]
-    return StructType(cols + [StructField(CORRUPT, StringType())])
-
-
-def read_registry_text(spark: SparkSession, paths: list[str] | str, entity: str) -> DataFrame:
-    """Parse registry text files with the entity's fixed all-text schema.
+def read_registry_text(spark: SparkSession, files: list[tuple[str, str]], entity: str) -> DataFrame:
+    """Parse the registry text of (month, path) files with the entity's fixed all-text schema.
 
-    Adds ``_arquivo_origem`` (the file name); malformed lines keep their text
-    in the corrupt-record column.
+    Adds ``_arquivo_origem`` (the file name), ``_mes_referencia`` and ``_linha``; malformed
+    records keep their text in the corrupt-record column.
     """
-    df = (spark.read.schema(registry_schema(entity))
-          .option("sep", ";").option("quote", '"').option("escape", '"')
-          .option("multiLine", True).option("encoding", "ISO-8859-1")
-          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-          .option("nullValue", NO_NULL_TOKEN)
-          .csv(paths))
-    # Parts unpacked from an archive carry the archive's name before their suffix.
-    name = F.regexp_replace(F.col("_metadata.file_name"), r"__part[0-9]{5}\.txt$", "")
-    return df.withColumn("_arquivo_origem", name)
+    schema = ", ".join(f"{c} string" for c in [*REGISTRY_COLUMNS[entity], CORRUPT])
+    options = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+               "nullValue": NO_NULL_TOKEN}
+    return read_records(spark, files).select(
+        F.from_csv("registro", schema, options).alias("r"), F.col("arquivo").alias("_arquivo_origem"),
+        F.col("mes").alias("_mes_referencia"), F.col("linha").alias("_linha")).select("r.*", "_arquivo_origem", "_mes_referencia", "_linha")
 
 
 # Extract-date token in an archive name: D<last digit of the year><MMDD>.
 EXTRACT_TOKEN = r"D([0-9])([0-9]{2})([0-9]{2})"
 
 
-def extract_date_from_name(name: F.Column, month: str) -> F.Column:
+def extract_date_from_name(name: Column, month: Column) -> Column:
     """Extract date from a ``D<y><MMDD>`` name token, the year's last digit
     resolved against the snapshot year; NULL without a valid token."""
-    ref = int(month[:4])
+    ref = F.substring(month, 1, 4).cast("int")
     y = F.regexp_extract(name, EXTRACT_TOKEN, 1)
-    year = F.lit(ref) - F.pmod(F.lit(ref) - y.try_cast("int"), F.lit(10))
+    year = ref - F.pmod(ref - y.try_cast("int"), F.lit(10))
     txt = F.concat(year.cast("string"), F.regexp_extract(name, EXTRACT_TOKEN, 2),
                    F.regexp_extract(name, EXTRACT_TOKEN, 3))
     return F.when(y != "", F.try_to_date(txt, "yyyyMMdd"))
 
 
-def stamp_lineage(df: DataFrame, month: str, ingested_at: dt.datetime,
-                  extract_dates: DataFrame | None = None) -> DataFrame:
-    """Add the month, extract date and ingest instant.
+FILE = ("_mes_referencia", "_arquivo_origem")
 
-    ``extract_dates`` (file name, date) overrides the date read from the name
-    token, for deliveries whose manifest states it.
+
+def stamp_lineage(df: DataFrame, ingested_at: dt.datetime, extract_dates: DataFrame | None = None) -> DataFrame:
+    """Add the extract date and the ingest instant.
+
+    ``extract_dates`` (month, file name, date) overrides the date read from the
+    name token, for deliveries whose manifest states it.
     """
-    out = df.withColumn("_mes_referencia", F.lit(month)).withColumn(
-        "_data_referencia", extract_date_from_name(F.col("_arquivo_origem"), month))
+    out = df.withColumn("_data_referencia", extract_date_from_name(F.col("_arquivo_origem"), F.col("_mes_referencia")))
     if extract_dates is not None:
-        ed = broadcast_small(extract_dates.select(F.col("_arquivo_origem"), F.col("_data_referencia").alias("_d")))
-        out = out.join(ed, "_arquivo_origem", "left").withColumn(
+        ed = broadcast_small(extract_dates.select(*FILE, F.col("_data_referencia").alias("_d")))
+        out = out.join(ed, list(FILE), "left").withColumn(
             "_data_referencia", F.coalesce("_d", "_data_referencia")).drop("_d")
     return out.withColumn("_ingerido_em", F.lit(ingested_at).cast("timestamp_ntz"))
 
 
-def load_registry_month(spark: SparkSession, entity: str, paths: list[str], month: str,
-                        out_root: str, staging_root: str, ingested_at: dt.datetime | None = None,
-                        extract_dates: DataFrame | None = None,
-                        max_reject_rate: float = MAX_REJECT_RATE) -> DataFrame:
-    """Load one entity's files for a month; publish if the reject rate allows.
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def stage_registry(spark: SparkSession, entity: str, files: list[tuple[str, str]], published: PublishedTables,
+                   ingested_at: dt.datetime | None = None, extract_dates: DataFrame | None = None,
+                   max_reject_rate: float = MAX_REJECT_RATE) -> DataFrame:
+    """Load one entity's (month, path) files and stage each month whose reject rate allows it.
 
-    Returns one row per file: (entidade, arquivo, linhas_lidas,
-    linhas_rejeitadas, publicado).  Rejected lines are kept under
-    ``<staging_root>/quarantine`` with their file name.
+    Returns one row per file: (entidade, mes_referencia, arquivo, linhas_lidas,
+    linhas_rejeitadas, publicado).  Malformed lines are staged as the table
+    ``<entity>_rejeitados``, with their file and line, also for refused months.
     """
-    at = ingested_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    parsed = stamp_lineage(read_registry_text(spark, paths, entity), month, at, extract_dates)
-    run = f"{staging_root.rstrip('/')}/{entity}-{month}-{uuid.uuid4().hex[:8]}"
-    parsed.write.mode("overwrite").parquet(f"{run}/parsed")
-    staged = spark.read.parquet(f"{run}/parsed")
-    bad = F.col(CORRUPT).isNotNull()
-    staged.filter(bad).select("_arquivo_origem", "_mes_referencia", F.col(CORRUPT).alias("linha")) \
-        .write.mode("overwrite").parquet(f"{run}/quarantine")
-    per_file = staged.groupBy("_arquivo_origem").agg(
-        F.count_if(~bad).alias("linhas_lidas"), F.count_if(bad).alias("linhas_rejeitadas"))
-    totals = per_file.agg(F.sum("linhas_lidas").alias("k"), F.sum("linhas_rejeitadas").alias("r")).collect()[0]
-    kept, rejected = totals["k"] or 0, totals["r"] or 0
-    publish = kept > 0 and rejected / (kept + rejected) <= max_reject_rate
-    if publish:
-        cols = REGISTRY_COLUMNS[entity] + ["_arquivo_origem", "_mes_referencia", "_data_referencia",
-                                            "_ingerido_em"]
-        (staged.filter(~bad).select(*cols).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_mes_referencia")
-         .parquet(f"{out_root.rstrip('/')}/{entity}"))
-    return per_file.select(F.lit(entity).alias("entidade"), F.col("_arquivo_origem").alias("arquivo"),
-                           "linhas_lidas", "linhas_rejeitadas", F.lit(publish).alias("publicado"))
+    run = work_dir(spark, f"{entity}-{uuid.uuid4().hex}")
+    stamp_lineage(read_registry_text(spark, files, entity), ingested_at or utc_now(), extract_dates).write.parquet(run)
+    parsed, bad = spark.read.parquet(run), F.col(CORRUPT).isNotNull()
+    per_file = parsed.groupBy(*FILE).agg(F.count_if(~bad).alias("linhas_lidas"), F.count_if(bad).alias("linhas_rejeitadas"))
+    counts, names = {}, {(month, path.rsplit("/", 1)[-1]) for month, path in files}
+    for r in per_file.collect():  # one row per file
+        counts[r["_mes_referencia"], r["_arquivo_origem"]] = r["linhas_lidas"], r["linhas_rejeitadas"]
+    accepted = set()
+    for month in sorted({month for month, _ in files}):
+        kept, rejected = map(sum, zip((0, 0), *[n for (m, _), n in counts.items() if m == month]))
+        rows = parsed.where(F.col("_mes_referencia") == month)
+        if rejected:
+            published.stage(f"{entity}_rejeitados", rows.where(bad).select(
+                *FILE, F.col("_linha").alias("linha"), F.col(CORRUPT).alias("registro")), month)
+        if kept and rejected / (kept + rejected) <= max_reject_rate:
+            accepted.add(month)
+            published.stage(entity, rows.where(~bad).drop(CORRUPT, "_linha"), month)
+    return spark.createDataFrame(
+        [(entity, month, name, *counts.get((month, name), (0, 0)), month in accepted) for month, name in sorted(names)],
+        "entidade string, mes_referencia string, arquivo string, linhas_lidas long, linhas_rejeitadas long, publicado boolean")
+
+
+def load_registry(spark: SparkSession, files: dict[str, list[tuple[str, str]]], out_root: str, **options) -> DataFrame:
+    """Load the (month, path) files of each entity and publish the accepted months under ``out_root`` together."""
+    published = PublishedTables(spark, out_root)
+    loaded = reduce(DataFrame.unionByName, [
+        stage_registry(spark, entity, paths, published, **options) for entity, paths in files.items()])
+    published.publish()
+    return loaded
+
+
+def published_code_lists(spark: SparkSession, root: str) -> DataFrame:
+    """All published code lists as one table, every line as it was in its file."""
+    published = PublishedTables(spark, root)
+    none = spark.createDataFrame([], "entidade string, codigo string, descricao string, arquivo string, mes_referencia string")
+    return reduce(DataFrame.unionByName, [none] + [
+        published.read(entity).select(F.lit(entity).alias("entidade"), "codigo", "descricao", F.col("_arquivo_origem").alias("arquivo"),
+                                      F.col("_mes_referencia").alias("mes_referencia"))
+        for entity in CODE_LISTS if entity in published.names()])
 
 
 # ---------------------------------------------------------------- lookups
@@ -166,14 +185,17 @@ def read_lookup_csv(spark: SparkSession, path: str, ingested_at: dt.datetime | N
     Any parse error fails the load (FAILFAST); duplicate names after
     normalization and empty files are refused.
     """
-    at = ingested_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("mode", "FAILFAST").option("inferSchema", False).option("encoding", "UTF-8")
-           .option("nullValue", NO_NULL_TOKEN).csv(path))
-    names = [snake_case(c) for c in raw.columns]
+    at = ingested_at or utc_now()
+    reader = (spark.read.option("multiLine", True).option("escape", '"').option("mode", "FAILFAST")
+              .option("encoding", "UTF-8").option("nullValue", NO_NULL_TOKEN))
+    # Spark renames repeated headers, so the header is read as a row, too.
+    header = reader.csv(path).first()
+    names = [snake_case(c or "") for c in header or ()]
     if len(set(names)) != len(names):
         raise LoadRefused(f"{path}: duplicate column names after normalization: {names}")
-    df = raw.toDF(*names).dropna(how="all")
+    if not names:
+        raise LoadRefused(f"{path}: no header")
+    df = reader.option("header", True).csv(path).toDF(*names).dropna(how="all")
     return (df.withColumn("_arquivo_origem", F.col("_metadata.file_name"))
             .withColumn("_ingerido_em", F.lit(at).cast("timestamp_ntz")))
 
@@ -219,7 +241,7 @@ def read_stat_json(spark: SparkSession, paths: list[str], ingested_at: dt.dateti
     The slices of one load must share one period (``d3c``); a load mixing
     periods is refused.
     """
-    at = ingested_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = ingested_at or utc_now()
     schema = StructType([StructField(c.upper(), StringType()) for c in CUBE_COLUMNS])
     df = spark.read.schema(schema).option("multiLine", True).json(paths)
     df = df.toDF(*[c.lower() for c in df.columns])
@@ -246,39 +268,6 @@ def load_stat_cube(spark: SparkSession, loads: list[list[str]], out_path: str,
         F.count(F.lit(1)).alias("celulas"), F.count_if(F.col("v") == "X").alias("suprimidas"))
 
 
-# ---------------------------------------------------------------- ledger
-
-def file_identities(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """(arquivo, bytes, sha256) per file, hashed by the executors."""
-    return (spark.read.format("binaryFile").load(paths)
-            .select(F.element_at(F.split("path", "/"), -1).alias("arquivo"),
-                    F.col("length").alias("bytes"), F.sha2("content", 256).alias("sha256")))
-
-
-def reload_decisions(current: DataFrame, previous: DataFrame | None, published: DataFrame) -> DataFrame:
-    """Per (entity, month): reload when its file identities changed or its partition is missing.
-
-    ``current`` and ``previous`` hold (entidade, mes_referencia, arquivo,
-    bytes, sha256); ``published`` holds the (entidade, mes_referencia) pairs
-    present in the published tables.
-    """
-    def idset(df: DataFrame) -> DataFrame:
-        return df.groupBy("entidade", "mes_referencia").agg(
-            F.sort_array(F.collect_list(F.struct("arquivo", "bytes", "sha256"))).alias("ids"))
-
-    cur = idset(current)
-    if previous is None:
-        prev = cur.limit(0).withColumnRenamed("ids", "prev_ids")
-    else:
-        prev = idset(previous).withColumnRenamed("ids", "prev_ids")
-    pub = published.select("entidade", "mes_referencia").distinct().withColumn("_pub", F.lit(True))
-    return (cur.join(prev, ["entidade", "mes_referencia"], "left")
-            .join(pub, ["entidade", "mes_referencia"], "left")
-            .select("entidade", "mes_referencia",
-                    (F.col("prev_ids").isNull() | (F.col("ids") != F.col("prev_ids"))
-                     | F.col("_pub").isNull()).alias("recarregar")))
-
-
 # ---------------------------------------------------------------- publishing
 
 class ContractViolation(ValueError):

@@ -14,16 +14,24 @@ rules can remove them.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmart.sources.tables import path_exists
-
 MANIFEST = "versao long, lote string, tabela string, mes string, pasta string"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    if "://" not in path:
+        return os.path.exists(path)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
 class PublishedTables:
     """The tables published under a folder, and the ones about to be."""
 

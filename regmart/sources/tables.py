@@ -1,7 +1,7 @@
 """Access to the landed tables and resolution of the snapshot month.
 
-Tables live under one root folder as ``<root>/<name>.parquet`` (a file or a
-folder of part files).  Optional statistics tables read as empty frames with
+Tables live under one root folder, as the loaders published them or as
+``<root>/<name>.parquet`` (a file or a folder of part files).  Optional statistics tables read as empty frames with
 their declared columns when missing, so enrichment degrades to NULL columns
 rather than failing the run.
 """
@@ -9,7 +9,6 @@ rather than failing the run.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from regmart.params import MONTH_PATTERN
+from regmart.sources.published import PublishedTables, path_exists
 
 REGISTRY_TABLES = ("registry_establishments", "registry_companies", "registry_tax_regime",
                    "registry_code_lists")
@@ -41,15 +41,6 @@ def optional_schema(name: str) -> StructType:
     return StructType(cols)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 class Tables:
     """Lazy readers for the tables under ``root``."""
 
@@ -61,7 +52,10 @@ class Tables:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        """The table as the loaders published it, else from a file or folder of its own."""
         p = self.path(name)
+        if path_exists(self.spark, f"{self.root}/_manifest") and name in (published := PublishedTables(self.spark, self.root)).names():
+            return published.read(name)
         if name in OPTIONAL_TABLE_COLUMNS and not path_exists(self.spark, p):
             return self.spark.createDataFrame([], optional_schema(name))
         return self.spark.read.parquet(p)

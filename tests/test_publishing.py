@@ -11,7 +11,7 @@ from regmart.operators import history, star
 from regmart.params import RunParams
 from regmart.plans import jobs, publish
 from regmart.plans.build import PublishRefused
-from regmart.plans.published import PublishedTables
+from regmart.sources.published import PublishedTables
 from regmart.sources.ingest import ContractViolation
 
 

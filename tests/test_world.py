@@ -11,7 +11,7 @@ import pytest
 
 from regmart.params import RunParams
 from regmart.plans import build, checks, jobs
-from regmart.plans.published import PublishedTables
+from regmart.sources.published import PublishedTables
 from world import BAKERY, BREAD_WHOLESALE, MILL, PERSONAL_ID, deliver
 
 CASE = RunParams(case_activity=BAKERY, case_town="Pedra Lisa", case_state="SC",
