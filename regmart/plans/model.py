@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from regmart.functions.plan import hint_if_small
 from regmart.operators import conform, marts, profile, staging, star
 from regmart.params import RunParams
+from regmart.plans.kept_history import kept_history
 from regmart.session import ensure_checkpoint_dir
 from regmart.sources.tables import MonthInfo, Tables, month_catalog, resolve_as_of, resolve_month
 
@@ -244,12 +245,16 @@ class RegistryModel:
 
     @cached_property
     def monthly_summary_all(self) -> DataFrame:
-        """The monthly history of every month: the published table when given,
-        else rebuilt from the raw extracts in one plan."""
+        """The monthly history of every month: the published table when given, else the kept one.
+
+        Under an as-of date of its own, a run rebuilds every month instead.
+        """
         if self.params.history_path:
             cols = star.monthly_summary(self.fact_wide).columns
             return self.spark.read.parquet(self.params.history_path).select(*cols)
-        return star.monthly_summary(self.fact_wide_months())
+        if self.params.as_of:
+            return star.monthly_summary(self.fact_wide_months())
+        return kept_history(self)
 
     @cached_property
     def monthly_summary(self) -> DataFrame:

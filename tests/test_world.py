@@ -11,6 +11,7 @@ import pytest
 
 from regmart.params import RunParams
 from regmart.plans import build, checks, jobs
+from regmart.plans.model import RegistryModel
 from regmart.sources.published import PublishedTables
 from world import BAKERY, BREAD_WHOLESALE, MILL, PERSONAL_ID, deliver
 
@@ -153,6 +154,20 @@ def test_metrics_read_a_published_history(spark, root):
     assert rows(None) == rows(RunParams(history_path=folder))
 
 
+def test_kept_history_rebuilds_only_changed_months(spark, monkeypatch):
+    root, built = tempfile.mkdtemp(prefix="regmart-kept-"), []
+    right = RegistryModel.fact_wide_months
+    monkeypatch.setattr(RegistryModel, "fact_wide_months", lambda m, months=None: (built.append(months), right(m, months))[1])
+    for landed, total, changed in ((["2026-08"], {"2026-08": 4}, [["2026-08"]]), (["2026-08"], {"2026-08": 4}, []),
+                                   (["2026-08", "2026-10"], {"2026-08": 4, "2026-10": 5}, [["2026-10"]]),
+                                   (["2026-10"], {"2026-10": 5}, [])):
+        deliver(spark, root, landed)
+        built.clear()
+        summary = jobs.monthly_summary(spark, root)
+        assert history(summary) == total and built == changed
+        assert not [f for f in jobs.snapshot_metrics(spark, root).inputFiles() if "registry_establishments" in f]
+
+
 def test_monthly_builds_share_a_folder(spark, monkeypatch):
     root, out = tempfile.mkdtemp(prefix="regmart-months-"), tempfile.mkdtemp(prefix="regmart-marts-")
     published = PublishedTables(spark, out)
