@@ -311,36 +311,16 @@ FLAT_COLUMNS = ["cnpj_raiz", "cnpj_completo", "nome", "natureza_juridica", "port
                 "microrregiao_municipio", "mesorregiao_municipio", "uf", "situacao", "idade_atual"]
 
 
-def row_hash(cols: list[str]) -> Column:
-    """A null-aware 64-bit row hash: each value is hashed with its NULL flag.
+def diff_tables(published: DataFrame, rebuilt: DataFrame, cols: list[str]) -> DataFrame:
+    """Two-way multiset difference: one row per surplus copy of a row on either side.
 
-    Plain ``xxhash64(a, b)`` skips NULLs, so ('x', NULL) and (NULL, 'x')
-    would collide.
+    Published rows count +1 and rebuilt ones -1.  Grouping makes NULL equal NULL, and
+    each side is read once.
     """
-    parts = []
-    for c in cols:
-        parts += [F.col(c).isNull(), F.col(c)]
-    return F.xxhash64(*parts)
-
-
-def diff_tables(published: DataFrame, rebuilt: DataFrame, cols: list[str], key: str) -> DataFrame:
-    """Two-way multiset difference, compared on narrow (key, row hash) pairs.
-
-    Only (key, hash) pairs are shuffled for the comparison; full rows are
-    fetched back just for the pairs that differ.
-    """
-    a = published.select(*cols).withColumn("_h", row_hash(cols))
-    b = rebuilt.select(*cols).withColumn("_h", row_hash(cols))
-    only_a = a.select(key, "_h").exceptAll(b.select(key, "_h"))
-    only_b = b.select(key, "_h").exceptAll(a.select(key, "_h"))
-
-    def back(diff: DataFrame, side: DataFrame, label: str) -> DataFrame:
-        rows = side.dropDuplicates([key, "_h"])
-        found = diff.select(F.col(key).alias("_diff_key"), F.col("_h").alias("_diff_h"))
-        same = F.col("_diff_key").eqNullSafe(F.col(key)) & (F.col("_diff_h") == F.col("_h"))
-        return found.join(rows, same).select(F.lit(label).alias("lado"), *cols)
-
-    return back(only_a, a, "so_publicada").unionByName(back(only_b, b, "so_reconstruida"))
+    signed = published.select(*cols, F.lit(1).alias("_n")).unionByName(rebuilt.select(*cols, F.lit(-1).alias("_n")))
+    surplus = signed.groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    side = F.when(F.col("_n") > 0, "so_publicada").otherwise("so_reconstruida")
+    return surplus.select(side.alias("lado"), *cols, F.explode(F.sequence(F.lit(1), F.abs("_n"))).alias("_copia")).drop("_copia")
 
 
 # An independent derivation of the flat table, written in SQL straight over the raw tables.
@@ -451,8 +431,7 @@ def rebuild_flat(spark: SparkSession, est_raw: DataFrame, comp_raw: DataFrame, c
 def join_loss_audit(enriched: DataFrame, flat: DataFrame, est_raw_month: DataFrame,
                     companies: DataFrame) -> DataFrame:
     """Establishments the flat table drops, with reasons; and names changed by trimming."""
-    dropped = enriched.filter(~(F.col("tem_empresa") & F.col("tem_natureza") & F.col("tem_cnae_bd")
-                                & F.col("tem_municipio_bd"))).select(
+    dropped = enriched.join(flat.select("cnpj_completo"), "cnpj_completo", "left_anti").select(
         F.lit("descarte").alias("tipo"), "cnpj_completo",
         (~F.col("tem_empresa")).alias("sem_empresa"),
         (F.col("tem_empresa") & ~F.col("tem_natureza")).alias("sem_natureza"),

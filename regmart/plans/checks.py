@@ -16,6 +16,7 @@ from regmart.operators import quality, rules
 from regmart.params import RunParams
 from regmart.plans import jobs
 from regmart.plans.model import RegistryModel
+from regmart.session import kept_dir
 
 REGISTRY = ("registry_establishments", "registry_companies", "registry_tax_regime")
 
@@ -85,7 +86,7 @@ def flat_table_parity(spark: SparkSession, root: str, params: RunParams | None =
         spark, m.raw("registry_establishments"), m.raw("registry_companies"),
         m.raw("registry_code_lists"), m.raw("activity_hierarchy"), m.raw("town_lookup"),
         m.month, m.as_of)
-    return quality.diff_tables(m.flat, rebuilt, quality.FLAT_COLUMNS, "cnpj_completo")
+    return quality.diff_tables(m.flat, rebuilt, quality.FLAT_COLUMNS)
 
 
 def join_loss_audit(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
@@ -163,6 +164,14 @@ SUITE = {
 }
 
 
+# Checks that say nothing once another one has failed; they are skipped then.
+NEEDS = {
+    "flat_table_parity": "check_unique",
+    "series_integrity": "reconcile_totals",
+    "mart_invariants": "reconcile_totals",
+}
+
+
 def _failing_rows(name: str, df: DataFrame) -> DataFrame:
     """Rows of a check that count as failures (some checks list every column)."""
     if name == "check_columns":
@@ -173,6 +182,8 @@ def _failing_rows(name: str, df: DataFrame) -> DataFrame:
         return df.filter((F.col("nivel") != "ok") | F.col("extrato_desatualizado") | F.col("mes_vazio"))
     if name == "series_integrity":
         return df.filter(F.col("nivel") == "erro")
+    if name == "reconcile_totals":  # census classes need not add up to their totals
+        return df.filter(F.col("verificacao") != "cempre_classes")
     return df
 
 
@@ -182,8 +193,8 @@ def quality_run(spark: SparkSession, root: str, params: RunParams | None = None,
 
     Each check runs as its own Spark job and only its count of failing rows
     comes back (one number per check), so no plan holds the whole suite and
-    the returned table does not rerun the checks.  With ``history_dir`` the
-    rows are appended to a history table partitioned by ``run_id``.
+    the returned table does not rerun the checks.  The rows are appended to a
+    history partitioned by ``run_id``: in ``history_dir``, else in the shared work folder.
     """
     m = _m(spark, root, params)
     rid = run_id or uuid.uuid4().hex[:12]
@@ -198,38 +209,34 @@ def quality_run(spark: SparkSession, root: str, params: RunParams | None = None,
         "mart_invariants": mart_invariants, "dimension_invariants": dimension_invariants,
         "output_privacy_scan": output_privacy_scan,
     }
-    results = []
+    results, failed = [], set()
     for name, run in runners.items():
-        failing = _failing_rows(name, run(spark, root, params)).count()
+        # A check whose prerequisite failed or was skipped is skipped: it has no count.
+        failing = None if NEEDS.get(name) in failed else _failing_rows(name, run(spark, root, params)).count()
+        if failing is None or failing and SUITE[name] == "erro":
+            failed.add(name)
         results.append((rid, m.month, name, SUITE[name], failing))
     rows = spark.createDataFrame(
         results, "run_id string, mes_referencia string, verificacao string, severidade string, "
                  "linhas_com_falha long")
-    status = (F.when(F.col("linhas_com_falha") == 0, "passou")
+    status = (F.when(F.col("linhas_com_falha").isNull(), "pulado").when(F.col("linhas_com_falha") == 0, "passou")
               .when(F.col("severidade") == "erro", "falhou").otherwise("alerta"))
     out = rows.withColumn("status", status)
-    if history_dir:
-        out.write.mode("append").partitionBy("run_id").parquet(history_dir)
+    out.write.mode("append").partitionBy("run_id").parquet(history_dir or kept_dir(spark, "quality-history", root))
     return out
 
 
 def quality_totals(history: DataFrame) -> DataFrame:
-    """Per run: checks passed, warned and failed, and failing rows."""
+    """Per run: checks passed, warned, failed and skipped, and failing rows."""
     return history.groupBy("run_id", "mes_referencia").agg(
         F.count_if(F.col("status") == "passou").alias("passou"),
         F.count_if(F.col("status") == "alerta").alias("alerta"),
         F.count_if(F.col("status") == "falhou").alias("falhou"),
+        F.count_if(F.col("status") == "pulado").alias("pulado"),
         F.sum("linhas_com_falha").alias("linhas_com_falha"))
 
 
 def quality_summary(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
-    """Run the suite once into a history table and report that run's totals.
-
-    The history is appended under the shared checkpoint folder, partitioned
-    by run, and the totals are read back from it, as a scheduled run would.
-    """
-    from regmart.session import ensure_checkpoint_dir
-
-    history = ensure_checkpoint_dir(spark).rstrip("/") + f"/quality-history-{uuid.uuid4().hex[:8]}"
-    quality_run(spark, root, params, history_dir=history)
-    return quality_totals(spark.read.parquet(history))
+    """Run the suite once and report the totals of every run in the history so far."""
+    quality_run(spark, root, params)
+    return quality_totals(spark.read.parquet(kept_dir(spark, "quality-history", root)))

@@ -19,6 +19,7 @@ from regmart.params import RunParams
 from regmart.plans.model import RegistryModel
 from regmart.functions.plan import broadcast_small
 from regmart.session import work_dir
+from regmart.sources.published import PublishedTables
 
 
 def model(spark: SparkSession, root: str, params: RunParams | None = None) -> RegistryModel:
@@ -485,8 +486,11 @@ def rules_long(spark: SparkSession, root: str, params: RunParams | None = None)
     return long.checkpoint(eager=True)
 
 
-def rules_report(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
-    """Summary of the thirty rules; refuses malformed outputs or id-like breakdowns."""
+def written_rules_report(spark: SparkSession, root: str, out_dir: str, params: RunParams | None = None) -> PublishedTables:
+    """Publish the rules' summary and their top 20 breakdowns together, by month.
+
+    Malformed outputs or breakdowns that look like ids are refused, and nothing is published.
+    """
     long = rules_long(spark, root, params)
     if rules.validate(long).limit(1).count():
         raise rules.RuleOutputError("a rule output has negative counts or more violations than rows")
@@ -494,12 +498,21 @@ def rules_report(spark: SparkSession, root: str, params: RunParams | None = None
         F.regexp_extract("_p", "^[^=]*=(.*)$", 1).alias("_v"))
     if values.filter(quality.id_like(F.col("_v"))).limit(1).count():
         raise rules.RuleOutputError("a rule breakdown holds id-like values; report refused")
-    return rules.rules_summary(long)
+    published, month = PublishedTables(spark, out_dir), model(spark, root, params).month
+    published.stage("rules_summary", rules.rules_summary(long), month)
+    published.stage("rules_top_breakdowns", rules.top_breakdowns(long, 20), month)
+    published.publish()
+    return published
+
+
+def rules_report(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """Summary of the thirty rules, from a report written to a fresh folder."""
+    return written_rules_report(spark, root, work_dir(spark, f"rules-{uuid.uuid4().hex}"), params).read("rules_summary")
 
 
 def rules_top_breakdowns(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
-    """The 20 breakdowns with most violations per rule."""
-    return rules.top_breakdowns(rules_long(spark, root, params), 20)
+    """The 20 breakdowns with most violations per rule, from a report written to a fresh folder."""
+    return written_rules_report(spark, root, work_dir(spark, f"rules-{uuid.uuid4().hex}"), params).read("rules_top_breakdowns")
 
 
 # ---------------------------------------------------------------- golden profiles

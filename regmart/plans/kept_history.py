@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
-from hashlib import sha256
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regmart.operators import star
-from regmart.session import work_dir
+from regmart.session import kept_dir, work_dir
 from regmart.sources.published import PublishedTables
 
 if TYPE_CHECKING:
@@ -42,8 +41,7 @@ def input_states(m: RegistryModel) -> dict[str, str]:
 
 def kept_history(m: RegistryModel) -> DataFrame:
     """History rows of every month held, read from the kept history once it is up to date."""
-    name = sha256(m.tables.root.encode()).hexdigest()[:16]
-    published, states = PublishedTables(m.spark, work_dir(m.spark, f"kept-history-{name}")), input_states(m)
+    published, states = PublishedTables(m.spark, kept_dir(m.spark, "monthly-history", m.tables.root)), input_states(m)
     known = {r["mes"]: r["estado"] for r in published.read("states").collect()} if "states" in published.names() else {}
     changed = sorted(month for month, state in states.items() if known.get(month) != state)
     if changed:

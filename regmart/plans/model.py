@@ -11,6 +11,7 @@ lets the month reach the Parquet scan as a literal filter.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from regmart.functions.plan import hint_if_small
 from regmart.operators import conform, marts, profile, staging, star
 from regmart.params import RunParams
 from regmart.plans.kept_history import kept_history
-from regmart.session import ensure_checkpoint_dir
+from regmart.session import ensure_checkpoint_dir, work_dir
 from regmart.sources.tables import MonthInfo, Tables, month_catalog, resolve_as_of, resolve_month
 
 
@@ -40,8 +41,10 @@ class RegistryModel:
 
     @staticmethod
     def materialize(df: DataFrame) -> DataFrame:
-        """Write a table many later plans read into the shared checkpoint folder."""
-        return df.checkpoint(eager=True)
+        """Write a table that many later plans read as Parquet, so that each reads only its columns."""
+        path = work_dir(df.sparkSession, f"table-{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     @staticmethod
     def small_table(df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +70,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A folder under the shared checkpoint folder for a job's own outputs."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}"
+
+
+def kept_dir(spark: SparkSession, name: str, root: str) -> str:
+    """A folder for what jobs keep between runs over the tables under ``root``."""
+    return work_dir(spark, f"{name}-{sha256(root.rstrip('/').encode()).hexdigest()[:16]}")

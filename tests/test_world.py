@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 
+from regmart.operators import quality
 from regmart.params import RunParams
 from regmart.plans import build, checks, jobs
 from regmart.plans.model import RegistryModel
@@ -90,8 +91,40 @@ def test_rule_totals(spark, root, rule, expected):
 
 
 def test_rules_report(spark, root):
-    report = by(jobs.rules_report(spark, root), "regra")
+    published = jobs.written_rules_report(spark, root, tempfile.mkdtemp(prefix="regmart-rules-"))
+    report = by(published.read("rules_summary", "2026-09"), "regra")
     assert len(report) == 30 and report["rule_town_known"]["pct_violacoes"] == round(100 / 9, 2)
+    top = published.read("rules_top_breakdowns").where("regra = 'rule_town_known'").orderBy("posto").collect()
+    assert [(r["posto"], r["violacoes"]) for r in top][:2] == [(1, 1), (2, 0)]
+
+
+def test_quality_history(spark, root, monkeypatch):
+    rows = spark.range(2)
+    for name in checks.SUITE:
+        found = rows if name in ("check_unique", "check_coverage") else rows.limit(0)
+        monkeypatch.setattr(checks, name, lambda *_, found=found: found)
+    monkeypatch.setattr(checks, "_failing_rows", lambda name, df: df)
+    monkeypatch.setattr(checks.quality, "check_company_ids", lambda df: rows.limit(0))
+    first = by(checks.quality_run(spark, root), "verificacao")
+    assert {n: r["status"] for n, r in first.items() if r["status"] != "passou"} == {
+        "check_unique": "falhou", "check_coverage": "alerta", "flat_table_parity": "pulado"}
+    totals = checks.quality_summary(spark, root).collect()
+    assert [(r["passou"], r["alerta"], r["falhou"], r["pulado"], r["linhas_com_falha"]) for r in totals] == [(13, 1, 1, 1, 4)] * 2
+
+
+def test_altered_values_and_lost_rows_are_found(spark, root):
+    rows = [("a", 1.0, None), ("a", 1.0, None), ("b", 2.0, "x"), ("c", None, None)]
+    table = lambda rows: spark.createDataFrame(rows, "id string, v double, w string")
+    diff = lambda a, b: sorted(map(str, map(tuple, quality.diff_tables(table(a), table(b), ["id", "v", "w"]).collect())))
+    assert diff(rows, rows[::-1]) == []
+    assert diff(rows, [*rows[:2], ("b", 2.5, "x"), rows[3]]) == ["('so_publicada', 'b', 2.0, 'x')", "('so_reconstruida', 'b', 2.5, 'x')"]
+    assert diff(rows, rows[1:]) == ["('so_publicada', 'a', 1.0, None)"]
+
+    m = RegistryModel(spark, root)
+    lost = m.flat.where("cnpj_raiz != '70500600'")  # as if the mill had been lost for no known reason
+    audit = by(quality.join_loss_audit(m.enriched, lost, m.raw_month("registry_establishments"), m.company_staging)
+               .where("tipo = 'descarte'"), "cnpj_completo")
+    assert not any(audit["705006000001"][2:]) and audit["709001000001"]["sem_municipio"]
 
 
 def test_ids(spark, root):
