@@ -153,7 +153,7 @@ def score_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     ends = known.count()
     distinct, occurrences = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     train_tokens = occurrences + ends
-    unit = log10(max(1, train_tokens + distinct + (ends > 0)))
+    unit = log10(train_tokens + distinct + (ends > 0) + 1)  # the end mark is a distinct token, too
     pairs = materialize(id_pairs(counts, tokenizer_json))
     shares = docs.sparkSession.sparkContext.broadcast(
         word_shares(counts, pairs, ends, train_tokens, _subwords(tokenizer_json)))

@@ -1,6 +1,6 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The mix is cut into blocks of equally many words.  Each block goes to the
+The mix is cut into blocks of nearly equally many words.  Each block goes to the
 source with the highest quotient of its target over 1, 3, 5, ..., so every
 output shard (a run of consecutive blocks) has an integer quota per source and
 close to the target proportions.  A source's documents lie in a seeded order;
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,6 +62,18 @@ def shard_quotas(targets: Sequence[float], shards: int = OUTPUT_SHARDS,
     return quotas
 
 
+def shard_ends(sizes: Sequence[int], targets: Sequence[float]) -> list[list[int]]:
+    """For each source, how many of its words the output shards have taken up to each one's end.
+
+    Its blocks are as long as it takes to end at the target.  A source too small for a block goes into one shard.
+    """
+    out = []
+    for i, (size, target, quota) in enumerate(zip(sizes, targets, shard_quotas(targets))):
+        blocks = quota if any(quota) else [int(shard == i % OUTPUT_SHARDS) for shard in range(OUTPUT_SHARDS)]
+        out.append([min(round(target * done / sum(blocks)), MAX_REPEATS * size) for done in accumulate(blocks)])
+    return out
+
+
 def mix_documents(docs: DataFrame, keep: Sequence[str] = ("doc_id",), seed: int = 7) -> DataFrame:
     """Words taken of every document, with the ``keep`` columns in a struct named record.
 
@@ -84,15 +97,7 @@ def mix_documents(docs: DataFrame, keep: Sequence[str] = ("doc_id",), seed: int
     sizes.sort(key=lambda s: (s[0] is None, s[0] or ""))
 
     targets = source_targets([n for _, n in sizes])
-    quotas = shard_quotas(targets)
-    block = sum(targets) / (OUTPUT_SHARDS * BLOCKS_PER_SHARD)
-    plan = []
-    for (source, n), target, quota in zip(sizes, targets, quotas):
-        ends, blocks = [], 0
-        for q in quota:
-            blocks += q
-            ends.append(min(round(blocks * block), MAX_REPEATS * n))
-        plan.append((source, n, target, ends))
+    plan = [(source, n, target, ends) for (source, n), target, ends in zip(sizes, targets, shard_ends([n for _, n in sizes], targets))]
     plan = lookup_table(spark, plan, "plan_source string, source_size long, target double, ends array<long>")
 
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

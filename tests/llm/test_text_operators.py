@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 from math import log10
 
@@ -68,6 +69,29 @@ def test_main_text_keeps_blocks_beside_the_best():
     assert lines[:3] == ["Top", "Title", "Bare lines of text"] and lines[23:] == ["Quoted", "code", "Short", "One."]
 
 
+ARTICLE = "".join(f"<p>Part {i}, with words, and more of them.</p>" for i in range(9))
+LINES = [f"Part {i}, with words, and more of them." for i in range(9)]
+
+
+@pytest.mark.parametrize("page", [
+    "<body class=x><div class='page has-sidebar'>{}</div><div class=sidebar><p>Side, text.</p></div>",
+    "<article><div class='no-comments'>{}</div><div id=comments><p>I agree, fully.</p></div></article>",
+    "<form action=/ id=aspnet><div>{}</div><div class=newsletter><p>Your mail, please.</p></div></form>",
+    "<div class='widget'><main>{}</main></div><form><p>Name, please.</p></form>",
+    "<div>{}</div><div class='comments'>" + "<p>Yes, I do, too.</p>" * 6 + "</div>",
+])
+def test_main_text_keeps_articles_in_misnamed_wrappers(page):
+    assert main_text.main_text(page.format(ARTICLE)).split("\n") == LINES
+
+
+@pytest.mark.parametrize("page", ["<div>" * 100_000, "<a " * 100_000, "<p><b>" * 50_000, "<nav>" + "<li>" * 100_000, "<! " * 100_000,
+                                  "<div class='x>" * 50_000, "<ul><li>x" * 50_000 + "</b>" * 50_000])
+def test_main_text_takes_linear_time(page):
+    begin = time.process_time()
+    main_text.main_text(page + "text")
+    assert time.process_time() - begin < 10
+
+
 def test_quality_signals_and_cutoffs():
     text = "a b c x\na b c\n\na b c x"
     assert quality_rules.text_signals(text)[:5] == (11, 11, 0, 1, 11)
@@ -115,6 +139,15 @@ def test_source_targets_and_quotas():
     assert quotas == [[5, 5, 5], [3, 3, 3], [1, 1, 1]]
 
 
+def test_small_sources_meet_their_targets():
+    # Beside two very large sources, one is smaller than a block of the mix.
+    sizes = [4_000_000_000, 1_000_000_000, 20_000, 0, 3]
+    targets = mixing.source_targets(sizes)
+    for size, target, ends in zip(sizes, targets, mixing.shard_ends(sizes, targets)):
+        assert ends == sorted(ends) and len(ends) == mixing.OUTPUT_SHARDS
+        assert abs(ends[-1] - target) <= 0.01 * target + 1 and ends[-1] <= 2 * size
+
+
 def test_mix_meets_targets(docs, nothing):
     rows = mixing.mix_documents(docs).collect()
     assert len(rows) == len(ROWS)
@@ -280,7 +313,7 @@ def test_language_model(docs, nothing, tokenizer_json):
         if r["doc_id"] is not None:
             own = [counts[w] for w in texts[r["doc_id"]]] + [ends]
             assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(c > 0 for c in own), total)
-            assert r["base_score"] == pytest.approx(sum(log10((c + 1) / (total + len(counts) + 1)) for c in own))
+            assert r["base_score"] == pytest.approx(sum(log10((c + 1) / (total + len(counts) + 2)) for c in own))
         assert r["score"] < 0
     assert language_model.score_texts(nothing, tokenizer_json).count() == 0
 
