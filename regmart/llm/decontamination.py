@@ -60,7 +60,7 @@ def item_sketches(items: DataFrame, min_containment: float = MIN_CONTAINMENT) ->
 
 def contained_items(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Every item that a document contains: doc_id, text_key, item_id, containment."""
-    sketches = materialize(item_sketches(items, min_containment))
+    sketches = materialize(item_sketches(items, min_containment).withColumn("item", F.monotonically_increasing_id()))
     total = sketches.agg(F.sum(F.size("shingles"))).first()[0] or 0
     blocks = -(-total // BLOCK_SHINGLES) or 1
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
@@ -69,9 +69,11 @@ def contained_items(docs: DataFrame, items: DataFrame, min_containment: float =
     share = F.size(F.array_intersect("shingles", "doc_shingles")) / F.size("shingles")
 
     def search(block: int) -> DataFrame:
+        # An item's shingles are copied once, not with each entry of its sketch.
         part = sketches.where(F.pmod(F.xxhash64("shingles"), F.lit(blocks)) == block)
-        keys = F.broadcast(part.select("item_ids", "shingles", F.explode("sketch").alias("probe")))
-        return probes.join(keys, "probe").select("doc_id", "text_key", "item_ids", share.alias("containment")).where(
+        keys = F.broadcast(part.select("item", F.explode("sketch").alias("probe")))
+        lists = F.broadcast(part.select("item", "item_ids", "shingles"))
+        return probes.join(keys, "probe").join(lists, "item").select("doc_id", "text_key", "item_ids", share.alias("containment")).where(
             F.col("containment") >= min_containment)
 
     found = reduce(DataFrame.unionByName, [search(b) for b in range(blocks)]).distinct()

@@ -147,7 +147,8 @@ def train(docs: DataFrame, shares: Broadcast, tokenizer_json: str) -> Weights:
 def score_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Scores of every document by the word-count model and by the attention model, as log10 probabilities."""
     buckets, held_out = HELD_OUT
-    docs = docs.select("doc_id", "text", (id_bucket(F.col("doc_id"), buckets) == held_out).alias("held_out"))
+    # Ids travel as text: beside a NULL, pandas would round large numbers.
+    docs = docs.select(F.col("doc_id").cast("string"), "text", (id_bucket(F.col("doc_id"), buckets) == held_out).alias("held_out"))
     known = docs.where("not held_out")
     counts = materialize(word_counts(known))
     ends = known.count()
@@ -177,7 +178,7 @@ def score_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                     "score": log_probabilities(weights, lexicon, places) / np.log(10)})
 
     scored = materialize(docs.withColumn("text", F.coalesce("text", F.lit(""))).mapInPandas(
-        score, "doc_id long, held_out boolean, n_tokens long, n_frequent long, log_counts double, rare array<string>, score double"
+        score, "doc_id string, held_out boolean, n_tokens long, n_frequent long, log_counts double, rare array<string>, score double"
     ).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
     found = rare.join(shares_by_join(rare.select("word"), counts, pairs, shares, tokenizer_json), "word").groupBy("row").agg(
@@ -186,7 +187,7 @@ def score_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         (F.sum(F.col("times") * F.col("share")) / log(10)).alias("rare_shares"))
     end_log, end_known = log10(ends + 1), int(ends > 0)
     return scored.drop("rare").join(found, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
+        F.col("doc_id").cast("long"), "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + end_known).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0)) + end_log - F.col("n_tokens") * unit).alias("base_score"),

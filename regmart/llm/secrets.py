@@ -36,6 +36,7 @@ KINDS = ("assign", "access", "hex", "learned")
 
 SAMPLE_DOCUMENTS = 20_000  # documents whose ordinary runs are used for learning, at most
 SAMPLE_RUNS = 5_000        # credentials, and as many long and as many short other runs, that the automata are built from, at most
+LONGEST = 512              # characters of the runs that are learned from; longer ones, such as embedded images, are only scored
 LONG = 16                  # characters of a long run; short ones are mostly words and would crowd long ones out of the sample
 MERGE_ERROR = 0.05         # error probability of the test that keeps two states apart
 MARGIN = 12.0              # log-odds from which a run counts as a credential
@@ -162,7 +163,7 @@ def labelled_runs(text: str, ordinary: bool) -> list[tuple[bool, int, str]]:
     spans = base_spans(text)
     secrets = [text[a:b] if kind else ASSIGN.match(text, a)[2] for a, kind, b in spans]
     runs = [(True, s) for s in secrets] + [(False, m[0]) for m in (other_runs(text, spans) if ordinary else ())]
-    return [(secret, crc32(run.encode()), run.translate(SHAPE)) for secret, run in runs]
+    return [(secret, crc32(run.encode()), run.translate(SHAPE)) for secret, run in runs if len(run) <= LONGEST]
 
 
 def learn_formats(docs: DataFrame) -> tuple[Automaton, Automaton] | None:
@@ -186,15 +187,17 @@ def learn_formats(docs: DataFrame) -> tuple[Automaton, Automaton] | None:
 
 def span_finder(formats: tuple[Automaton, Automaton] | None) -> Callable[[str], tuple[list[Span], list[Span]]]:
     """A function from a text to its base spans and all its spans."""
-    @lru_cache(100_000)
     def credential(shape: str) -> bool:
         return log_likelihood(formats[0], shape) - log_likelihood(formats[1], shape) >= MARGIN
 
+    remembered = lru_cache(100_000)(credential)
+
     def find(text: str) -> tuple[list[Span], list[Span]]:
         spans = base_spans(text)
         if formats is None:
             return spans, spans
-        learned = [(m.start(), 3, m.end()) for m in other_runs(text, spans) if credential(m[0].translate(SHAPE))]
+        learned = [(m.start(), 3, m.end()) for m in other_runs(text, spans)
+                   if (remembered if len(m[0]) <= LONGEST else credential)(m[0].translate(SHAPE))]
         return spans, sorted(spans + learned) if learned else spans
 
     return find
@@ -220,9 +223,11 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
             found = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), found], axis=1)
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Ids travel as text: beside a NULL, pandas would round large numbers.
+    texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(
-        scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+        scan, "doc_id string, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

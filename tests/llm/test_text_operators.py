@@ -237,6 +237,20 @@ def test_secret_spans(docs, nothing):
     assert secrets.scan_secrets(docs).count() == len(ROWS) and secrets.scan_secrets(nothing).count() == 0
 
 
+def test_large_ids_beside_null_ids(spark, tokenizer_json):
+    ids = [2 ** 53 + 1, None, -2 ** 63, 2 ** 63 - 1]
+    table = spark.createDataFrame([(i, "some words here") for i in ids], "doc_id long, text string").coalesce(1)
+    for found in (secrets.scan_secrets(table), language_model.score_texts(table, tokenizer_json)):
+        assert {r["doc_id"] for r in found.collect()} == set(ids)
+
+
+def test_embedded_files_are_not_collected():
+    image = "iVBORw0KGgo" * 100_000  # made up, as a page might embed it
+    runs = secrets.labelled_runs(f"token={image} key {image} ordinary-looking-words", True)
+    assert [(secret, len(shape)) for secret, _, shape in runs] == [(False, 22)]
+    assert secrets.span_finder(None)(f"token={image}")[0] == [(0, 0, 6 + len(image))]
+
+
 def test_rare_credentials_are_learned(spark, monkeypatch):
     # Made-up credentials, in one of a hundred documents.
     rng = random.Random(2)
