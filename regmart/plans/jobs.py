@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmart.operators import (analyses, conform, history, metrics, profile, quality, rules, screening, slices, staging,
+from regmart.operators import (analyses, conform, history, metrics, profile, quality, rules, screening, slices, staging, star,
                                urban_network)
 from regmart.params import RunParams
 from regmart.plans.model import RegistryModel
@@ -262,6 +262,36 @@ def location_screening(spark: SparkSession, root: str, params: RunParams | None
                                         p.case_activity, p.supplier_activities, p.radius_km)
 
 
+def activity_screening(spark: SparkSession, root: str, params: RunParams | None = None, town: int | None = None) -> DataFrame:
+    """Every activity's figures for opening a business in a town, by default that of the case."""
+    m = model(spark, root, params)
+    if town is None:
+        named = (F.upper("nome_municipio") == m.params.case_town.upper()) & (F.col("sigla_uf") == m.params.case_state)
+        town = m.dim_town.where(named & (F.col("sk_municipio") != star.UNKNOWN)).agg(F.min("sk_municipio")).first()[0]
+    return screening.activity_screening(m.fact, m.dim_activity, m.dim_town, m.bridge_neighbours, m.survival, m.town_profile,
+                                        urban_network.clean_urban_hierarchy(m.raw("urban_hierarchy")), town)
+
+
+def shopping_catchment(spark: SparkSession, root: str, params: RunParams | None = None, theme: str = "moveis_eletro") -> DataFrame:
+    """Who shops in each town, beside its own residents and the case activity's competitors."""
+    m = model(spark, root, params)
+    return screening.shopping_catchment(m.shopping_destinations, m.dim_town, m.town_profile, m.fact, m.params.case_activity, theme)
+
+
+def companion_activities(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """Secondary activities registered beside each primary one, to choose those of a new company."""
+    m = model(spark, root, params)
+    return screening.companion_activities(m.fact_wide, m.dim_activity)
+
+
+def status_transitions(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """What became of each month's establishments by the next month, per state and activity."""
+    m = model(spark, root, params)
+    states = m.town_codes.join(m.towns.select(F.col("id_municipio").alias("id_municipio_ibge"), F.col("sigla_uf").alias("uf")),
+                               "id_municipio_ibge").select("codigo_rfb", "uf")
+    return history.status_transitions(staging.clean_establishments(m.raw("registry_establishments")), states, [c.month for c in m.catalog])
+
+
 def economic_profile(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     return profile.economic_profile(model(spark, root, params).town_profile)
 
@@ -621,17 +651,16 @@ def tax_regime_mix(spark: SparkSession, root: str, params: RunParams | None = No
 
 
 def activity_reach(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
-    m = model(spark, root, params)
-    act = m.fact_wide.filter(F.col("eh_ativa"))
-    prim = act.select("cnpj_completo", F.col("cnae_principal").alias("cnae"),
-                      F.lit(True).alias("p"), F.lit(False).alias("s"))
-    sec = m.bridge_secondary.join(act.select("cnpj_completo"), "cnpj_completo", "left_semi").select(
-        "cnpj_completo", F.col("codigo_cnae_secundario").alias("cnae"), F.lit(False).alias("p"),
-        F.lit(True).alias("s"))
-    per = prim.unionByName(sec).where("cnae is not null").groupBy("cnae", "cnpj_completo").agg(
-        F.bool_or("p").alias("p"), F.bool_or("s").alias("s"))
-    return per.groupBy("cnae").agg(F.count_if("p").alias("como_principal"),
-                                   F.count_if("s").alias("como_secundaria"),
+    """Active establishments with each activity as primary, as secondary, or either.
+
+    The fact has one row per establishment, so each of its activities is counted once there.
+    """
+    secondary = F.coalesce("cnaes_secundarios_lista", F.array().cast("array<string>"))
+    codes = F.array_distinct(F.concat(F.array("cnae_principal"), secondary))
+    per = model(spark, root, params).fact_wide.where("eh_ativa").select(
+        F.explode(codes).alias("cnae"), "cnae_principal", secondary.alias("outros")).where("cnae is not null")
+    return per.groupBy("cnae").agg(F.count_if(F.col("cnae") == F.col("cnae_principal")).alias("como_principal"),
+                                   F.count_if(F.array_contains("outros", F.col("cnae"))).alias("como_secundaria"),
                                    F.count(F.lit(1)).alias("em_qualquer"))
 
 
