@@ -1,9 +1,9 @@
-"""A small causal self-attention model in numpy.
+"""A small causal self-attention model over subword ids, in numpy.
 
-One attention head looks back over a window of words, each read by its last
-subword id, and predicts the class of the next word; within a class, a word
-has its share of the corpus.  So every word has a probability, and they add up
-to at most one.
+One attention head looks back over a window of ids and predicts the class of
+the next one; within its class, an id has its share of the corpus.  The chance
+of a word is that of its ids, given that a word starts, and of a new word
+starting after them.  So the chances of all words add up to at most one.
 """
 
 from __future__ import annotations
@@ -11,21 +11,25 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from regmart.llm.word_shares import CLASSES, INPUTS, Lexicon
+from regmart.llm.subwords import CLASSES, HALF, IdClasses
 
 WIDTH = 16      # of an id's vector
-WINDOW = 16     # positions attended to at once
-FRESH = 12      # positions scored per window; those before them are context
+WINDOW = 32     # positions attended to at once
+FRESH = 24      # positions scored per window; those before them are context
 BATCH = 128     # windows computed at once
+# An id's vector is that of its rank modulo NEAR plus, beyond the first NEAR ranks, that of its rank's block.
+NEAR, BLOCKS = 1024, 64
 
 Weights = dict[str, np.ndarray]
 CAUSAL = np.tri(WINDOW, dtype=np.float32)  # a position sees itself and those before it
+# Sums over all classes, and over those of ids that start words.
+TOTALS = np.stack([np.ones(CLASSES), np.arange(CLASSES) < HALF], axis=1).astype(np.float32)
 
 
 def initial_weights(class_share: np.ndarray | None = None) -> Weights:
     """Weights that start from the classes' shares of the corpus."""
     rng = np.random.default_rng(7)
-    shapes = {"ids": (INPUTS + 1, WIDTH), "places": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
+    shapes = {"ids": (NEAR, WIDTH), "blocks": (BLOCKS, WIDTH), "places": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
               "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "mix": (WIDTH, WIDTH),
               "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
     weights = {name: rng.normal(0, 0.3 if name in ("ids", "query", "key", "value") else 0.05, shape).astype(np.float32)
@@ -59,12 +63,18 @@ def _sums(shares: np.ndarray) -> np.ndarray:
     return _times(shares, np.ones((shares.shape[-1], 1), np.float32))
 
 
+def _sums_by_row(rows: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    return np.stack([np.bincount(rows, column, count) for column in vectors.T.astype(float, order="C")], axis=1)
+
+
 def _forward(w: Weights, rows: np.ndarray, fresh: int = WINDOW) -> tuple[np.ndarray, ...]:
-    """Inputs, queries, keys, values, attention, what it sees and the hidden states for windows of input rows.
+    """Inputs, queries, keys, values, attention, what it sees and the hidden states for windows of ids, given by rank.
 
     Queries and what follows from them are computed for the last ``fresh`` positions only.
     """
-    x = w["ids"][rows]
+    x = w["ids"][rows % NEAR]
+    far = rows >= NEAR
+    x[far] += w["blocks"][rows[far] // NEAR % BLOCKS]
     x += w["places"]
     k, v = _times(x, w["key"]), _times(x, w["value"])
     x = x[:, WINDOW - fresh:]
@@ -78,40 +88,58 @@ def _forward(w: Weights, rows: np.ndarray, fresh: int = WINDOW) -> tuple[np.ndar
 
 
 def _class_shares(w: Weights, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unscaled class probabilities and their sums."""
+    """Unscaled class probabilities, and their sums over all classes and over those that start words."""
     scores = hidden @ w["out"]
     scores += w["bias"]
     _exp(scores)
-    return scores, _sums(scores)[:, 0]
+    return scores, scores @ TOTALS
 
 
-def windows(places: np.ndarray, fresh: int = FRESH) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows of a text's words and, for their last ``fresh`` positions, the words that follow (-1: none).
+def windows(ids: np.ndarray, fresh: int = FRESH) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping windows of a text's ids and, for their last ``fresh`` positions, the ids that follow (-1: none).
 
-    The end mark, a text's last word, also fills the positions before its first.
+    The end mark, a text's last id, also fills the positions before its first.
     """
-    count = -(-len(places) // fresh)
-    padded = np.full(count * fresh + WINDOW - fresh + 1, places[-1], np.int64)
-    padded[WINDOW - fresh + 1:][:len(places)] = places
+    count = -(-len(ids) // fresh)
+    padded = np.full(count * fresh + WINDOW - fresh + 1, ids[-1], np.int64)
+    padded[WINDOW - fresh + 1:][:len(ids)] = ids
     follow = np.full(count * fresh, -1, np.int64)
-    follow[:len(places)] = places
+    follow[:len(ids)] = ids
     return sliding_window_view(padded[:-1], WINDOW)[::fresh], follow.reshape(count, fresh)
 
 
-def log_probabilities(w: Weights, lexicon: Lexicon, texts: list[np.ndarray]) -> np.ndarray:
-    """Natural log probability of each text's words; every word is scored once, in batches over all texts."""
-    if not texts:
-        return np.zeros(0)
-    cut = [windows(places) for places in texts]
-    inputs, follow = np.concatenate([c[0] for c in cut]), np.concatenate([c[1] for c in cut])
-    sums = np.zeros(len(inputs))
+def all_windows(texts: list[np.ndarray], fresh: int = FRESH) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of several texts, one after another."""
+    cut = [windows(ids, fresh) for ids in texts]
+    return np.concatenate([c[0] for c in cut]), np.concatenate([c[1] for c in cut])
+
+
+def log_probabilities(w: Weights, classes: IdClasses, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For every id of all texts, natural logs of its probability and of the chance that a word starts there.
+
+    Every id is scored once, in batches over all texts.
+    """
+    inputs, follow = all_windows(texts)
+    found = np.empty((2, follow.size))
     for i in range(0, len(inputs), BATCH):
-        hidden = _forward(w, lexicon.rows[inputs[i:i + BATCH]], FRESH)[-1].reshape(-1, WIDTH)
+        hidden = _forward(w, classes.rank[inputs[i:i + BATCH]], FRESH)[-1].reshape(-1, WIDTH)
         wanted = follow[i:i + BATCH].ravel()
-        shares, total = _class_shares(w, hidden)
-        found = np.log(shares[np.arange(len(wanted)), lexicon.groups[wanted]] / total) + lexicon.within[wanted]
-        sums[i:i + BATCH] = np.where(wanted >= 0, found, 0).reshape(-1, FRESH).sum(1)
-    return np.bincount(np.repeat(np.arange(len(texts)), [len(c[0]) for c in cut]), sums, len(texts))
+        shares, sums = _class_shares(w, hidden)
+        part = found[:, i * FRESH:i * FRESH + len(wanted)]
+        part[0] = np.log(shares[np.arange(len(wanted)), classes.group[wanted]] / sums[:, 0]) + classes.within[wanted]
+        part[1] = np.log(sums[:, 1] / sums[:, 0])
+    real = follow.ravel() >= 0
+    return found[0, real], found[1, real]
+
+
+def word_log_probabilities(w: Weights, classes: IdClasses, texts: list[np.ndarray], begin: np.ndarray) -> np.ndarray:
+    """Natural log probability of every word of all texts, given where each word's ids begin among all ids."""
+    found, start = log_probabilities(w, classes, texts)
+    start = start[begin]
+    # A word ends where the next one starts; nothing follows a text's end mark.
+    ends = np.append(start[1:], 0)
+    ends[np.searchsorted(begin, np.cumsum(list(map(len, texts)))) - 1] = 0
+    return np.add.reduceat(found, begin) - start + ends
 
 
 class Trainer:
@@ -121,23 +149,22 @@ class Trainer:
         self.w, self.rate = weights, rate
         self.first = {n: np.zeros_like(v) for n, v in weights.items()}
         self.second = {n: np.zeros_like(v) for n, v in weights.items()}
-        self.steps, self.words = 0, 0
+        self.steps, self.ids = 0, 0
 
-    def learn(self, lexicon: Lexicon, texts: list[np.ndarray]) -> None:
-        cut = [windows(places, WINDOW) for places in texts]
-        inputs, follow = np.concatenate([c[0] for c in cut]), np.concatenate([c[1] for c in cut])
-        self.words += sum(map(len, texts))
-        for i in range(0, len(inputs), 2 * BATCH):
-            wanted = follow[i:i + 2 * BATCH].ravel()
-            self._step(lexicon.rows[inputs[i:i + 2 * BATCH]], np.where(wanted >= 0, lexicon.groups[wanted], -1))
+    def learn(self, classes: IdClasses, texts: list[np.ndarray]) -> None:
+        inputs, follow = all_windows(texts, WINDOW)
+        self.ids += sum(map(len, texts))
+        for i in range(0, len(inputs), BATCH):
+            wanted = follow[i:i + BATCH].ravel()
+            self._step(classes.rank[inputs[i:i + BATCH]], np.where(wanted >= 0, classes.group[wanted], -1))
 
     def _step(self, rows: np.ndarray, wanted: np.ndarray) -> None:
         w = self.w
         x, q, k, v, attention, seen, hidden = _forward(w, rows)
         flat_hidden, real = hidden.reshape(-1, WIDTH), wanted >= 0
-        error, total = _class_shares(w, flat_hidden)
+        error, sums = _class_shares(w, flat_hidden)
         weight = (real / max(1, real.sum())).astype(np.float32)
-        error *= (weight / total)[:, None]
+        error *= (weight / sums[:, 0])[:, None]
         error[np.arange(len(wanted)), wanted] -= weight
         d_hidden = (error @ w["out"].T).reshape(hidden.shape)
         d_seen = _times(d_hidden, w["mix"].T)
@@ -149,9 +176,11 @@ class Trainer:
         d_v = attention.transpose(0, 2, 1) @ d_seen
         d_x = d_hidden + _times(d_q, w["query"].T) + _times(d_k, w["key"].T) + _times(d_v, w["value"].T)
         each, flat_rows = d_x.reshape(-1, WIDTH), rows.ravel()
+        far = flat_rows >= NEAR
         flat_of = lambda a: a.reshape(-1, a.shape[-1])
         slopes = {
-            "ids": np.stack([np.bincount(flat_rows, column, INPUTS + 1) for column in each.T.astype(float)], axis=1),
+            "ids": _sums_by_row(flat_rows % NEAR, each, NEAR),
+            "blocks": _sums_by_row(flat_rows[far] // NEAR % BLOCKS, each[far], BLOCKS),
             "places": d_x.sum(0), "query": flat_of(x).T @ flat_of(d_q),
             "key": flat_of(x).T @ flat_of(d_k), "value": flat_of(x).T @ flat_of(d_v), "mix": flat_of(seen).T @ flat_of(d_hidden),
             "out": flat_hidden.T @ error, "bias": error.sum(0)}

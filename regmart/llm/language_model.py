@@ -1,19 +1,21 @@
 """Language-model scores of whole texts, beside those of a word-count model.
 
-The model is a small causal self-attention network over the subword ids of
-words, trained in numpy.  Its corpus statistics (how often each word occurs,
-which subword ids follow each other) come from all training documents; its
-weights pass over all of them in rounds.  In each round every task trains a
-copy of the weights on its documents, and the copies are averaged by how many
-words they saw, parameter by parameter, in Spark.  Texts are scored in
-overlapping windows, each word once.
-
-The word-count model gives every unknown word the chance of a word seen once,
-so its chances add up to more than one where many words are new; those of the
-attention model add up to at most one.
-
-Counts of words and of id pairs can outgrow memory, so only the frequent ones, a
-bounded number, go to every worker; all others are looked up by joins.
+The model is a small causal self-attention network that reads and predicts
+every subword id of a text, trained in numpy.  Its weights pass over all
+training documents in rounds.  In each round every task trains a copy of the
+weights on its documents, and the copies are averaged by how many ids they
+saw, parameter by parameter, in Spark.  Texts are scored in overlapping
+windows, each id once.
+
+A network this small does not remember the words of a large corpus, so a
+word's chance is a blend of the network's and of the word's share of the
+corpus, each count less a discount that goes to the network.  The chances of
+all words add up to at most one.  The word-count model gives every unknown
+word the chance of a word seen once, so its own add up to more than one where
+many words are new.
+
+Counts of words can outgrow memory, so only the frequent ones, a bounded
+number, go to every worker; all others are looked up by a join.
 
 Texts are lower-cased (A-Z) and read as words; an end mark follows the last.
 Defined cases: a NULL or empty text is the end mark alone; repeated rows each
@@ -25,7 +27,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from math import log, log10
 
 import numpy as np
@@ -34,14 +38,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmart.llm.attention import Trainer, Weights, flat, initial_weights, log_probabilities, shaped
+from regmart.llm.attention import Trainer, Weights, flat, initial_weights, shaped, word_log_probabilities
 from regmart.llm.common import id_bucket, materialize, read_table, words
-from regmart.llm.word_shares import END, Lexicon, Subwords, WordShares, neighbours, unlisted_shares
+from regmart.llm.subwords import END, IdClasses, Lexicon, Subwords
 
 TOKENIZER = "byte_bpe_50k.json"
 HELD_OUT = (7, 2)               # buckets of ids, and the one not learned from
 FREQUENT_WORDS = 100_000        # words whose counts go to every worker
-FREQUENT_PAIRS = 500_000        # pairs of neighbouring subword ids whose counts go to every worker
+DISCOUNT = 0.75                 # taken off every word's count and left to the network
+NETWORK_SHARE = 0.4             # of a word's chance that comes from the network at any count
 ROUNDS = ((1, 0.01), (15, 0.004))  # sixteenths of the training documents per round, and learning rate
 TEXTS_AT_ONCE = 256
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,10 +57,20 @@ def _subwords(tokenizer_json: str) -> Subwords:
     return Subwords(tokenizer_json)
 
 
+@dataclass(frozen=True, eq=False)
+class Corpus:
+    """What every worker gets: counts of frequent words, classes of ids, and how a word's chance is blended."""
+
+    table: dict[bytes, int]
+    classes: IdClasses
+    log_seen: float     # natural log of what one discounted occurrence adds to a word's chance
+    log_network: float  # and of the network's part
+
+
 @lru_cache(1)
-def _worker_lexicon(shares: WordShares, tokenizer_json: str, scoring: bool) -> Lexicon:
+def _worker_lexicon(corpus: Corpus, tokenizer_json: str) -> Lexicon:
     """One memory of words per worker process, kept from task to task."""
-    return Lexicon(shares, _subwords(tokenizer_json), scoring)
+    return Lexicon(corpus.table, _subwords(tokenizer_json))
 
 
 def _word_lists(texts: pd.Series) -> Iterator[list[list[bytes]]]:
@@ -70,74 +85,60 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
-def id_pairs(counts: DataFrame, tokenizer_json: str) -> DataFrame:
-    """How many distinct words have each pair of neighbouring subword ids.
-
-    For pairs of a word's border and its first id, ``repeats`` counts the
-    occurrences of those words that were seen more than once.
-    """
+def id_counts(counts: DataFrame, tokenizer_json: str) -> DataFrame:
+    """How often each subword id occurs in the counted words."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         subwords = _subwords(tokenizer_json)
-        for batch in batches:
-            before, after = neighbours(*subwords.cut([w.encode() for w in batch["word"]]), subwords.size)
-            repeats = np.zeros(len(before))
-            repeats[before == subwords.size] = batch["n"].where(batch["n"] > 1, 0)
-            pairs, place, n = np.unique(before * (subwords.size + 1) + after, return_inverse=True, return_counts=True)
-            yield pd.DataFrame({"before": pairs // (subwords.size + 1), "after": pairs % (subwords.size + 1), "n": n,
-                                "repeats": np.bincount(place, repeats).astype(np.int64)})
-
-    return counts.mapInPandas(count, "before long, after long, n long, repeats long").groupBy("before", "after").agg(
-        F.sum("n").alias("n"), F.sum("repeats").alias("repeats"))
-
-
-def word_shares(counts: DataFrame, pairs: DataFrame, ends: int, total: int, subwords: Subwords) -> WordShares:
-    """Shares of words from the frequent words and pairs, and from the sums of all."""
-    # Words seen once stay out of the table: their share of the corpus is what new words can expect.
-    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    table = {r["word"].encode(): r["n"] for r in frequent} | {END: max(1, ends)}
-    starts = F.col("before") == subwords.size  # at most one per id
-    listed = pairs.orderBy(starts.desc(), F.desc("n"), "before", "after").limit(FREQUENT_PAIRS).select("before", "after", "n")
-    sums = np.zeros((3, subwords.size + 1))
-    for row, (key, value) in zip(sums, (("before", "n"), ("after", "n"), ("after", "repeats"))):
-        found = pairs.groupBy(key).agg(F.sum(value).alias("sum")).toPandas()
-        row[found[key].to_numpy(np.int64)] = found["sum"]
-    sums[2][subwords.cut([END])[0]] += table[END]
-    return WordShares(table, total, listed.toPandas().to_numpy(np.int64), subwords, sums)
-
-
-def shares_by_join(words: DataFrame, counts: DataFrame, pairs: DataFrame, shares: Broadcast, tokenizer_json: str) -> DataFrame:
-    """Count ``n``, NULL if unknown, and log share within its class of every word outside the table of frequent words."""
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield unlisted_shares(shares.value, _subwords(tokenizer_json), batch)
+                ids, begin = subwords.cut([w.encode() for w in batch["word"]])
+                times = np.repeat(batch["n"].to_numpy(), np.diff(np.append(begin, len(ids))))
+                found, place = np.unique(ids, return_inverse=True)
+                yield pd.DataFrame({"id": found, "n": np.bincount(place, times).astype(np.int64)})
+
+    return counts.mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def corpus_statistics(counts: DataFrame, ends: int, distinct: int, total: int, tokenizer_json: str) -> Corpus:
+    """Statistics of the training documents from the counts of their words and end marks."""
+    subwords = _subwords(tokenizer_json)
+    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    by_id = np.zeros(subwords.end + 1)
+    found = id_counts(counts, tokenizer_json).toPandas()  # at most one row per id of the vocabulary
+    by_id[found["id"].to_numpy(np.int64)] = found["n"]
+    by_id[subwords.end] = ends
+    left_over = DISCOUNT * distinct / total if total else 1
+    return Corpus({r["word"].encode(): r["n"] for r in frequent} | {END: ends}, IdClasses(by_id, subwords.starts),
+                  log((1 - NETWORK_SHARE) / max(1, total)), log(NETWORK_SHARE + (1 - NETWORK_SHARE) * left_over))
+
 
-    found = words.distinct().join(counts, "word", "left").select("word", "n").mapInPandas(
-        look_up, "word string, n long, share double, before long, after long, weight double")
-    pairs = pairs.select("before", "after", F.col("n").alias("seen"))
-    return found.join(pairs, ["before", "after"], "left").groupBy("word").agg(
-        F.first("n").alias("n"),
-        F.least(F.lit(0.0), F.first("share") + F.sum(F.log1p(F.coalesce("seen", F.lit(0)) / F.col("weight")))).alias("share"))
+def _spelled(lexicon: Lexicon, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """Places of all words and ends, where each text begins among them, the ids of each text, and where each word's begin."""
+    places = lexicon.places(texts)
+    first = np.cumsum([0] + [len(p) for p in places[:-1]])
+    places = np.concatenate(places)
+    ids, begin = lexicon.spell(places)
+    return places, first, np.split(ids, begin[first[1:]]), begin
 
 
-def train(docs: DataFrame, shares: Broadcast, tokenizer_json: str) -> Weights:
+def train(docs: DataFrame, corpus: Broadcast, tokenizer_json: str) -> Weights:
     """Weights trained on all documents, in rounds of local training and averaging."""
-    weights, done = flat(initial_weights(shares.value.class_share)), 0
+    weights, done = flat(initial_weights(corpus.value.classes.class_share)), 0
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(sum(share for share, _ in ROUNDS)))
     for share, rate in ROUNDS:
         def learn(batches: Iterator[pd.DataFrame], start: np.ndarray = weights, rate: float = rate) -> Iterator[pd.DataFrame]:
-            lexicon = _worker_lexicon(shares.value, tokenizer_json, False)
+            lexicon = _worker_lexicon(corpus.value, tokenizer_json)
             trainer = Trainer(shaped(start), rate)
             for batch in batches:
                 for texts in _word_lists(batch["text"]):
-                    trainer.learn(lexicon, lexicon.places(texts))
-            if trainer.words:
-                yield pd.DataFrame({"place": np.arange(len(start)), "value": flat(trainer.w).astype(float) * trainer.words,
-                                    "words": trainer.words})
+                    trainer.learn(corpus.value.classes, _spelled(lexicon, texts)[2])
+            if trainer.ids:
+                yield pd.DataFrame({"place": np.arange(len(start)), "value": flat(trainer.w).astype(float) * trainer.ids,
+                                    "ids": trainer.ids})
 
         texts = docs.where((part >= done) & (part < done + share)).select(F.coalesce("text", F.lit("")).alias("text"))
-        averaged = texts.mapInPandas(learn, "place int, value double, words long").groupBy("place").agg(
-            (F.sum("value") / F.sum("words")).alias("value")).toPandas()
+        averaged = texts.mapInPandas(learn, "place int, value double, ids long").groupBy("place").agg(
+            (F.sum("value") / F.sum("ids")).alias("value")).toPandas()
         if len(averaged):
             weights = averaged.sort_values("place")["value"].to_numpy()
         done += share
@@ -154,44 +155,58 @@ def score_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     ends = known.count()
     distinct, occurrences = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     train_tokens = occurrences + ends
-    unit = log10(train_tokens + distinct + (ends > 0) + 1)  # the end mark is a distinct token, too
-    pairs = materialize(id_pairs(counts, tokenizer_json))
-    shares = docs.sparkSession.sparkContext.broadcast(
-        word_shares(counts, pairs, ends, train_tokens, _subwords(tokenizer_json)))
-    weights = train(known, shares, tokenizer_json)
+    end_known = int(ends > 0)
+    distinct += end_known  # the end mark is a distinct token, too
+    unit = log10(train_tokens + distinct + 1)
+    corpus = docs.sparkSession.sparkContext.broadcast(corpus_statistics(counts, ends, distinct, train_tokens, tokenizer_json))
+    weights = train(known, corpus, tokenizer_json)
+    log_seen, log_network = corpus.value.log_seen, corpus.value.log_network
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lexicon = _worker_lexicon(shares.value, tokenizer_json, True)
+        lexicon = _worker_lexicon(corpus.value, tokenizer_json)
         for batch in batches:
             done = 0
             for texts in _word_lists(batch["text"]):
                 part = batch.iloc[done:done + len(texts)]
                 done += len(texts)
-                places = lexicon.places(texts)
-                logs = [lexicon.log_count[p[:-1]] for p in places]
+                places, first, ids, begin = _spelled(lexicon, texts)
+                network = log_network + word_log_probabilities(weights, corpus.value.classes, ids, begin)
+                n = lexicon.counts[places]
+                with np.errstate(divide="ignore"):
+                    blend = np.logaddexp(log_seen + np.log(np.maximum(n - DISCOUNT, 0)), network)
+                last = np.append(first[1:], len(n)) - 1
+                rare = n == 0
+                rare[last] = False
+                listed = ~rare
+                listed[last] = False
+                where = np.flatnonzero(rare)
+                cuts = np.searchsorted(where, first[1:])
+                names = list(chain.from_iterable(text + [END] for text in texts))
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].array, "held_out": part["held_out"].array,
-                    "n_tokens": list(map(len, places)),
-                    "n_frequent": [np.count_nonzero(n >= 0) for n in logs],
-                    "log_counts": [n[n >= 0].sum() for n in logs],
-                    "rare": [[text[i].decode() for i in np.flatnonzero(n < 0)] for text, n in zip(texts, logs)],
-                    "score": log_probabilities(weights, lexicon, places) / np.log(10)})
+                    "n_tokens": last - first + 1,
+                    "n_frequent": np.add.reduceat(listed, first, dtype=np.int64),
+                    "log_counts": np.add.reduceat(np.where(listed, np.log10(n + 1), 0), first),
+                    "rare": [[names[i].decode() for i in own] for own in np.split(where, cuts)],
+                    "network": np.split(network[where], cuts),
+                    "score": np.add.reduceat(np.where(rare, 0, blend), first)})
 
     scored = materialize(docs.withColumn("text", F.coalesce("text", F.lit(""))).mapInPandas(
-        score, "doc_id string, held_out boolean, n_tokens long, n_frequent long, log_counts double, rare array<string>, score double"
-    ).withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-    found = rare.join(shares_by_join(rare.select("word"), counts, pairs, shares, tokenizer_json), "word").groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("n_rare"),
-        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"),
-        (F.sum(F.col("times") * F.col("share")) / log(10)).alias("rare_shares"))
-    end_log, end_known = log10(ends + 1), int(ends > 0)
-    return scored.drop("rare").join(found, "row", "left").select(
+        score, "doc_id string, held_out boolean, n_tokens long, n_frequent long, log_counts double, rare array<string>, "
+               "network array<double>, score double").withColumn("row", F.monotonically_increasing_id()))
+    rare = scored.select("row", F.explode(F.arrays_zip(F.col("rare").alias("word"), "network")).alias("r")).select("row", "r.*")
+    seen = F.log(F.col("n") - DISCOUNT) + log_seen
+    found = rare.join(counts, "word", "left").groupBy("row").agg(
+        F.count("n").alias("n_rare"),
+        F.coalesce(F.sum(F.log10(F.col("n") + 1)), F.lit(0.0)).alias("rare_logs"),
+        F.sum(F.when(F.col("n").isNull(), F.col("network"))
+              .otherwise(seen + F.log1p(F.exp(F.col("network") - seen)))).alias("rare_scores"))
+    return scored.drop("rare", "network").join(found, "row", "left").select(
         F.col("doc_id").cast("long"), "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + end_known).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0)) + end_log - F.col("n_tokens") * unit).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_shares", F.lit(0.0))).alias("score"))
+        (F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0)) + log10(ends + 1) - F.col("n_tokens") * unit).alias("base_score"),
+        ((F.col("score") + F.coalesce("rare_scores", F.lit(0.0))) / log(10)).alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

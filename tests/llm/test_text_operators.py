@@ -335,6 +335,5 @@ def test_language_model(docs, nothing, tokenizer_json):
 def test_language_model_counts_every_word(docs, tokenizer_json, monkeypatch):
     whole = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, tokenizer_json).collect()}
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 60)
-    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 300)
     looked_up = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, tokenizer_json).collect()}
-    assert looked_up == pytest.approx(whole, rel=0.01, abs=0.1)
+    assert looked_up == pytest.approx(whole)
