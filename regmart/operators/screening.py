@@ -70,16 +70,18 @@ def location_screening(fact_wide: DataFrame, dim_town: DataFrame, neighbours: Da
 
 
 def activity_screening(fact: DataFrame, dim_activity: DataFrame, dim_town: DataFrame, neighbours: DataFrame, survival: DataFrame,
-                       profile: DataFrame, hierarchy: DataFrame, town: int) -> DataFrame:
+                       profile: DataFrame, hierarchy: DataFrame, town: int | None) -> DataFrame:
     """Per activity: competitors in a town and around it, how many comparable towns lead one to expect, and survival.
 
+    A town that the tables lack (or None) has no establishments and nothing to expect: zeros and NULLs.
+
     Comparable towns are those on the same level of the urban hierarchy.  What each town
     is to the given one is decided first, so one pass over the establishments counts them all.
     """
     towns = (dim_town.where(F.col("sk_municipio") != UNKNOWN)
              .join(hierarchy.select(F.col("id_municipio").alias("id_municipio_ibge"), "codigo_hierarquia"), "id_municipio_ibge", "left")
              .join(profile.select("id_municipio_ibge", "id_municipio_polo_compras"), "id_municipio_ibge", "left"))
-    here = towns.where(F.col("sk_municipio") == town).first()
+    here = towns.where(F.col("sk_municipio") == town).first() or dict.fromkeys(towns.columns)
     adjacent = neighbours.where(F.col("sk_municipio") == town).select(F.col("sk_municipio_vizinho").alias("sk_municipio"), F.lit(True).alias("vizinho"))
     comparable = ((F.col("sk_municipio") != town) & (F.col("codigo_hierarquia") == F.lit(here["codigo_hierarquia"])) & (F.col("populacao") > 0))
     places = towns.join(adjacent, "sk_municipio", "left").select(

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from regmart.operators import history, staging
+from regmart.params import RunParams
 from regmart.plans import jobs
 from regmart.plans.model import RegistryModel
 
@@ -76,6 +77,12 @@ def test_activity_screening(spark, sf0001, m):
             assert r["ativos_esperados"] is None
 
 
+def test_activity_screening_without_the_town(spark, sf0001, m):
+    rows = jobs.activity_screening(spark, sf0001, RunParams(case_town="Nenhures")).collect()
+    assert len(rows) == m.dim_activity.count() - 1
+    assert {tuple(r)[2:] for r in rows} == {(0, 0, None, None, None)}
+
+
 def test_shopping_catchment(spark, sf0001, m):
     profile = {r[0]: (r[1], r[2]) for r in m.town_profile.select("id_municipio_ibge", "moradores_renda_2022", "renda_per_capita_media_2022").collect()}
     senders = defaultdict(list)
