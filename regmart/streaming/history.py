@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regmart.operators import conform, staging, star
 from regmart.plans.model import RegistryModel
-from regmart.functions.plan import broadcast_small
 
 
 def month_history(model: RegistryModel, est_raw: DataFrame, names: list[str]) -> DataFrame:
@@ -41,11 +40,12 @@ def month_history(model: RegistryModel, est_raw: DataFrame, names: list[str]) ->
         return model.raw(name).where(F.col("_mes_referencia").isin(names))
 
     enriched = conform.enrich_establishments(
-        est, staging.company_staging(static("registry_companies")),
+        est, star.without_details(staging.company_staging(static("registry_companies"))),
         staging.clean_tax_regime(static("registry_tax_regime")),
         model.codes("naturezas"), model.activity_codes, model.town_codes)
-    enriched = enriched.join(broadcast_small(months.withColumnRenamed("_mes_referencia", "mes_referencia")),
-                             "mes_referencia")
+    # One row per month; a shuffle by month would put a whole month into one task.
+    enriched = enriched.join(F.broadcast(months.withColumnRenamed("_mes_referencia", "mes_referencia")), "mes_referencia")
+    enriched = star.without_details(enriched)
     fact = star.establishment_fact_wide(enriched, F.col("_asof"))
     return star.monthly_summary(fact)
 
@@ -54,7 +54,7 @@ def latest_landing(est_raw: DataFrame) -> DataFrame:
     """Of every archive of a month, the rows that landed last."""
     archive = ["_mes_referencia", "_arquivo_origem"]
     last = est_raw.groupBy(*archive).agg(F.max("_ingerido_em").alias("_ingerido_em"))
-    return est_raw.join(last, [*archive, "_ingerido_em"], "left_semi")
+    return est_raw.join(F.broadcast(last), [*archive, "_ingerido_em"], "left_semi")  # a few dozen archives a month
 
 
 def _write_months(history: DataFrame, out_dir: str) -> None:
