@@ -26,6 +26,12 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_history_reads_no_names_or_secondary_activities(spark, sf0001):
+    read = plan(RegistryModel(spark, sf0001).fact_wide_months())
+    assert "cnae_principal" in read
+    assert "nome_fantasia:string" not in read and "cnaes_secundarios:string" not in read
+
+
 def test_no_whole_archive_or_month_goes_to_one_task(spark, sf0001, only_hinted):
     m = RegistryModel(spark, sf0001)
     landed = m.raw("registry_establishments")
