@@ -32,6 +32,13 @@ def test_history_reads_no_names_or_secondary_activities(spark, sf0001):
     assert "nome_fantasia:string" not in read and "cnaes_secundarios:string" not in read
 
 
+def test_last_months_are_broadcast(spark, only_hinted):
+    summary = spark.createDataFrame([], "mes_referencia string, sk_municipio int, qtd_estabelecimentos long, qtd_ativos long, opcao_mei boolean, "
+                                        "qtd_matrizes long, soma_capital_social_matrizes decimal(18,2), soma_idade_anos double")
+    towns = F.broadcast(spark.createDataFrame([], "sk_municipio int, sigla_uf string"))
+    assert "SortMergeJoin" not in plan(metrics.snapshot_metrics(summary, towns, "month"))
+
+
 def test_no_whole_archive_or_month_goes_to_one_task(spark, sf0001, only_hinted):
     m = RegistryModel(spark, sf0001)
     landed = m.raw("registry_establishments")
