@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from regmart.functions.plan import broadcast_small
 from regmart.session import work_dir
 from regmart.sources.published import PublishedTables
 from regmart.sources.records import read_records
@@ -92,7 +91,8 @@ def stamp_lineage(df: DataFrame, ingested_at: dt.datetime, extract_dates: DataFr
     """
     out = df.withColumn("_data_referencia", extract_date_from_name(F.col("_arquivo_origem"), F.col("_mes_referencia")))
     if extract_dates is not None:
-        ed = broadcast_small(extract_dates.select(*FILE, F.col("_data_referencia").alias("_d")))
+        # One row per file; a shuffle by file would put a whole file into one task.
+        ed = F.broadcast(extract_dates.select(*FILE, F.col("_data_referencia").alias("_d")))
         out = out.join(ed, list(FILE), "left").withColumn(
             "_data_referencia", F.coalesce("_d", "_data_referencia")).drop("_d")
     return out.withColumn("_ingerido_em", F.lit(ingested_at).cast("timestamp_ntz"))

@@ -45,3 +45,10 @@ def test_no_whole_archive_or_month_goes_to_one_task(spark, sf0001, only_hinted):
     assert "SortMergeJoin" not in plan(history.latest_landing(landed))
     assert "hashpartitioning(mes_referencia#" not in "".join(
         line for line in plan(history.month_history(m, landed, ["2026-09"])).splitlines() if "cnpj" not in line and "sk_" not in line)
+
+
+def test_extract_dates_are_broadcast(spark, only_hinted):
+    rows = spark.createDataFrame([("2026-09", "a.zip", "x")], "_mes_referencia string, _arquivo_origem string, v string")
+    dates = spark.createDataFrame([("2026-09", "a.zip", dt.date(2026, 9, 12))], "_mes_referencia string, _arquivo_origem string, _data_referencia date")
+    stamped = ingest.stamp_lineage(rows, dt.datetime(2026, 9, 15), dates)
+    assert "SortMergeJoin" not in plan(stamped) and stamped.first()["_data_referencia"] == dt.date(2026, 9, 12)
