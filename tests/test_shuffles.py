@@ -52,3 +52,17 @@ def test_extract_dates_are_broadcast(spark, only_hinted):
     dates = spark.createDataFrame([("2026-09", "a.zip", dt.date(2026, 9, 12))], "_mes_referencia string, _arquivo_origem string, _data_referencia date")
     stamped = ingest.stamp_lineage(rows, dt.datetime(2026, 9, 15), dates)
     assert "SortMergeJoin" not in plan(stamped) and stamped.first()["_data_referencia"] == dt.date(2026, 9, 12)
+
+
+def test_references_to_companies_are_counted_without_sorting(spark, only_hinted):
+    est = spark.createDataFrame([("m1", "1", "01"), ("m1", "1", "01"), ("m1", "2", "01"), ("m2", "2", "01"), ("m1", None, "01")],
+                                "_mes_referencia string, cnpj_raiz string, mot_situacao string")
+    comp = spark.createDataFrame([("m1", "00000002", "2062")], "_mes_referencia string, cnpj_raiz string, natureza_jur string")
+    regime = spark.createDataFrame([("m2", "2"), ("m1", "2")], "_mes_referencia string, cnpj_raiz string")
+    codes = F.broadcast(spark.createDataFrame([("naturezas", "2062"), ("motivos", "01")], "entidade string, codigo string"))
+    found = quality.check_references(est, comp, regime, codes)
+    assert {tuple(r) for r in found.collect()} == {
+        ("estabelecimentos_empresas", "m1", "00000001", 2), ("estabelecimentos_empresas", "m2", "00000002", 1),
+        ("simples_empresas", "m2", "00000002", 1)}
+    assert "cnpj_raiz" not in "".join(line for line in plan(found).splitlines() if "SortMergeJoin" in line or " Sort [" in line)
+    assert "[mes_referencia" not in "".join(line for line in plan(found).splitlines() if "SortMergeJoin" in line)
