@@ -66,3 +66,12 @@ def test_references_to_companies_are_counted_without_sorting(spark, only_hinted)
         ("simples_empresas", "m2", "00000002", 1)}
     assert "cnpj_raiz" not in "".join(line for line in plan(found).splitlines() if "SortMergeJoin" in line or " Sort [" in line)
     assert "[mes_referencia" not in "".join(line for line in plan(found).splitlines() if "SortMergeJoin" in line)
+
+
+def test_checks_share_written_tables(spark, sf0001):
+    m = RegistryModel(spark, sf0001)
+    m.write_once("company_staging")
+    written = m.company_staging
+    m.write_once("company_staging")
+    assert m.company_staging is written
+    assert "_mes_referencia" not in plan(checks.jobs.model(spark, m).company_staging)
