@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from regmart.operators import metrics, quality
+from regmart.operators import metrics, quality, staging, star
 from regmart.plans import checks
 from regmart.plans.model import RegistryModel
 from regmart.sources import ingest
@@ -75,3 +76,40 @@ def test_checks_share_written_tables(spark, sf0001):
     m.write_once("company_staging")
     assert m.company_staging is written
     assert "_mes_referencia" not in plan(checks.jobs.model(spark, m).company_staging)
+
+
+def test_written_tables_save_joins(spark, sf0001):
+    m = RegistryModel(spark, sf0001)
+    expected = m.fact.collect()
+    joined = RegistryModel(spark, sf0001)
+    joined.write_once("enriched")
+    assert "Join" not in plan(joined.fact_wide)
+    assert sorted(map(repr, joined.fact.collect())) == sorted(map(repr, expected))
+
+
+def test_history_takes_a_month_from_its_written_fact(spark, sf0001, tmp_path, monkeypatch):
+    root = str(tmp_path)  # a folder without a kept history
+    for table in Path(sf0001).iterdir():
+        (tmp_path / table.name).symlink_to(table)
+    m, built = RegistryModel(spark, root), []
+    expected = star.monthly_summary(m.fact_wide_months())
+    all_months = m.fact_wide_months
+    monkeypatch.setattr(m, "fact_wide_months", lambda months: built.extend(months) or all_months(months))
+    m.write_once("fact_wide")
+    assert rounded(m.monthly_summary_all) == rounded(expected)
+    assert built and m.month not in built
+
+
+def rounded(summary) -> list[str]:
+    """Rows in order; sums of ages depend on the order of their rows."""
+    return sorted(map(repr, summary.withColumn("soma_idade_anos", F.round("soma_idade_anos", 3)).collect()))
+
+
+def test_company_names_are_shuffled_once(spark):
+    raw = spark.createDataFrame([("m1", "1", None, "b", "1,50", "1", None, None), ("m1", "1", "2062", "a", "2,50", "1", None, None)],
+                                "_mes_referencia string, cnpj_raiz string, natureza_jur string, razao_social string, capital_soc string, "
+                                "porte string, qualificacao_resp string, ente_fed_resp string")
+    company = staging.company_staging(raw)
+    partial = next(line for line in plan(company).splitlines() if "partial_min" in line)
+    assert partial.count("razao_social#") == 2  # whether it is NULL, and the name
+    assert company.first()["razao_social"] == "a"
