@@ -8,8 +8,8 @@ file and line.  A month is published only when its reject rate is within the lim
 and publication replaces exactly that month, so a failed load leaves the previous
 copy in place and a rerun leaves one copy.
 
-Parsed rows are staged as Parquet before counting, so nothing is parsed twice and
-the loss of an executor costs little.
+Parsed rows are written once, with a folder for each month and its malformed records.
+Accepted months are published from there, so nothing is parsed or written twice.
 """
 
 from __future__ import annotations
@@ -17,14 +17,12 @@ from __future__ import annotations
 import datetime as dt
 import re
 import unicodedata
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from regmart.session import work_dir
 from regmart.sources.published import PublishedTables
 from regmart.sources.records import read_records
 
@@ -55,12 +53,16 @@ def read_registry_text(spark: SparkSession, files: list[tuple[str, str]], entity
     """Parse the registry text of (month, path) files with the entity's fixed all-text schema.
 
     Adds ``_arquivo_origem`` (the file name), ``_mes_referencia`` and ``_linha``; malformed
-    records keep their text in the corrupt-record column.
+    records keep their text in the corrupt-record column.  A file is read by a single task, so
+    the records of a few files are spread over all cores before they are parsed.
     """
     schema = ", ".join(f"{c} string" for c in [*REGISTRY_COLUMNS[entity], CORRUPT])
     options = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                "nullValue": NO_NULL_TOKEN}
-    return read_records(spark, files).select(
+    records, cores = read_records(spark, files), spark.sparkContext.defaultParallelism
+    if len(files) < cores:
+        records = records.repartition(cores, "mes", "arquivo", "linha")
+    return records.select(
         F.from_csv("registro", schema, options).alias("r"), F.col("arquivo").alias("_arquivo_origem"),
         F.col("mes").alias("_mes_referencia"), F.col("linha").alias("_linha")).select("r.*", "_arquivo_origem", "_mes_referencia", "_linha")
 
@@ -111,23 +113,29 @@ def stage_registry(spark: SparkSession, entity: str, files: list[tuple[str, str]
     linhas_rejeitadas, publicado).  Malformed lines are staged as the table
     ``<entity>_rejeitados``, with their file and line, also for refused months.
     """
-    run = work_dir(spark, f"{entity}-{uuid.uuid4().hex}")
-    stamp_lineage(read_registry_text(spark, files, entity), ingested_at or utc_now(), extract_dates).write.parquet(run)
-    parsed, bad = spark.read.parquet(run), F.col(CORRUPT).isNotNull()
-    per_file = parsed.groupBy(*FILE).agg(F.count_if(~bad).alias("linhas_lidas"), F.count_if(bad).alias("linhas_rejeitadas"))
+    parsed = stamp_lineage(read_registry_text(spark, files, entity), ingested_at or utc_now(), extract_dates)
+    # Malformed records hold their text and line in the first two columns, so that the others need no columns for them.
+    text, line = REGISTRY_COLUMNS[entity][:2]
+    bad = F.col(CORRUPT).isNotNull()
+    rows = parsed.withColumns({
+        text: F.when(bad, F.col(CORRUPT)).otherwise(F.col(text)), line: F.when(bad, F.col("_linha").cast("string")).otherwise(F.col(line)),
+        "mes": F.col("_mes_referencia"), "malformada": bad.cast("int")}).drop(CORRUPT, "_linha")
+    path = published.new_folder(entity)
+    rows.write.partitionBy("mes", "malformada").parquet(path)
+    per_file = spark.read.schema(rows.schema).parquet(path).groupBy(*FILE).agg(
+        F.count_if(F.col("malformada") == 0).alias("linhas_lidas"), F.count_if(F.col("malformada") == 1).alias("linhas_rejeitadas"))
     counts, names = {}, {(month, path.rsplit("/", 1)[-1]) for month, path in files}
     for r in per_file.collect():  # one row per file
         counts[r["_mes_referencia"], r["_arquivo_origem"]] = r["linhas_lidas"], r["linhas_rejeitadas"]
     accepted = set()
     for month in sorted({month for month, _ in files}):
         kept, rejected = map(sum, zip((0, 0), *[n for (m, _), n in counts.items() if m == month]))
-        rows = parsed.where(F.col("_mes_referencia") == month)
         if rejected:
-            published.stage(f"{entity}_rejeitados", rows.where(bad).select(
-                *FILE, F.col("_linha").alias("linha"), F.col(CORRUPT).alias("registro")), month)
+            published.stage(f"{entity}_rejeitados", spark.read.parquet(f"{path}/mes={month}/malformada=1").select(
+                *FILE, F.col(line).cast("long").alias("linha"), F.col(text).alias("registro")), month)
         if kept and rejected / (kept + rejected) <= max_reject_rate:
             accepted.add(month)
-            published.stage(entity, rows.where(~bad).drop(CORRUPT, "_linha"), month)
+            published.stage_written(entity, f"{path}/mes={month}/malformada=0", month)
     return spark.createDataFrame(
         [(entity, month, name, *counts.get((month, name), (0, 0)), month in accepted) for month, name in sorted(names)],
         "entidade string, mes_referencia string, arquivo string, linhas_lidas long, linhas_rejeitadas long, publicado boolean")

@@ -8,6 +8,7 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from regmart.sources import ingest, ledger, records
 from regmart.sources.published import PublishedTables
@@ -50,6 +51,14 @@ def test_registry_text_parses_quirks(spark):
     assert [rows[f"0000000{i}"]["_linha"] for i in (1, 2, 3, 4)] == [1, 2, 4, 5]
 
 
+def test_all_cores_parse_the_records_of_one_file(spark):
+    path = os.path.join(tempfile.mkdtemp(), "Simples.txt")
+    write_latin1(path, [f'"{i}";"A"' for i in range(1000)])
+    df = ingest.read_registry_text(spark, [("2026-09", path)], "cnaes")
+    assert len({r[0] for r in df.select(F.spark_partition_id()).collect()}) == spark.sparkContext.defaultParallelism
+    assert {(r["codigo"], r["_linha"]) for r in df.collect()} == {(str(i), i + 1) for i in range(1000)}
+
+
 def test_refused_months_keep_their_rows(spark):
     d = tempfile.mkdtemp()
     good, bad = os.path.join(d, "Empresas0.zip"), os.path.join(d, "Empresas1.zip")
