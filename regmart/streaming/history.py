@@ -40,7 +40,7 @@ def month_history(model: RegistryModel, est_raw: DataFrame, names: list[str]) ->
         return model.raw(name).where(F.col("_mes_referencia").isin(names))
 
     enriched = conform.enrich_establishments(
-        est, star.without_details(staging.company_staging(static("registry_companies"))),
+        est, star.without_details(staging.companies_by_root(static("registry_companies"))),
         staging.clean_tax_regime(static("registry_tax_regime")),
         model.codes("naturezas"), model.activity_codes, model.town_codes)
     # One row per month; a shuffle by month would put a whole month into one task.

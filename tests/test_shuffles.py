@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from regmart.operators import metrics, quality, staging, star
+from regmart.operators import conform, metrics, quality, staging, star
 from regmart.plans import checks
 from regmart.plans.model import RegistryModel
 from regmart.sources import ingest
@@ -113,3 +113,16 @@ def test_company_names_are_shuffled_once(spark):
     partial = next(line for line in plan(company).splitlines() if "partial_min" in line)
     assert partial.count("razao_social#") == 2  # whether it is NULL, and the name
     assert company.first()["razao_social"] == "a"
+
+
+def test_companies_are_shuffled_once_for_their_establishments(spark):
+    # Made-up companies; the first three roots pad alike.
+    raw = spark.createDataFrame([(m, root, form, name, "1,50", "1", "49", None) for m in ("m1", "m2") for root, form, name in (
+        ("1", None, "b"), ("01", "2062", "c"), ("001", "2062", "a"), ("2", "0", None), ("2", "2135", None), (None, "2062", "d"))],
+        "_mes_referencia string, cnpj_raiz string, natureza_jur string, razao_social string, capital_soc string, "
+        "porte string, qualificacao_resp string, ente_fed_resp string")
+    found = staging.companies_by_root(raw)
+    assert plan(found).count("Exchange hashpartitioning") == 1
+    staged = conform.one_company_per_root(staging.company_staging(raw)).select(*found.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, staged.collect()))
+    assert {r["razao_social"] for r in found.where("cnpj_raiz = '00000001'").collect()} == {"a"}
