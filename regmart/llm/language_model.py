@@ -29,17 +29,19 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 from math import log, log10
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regmart.llm.attention import Trainer, Weights, flat, initial_weights, shaped, word_log_probabilities
-from regmart.llm.common import id_bucket, materialize, read_table, words
+from regmart.llm.common import id_bucket, materialize, read_table
 from regmart.llm.subwords import END, IdClasses, Lexicon, Subwords
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -49,7 +51,7 @@ DISCOUNT = 0.75                 # taken off every word's count and left to the n
 NETWORK_SHARE = 0.4             # of a word's chance that comes from the network at any count
 ROUNDS = ((1, 0.01), (15, 0.004))  # sixteenths of the training documents per round, and learning rate
 TEXTS_AT_ONCE = 256
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+COUNTED_AT_ONCE = 2048  # texts whose words are counted together
 
 
 @lru_cache(1)
@@ -73,16 +75,22 @@ def _worker_lexicon(corpus: Corpus, tokenizer_json: str) -> Lexicon:
     return Lexicon(corpus.table, _subwords(tokenizer_json))
 
 
-def _word_lists(texts: pd.Series) -> Iterator[list[list[bytes]]]:
-    """The lower-case words of some texts at a time."""
-    for start in range(0, len(texts), TEXTS_AT_ONCE):
-        yield [t.encode().lower().split() for t in texts.iloc[start:start + TEXTS_AT_ONCE]]
+def _word_lists(texts: pa.StringArray | pd.Series, at_once: int = TEXTS_AT_ONCE) -> Iterator[pa.ListArray]:
+    """The lower-case words of some texts at a time; white space at an end of a text leaves an empty word there."""
+    for start in range(0, len(texts), at_once):
+        yield pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts[start:start + at_once], pa.string())))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each lower-case word occurs in the texts."""
-    return docs.select(F.explode(words(F.translate("text", CAPITALS, SMALL))).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"))
+    """How often each lower-case word occurs in the texts, counted first within some texts at a time."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in _word_lists(batch["text"], COUNTED_AT_ONCE):
+                found = texts.flatten().value_counts()
+                yield pa.RecordBatch.from_arrays(found.flatten(), ["word", "n"])
+
+    return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, "word string, n long").where(
+        "word != ''").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def id_counts(counts: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -112,7 +120,7 @@ def corpus_statistics(counts: DataFrame, ends: int, distinct: int, total: int, t
                   log((1 - NETWORK_SHARE) / max(1, total)), log(NETWORK_SHARE + (1 - NETWORK_SHARE) * left_over))
 
 
-def _spelled(lexicon: Lexicon, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+def _spelled(lexicon: Lexicon, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
     """Places of all words and ends, where each text begins among them, the ids of each text, and where each word's begin."""
     places = lexicon.places(texts)
     first = np.cumsum([0] + [len(p) for p in places[:-1]])
@@ -181,13 +189,13 @@ def score_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                 listed[last] = False
                 where = np.flatnonzero(rare)
                 cuts = np.searchsorted(where, first[1:])
-                names = list(chain.from_iterable(text + [END] for text in texts))
+                names = [lexicon.words[place].decode() for place in places[where]]
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].array, "held_out": part["held_out"].array,
                     "n_tokens": last - first + 1,
                     "n_frequent": np.add.reduceat(listed, first, dtype=np.int64),
                     "log_counts": np.add.reduceat(np.where(listed, np.log10(n + 1), 0), first),
-                    "rare": [[names[i].decode() for i in own] for own in np.split(where, cuts)],
+                    "rare": [names[a:b] for a, b in pairwise((0, *cuts, len(names)))],
                     "network": np.split(network[where], cuts),
                     "score": np.add.reduceat(np.where(rare, 0, blend), first)})
 

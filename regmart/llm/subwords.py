@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from itertools import chain
+from itertools import chain, repeat
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 
 from regmart.llm.token_counts import byte_letters
 
@@ -43,7 +44,7 @@ class Subwords:
     def cut(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, each read with a space before it, and where each word's ids begin."""
         text = b" " + b" ".join(words)
-        found = np.array(list(self.pieces.iter_long(text.decode("latin-1"))), np.int64).reshape(-1, 2)
+        found = np.fromiter(chain.from_iterable(self.pieces.iter_long(text.decode("latin-1"))), np.int64).reshape(-1, 2)
         ids = found[:, 1]
         begin = np.flatnonzero(np.frombuffer(text, np.uint8)[found[:, 0] - self.lengths[ids] + 1] == 32)
         ids[begin[[not word for word in words]]] = self.end
@@ -59,9 +60,9 @@ class IdClasses:
 
     def __init__(self, counts: np.ndarray, starts: np.ndarray):
         counts = counts + SMOOTHING
-        self.rank = np.empty(len(counts), np.int32)
+        self.rank = np.empty(len(counts), np.int64)
         self.rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-        self.group = np.empty(len(counts), np.int32)
+        self.group = np.empty(len(counts), np.int64)
         for first, members in ((0, np.flatnonzero(starts)), (HALF, np.flatnonzero(~starts))):
             members = members[np.argsort(-counts[members], kind="stable")]
             mass = np.cumsum(counts[members[SINGLE:]])
@@ -73,6 +74,14 @@ class IdClasses:
         self.within = np.log(counts / total[self.group])
 
 
+def _appended(kept: np.ndarray, size: int, more: np.ndarray) -> np.ndarray:
+    """``kept`` with ``more`` after its first ``size`` values, and room to spare whenever it has to grow."""
+    if size + len(more) > len(kept):
+        kept = np.concatenate((kept, np.zeros(max(len(kept) // 2, len(more)), kept.dtype)))
+    kept[size:size + len(more)] = more
+    return kept
+
+
 class Lexicon:
     """A worker's memory of words: their ids, and their counts if they are in the table of frequent words, else 0."""
 
@@ -81,25 +90,43 @@ class Lexicon:
         self._forget()
 
     def _forget(self) -> None:
+        self.words: list[bytes] = []
         self.place: dict[bytes, int] = {}
-        self.ids, self.begin = np.zeros(0, np.int64), np.zeros(1, np.int64)
-        self.counts = np.zeros(0)
-
-    def places(self, texts: list[list[bytes]]) -> list[np.ndarray]:
-        """Where the words of each text, and the end mark after them, are kept."""
-        if len(self.place) > CACHED:
+        self.n_ids, self.ids = 0, np.zeros(0, np.int32)
+        self.begin, self.lengths, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0)
+        self._learn([END])
+
+    def _learn(self, new: list[bytes]) -> range:
+        """Keep new words, and say where."""
+        known = len(self.words)
+        places = range(known, known + len(new))
+        ids, begin = self.subwords.cut(new)
+        self.begin = _appended(self.begin, known, self.n_ids + begin)
+        self.lengths = _appended(self.lengths, known, np.diff(begin, append=len(ids)))
+        self.counts = _appended(self.counts, known, np.array([self.table.get(w, 0) for w in new]))
+        self.ids = _appended(self.ids, self.n_ids, ids)
+        self.n_ids += len(ids)
+        self.words += new
+        self.place.update(zip(new, places))
+        return places
+
+    def places(self, texts: pa.ListArray | list[list[bytes]]) -> list[np.ndarray]:
+        """Where the words of each text, and the end mark after them, are kept; empty words are left out."""
+        if len(self.words) > CACHED:
             self._forget()
-        new = list({END}.union(*texts) - self.place.keys())
-        if new:
-            ids, begin = self.subwords.cut(new)
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            self.begin = np.concatenate((self.begin[:-1], len(self.ids) + np.append(begin, len(ids))))
-            self.ids = np.concatenate((self.ids, ids))
-            self.counts = np.concatenate((self.counts, [self.table.get(w, 0) for w in new]))
-        return [np.fromiter(map(self.place.__getitem__, chain(text, (END,))), np.int64, len(text) + 1) for text in texts]
+        texts = pa.array(texts)
+        coded = texts.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        found = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            found[new] = self._learn([words[i] for i in new])
+        end = self.place[END]
+        by_text = np.split(found[coded.indices.to_numpy()], np.cumsum(texts.value_lengths())[:-1])
+        return [np.append(own[own != end], end) for own in by_text]
 
     def spell(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words kept at these places, one after another, and where each word's ids begin."""
-        lengths = self.begin[places + 1] - self.begin[places]
+        lengths = self.lengths[places]
         begin = np.cumsum(lengths) - lengths
         return self.ids[np.repeat(self.begin[places] - begin, lengths) + np.arange(lengths.sum())], begin

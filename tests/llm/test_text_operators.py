@@ -332,6 +332,14 @@ def test_language_model(docs, nothing, tokenizer_json):
     assert language_model.score_texts(nothing, tokenizer_json).count() == 0
 
 
+def test_words_are_counted_before_they_are_exchanged(docs, nothing):
+    counts = language_model.word_counts(docs)
+    expected = Counter(word.decode() for _, text, *_ in ROWS for word in (text or "").encode().lower().split())
+    assert {r["word"]: r["n"] for r in counts.collect()} == expected
+    assert "Generate" not in counts._jdf.queryExecution().toString()  # no row for every occurrence
+    assert language_model.word_counts(nothing).count() == 0
+
+
 def test_language_model_counts_every_word(docs, tokenizer_json, monkeypatch):
     whole = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, tokenizer_json).collect()}
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 60)
